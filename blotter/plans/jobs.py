@@ -13,12 +13,19 @@ jobs were built against, 2026-12-31 12:00 UTC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators import metrics, normalize, warehouse
+from blotter.operators import brief, detail, geo, metrics, normalize, quality, search, trends, warehouse
+from blotter.session import work_dir
 from blotter.sources import raw
 
 AS_OF = "2026-12-31 12:00:00"
 
+# Default parameters of the interactive views when run as batch jobs.
+CASE_QUERY = "#pg-26"
+SEARCH_TEXT = "theft"
+PARITY_CUTOFF = "2026-12-25"
+
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return raw.read_feeds(spark, data_dir)
@@ -67,3 +74,229 @@ def daily_trends(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return metrics.weekday_hour_heatmap(incidents(spark, data_dir, as_of), as_of)
+
+
+def _jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw.read_table(spark, data_dir, "jurisdictions")
+
+
+def incident_quality_checks(spark: SparkSession, data_dir: str, as_of=AS_OF, **box) -> DataFrame:
+    return quality.incident_quality_checks(incidents(spark, data_dir, as_of), **box)
+
+
+def build_parity_diff(spark: SparkSession, data_dir: str, as_of=AS_OF, cutoff: str = PARITY_CUTOFF) -> DataFrame:
+    """The full build against a build over raw rows landed before ``cutoff``."""
+    feeds = _feeds(spark, data_dir)
+    older = {k: v.where(F.col("extract_date") < cutoff) for k, v in feeds.items()}
+    om = _offense_map(spark, data_dir)
+    return quality.build_parity_diff(warehouse.build_incidents(feeds, om, as_of),
+                                     warehouse.build_incidents(older, om, as_of))
+
+
+# ---------------------------------------------------------------- daily brief
+
+def latest_day_totals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.latest_day_totals(incidents(spark, data_dir, as_of), as_of)
+
+
+def weekday_baseline(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.weekday_baseline(incidents(spark, data_dir, as_of))
+
+
+def anomaly_signals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.anomaly_signals(incidents(spark, data_dir, as_of))
+
+
+def day_breakdowns(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.day_breakdowns(incidents(spark, data_dir, as_of))
+
+
+def notable_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.notable_incidents(incidents(spark, data_dir, as_of))
+
+
+def fortnight_series(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.fortnight_series(incidents(spark, data_dir, as_of), as_of)
+
+
+def brief_facts(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.brief_facts(incidents(spark, data_dir, as_of))
+
+
+def brief_bullets(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.brief_bullets(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir))
+
+
+def day_leaders(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    fct = incidents(spark, data_dir, as_of)
+    return brief.day_leaders(brief.day_breakdowns(fct), brief.anomaly_signals(fct))
+
+
+def category_intensity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return brief.category_intensity(incidents(spark, data_dir, as_of))
+
+
+# ---------------------------------------------------------------- incident detail and search
+
+def recent_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return detail.recent_incidents(incidents(spark, data_dir, as_of), as_of)
+
+
+def _recent_display(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    return detail.recent_with_display(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir), as_of)
+
+
+def incident_titles(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return detail.incident_titles(incidents(spark, data_dir, as_of))
+
+
+def attach_labels(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return detail.attach_labels(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir))
+
+
+def incident_cards(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return detail.incident_cards(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir), as_of)
+
+
+def map_filter(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
+               min_severity: int = 1, range_days: int = 7) -> DataFrame:
+    return search.map_filter(recent_incidents(spark, data_dir, as_of), as_of, jurisdiction, category,
+                             min_severity, range_days)
+
+
+def playback_frames(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
+                    min_severity: int = 1) -> DataFrame:
+    return search.playback_frames(recent_incidents(spark, data_dir, as_of), jurisdiction, category, min_severity)
+
+
+def case_lookup(spark: SparkSession, data_dir: str, as_of=AS_OF, query: str = CASE_QUERY) -> DataFrame:
+    return search.case_lookup(recent_incidents(spark, data_dir, as_of), query)
+
+
+def map_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
+                min_severity: int = 1, range_days: int = 7, query: str | None = None) -> DataFrame:
+    recent = recent_incidents(spark, data_dir, as_of)
+    if search.normalize_case_query(query):
+        shown = search.case_lookup(recent, query)
+    else:
+        shown = search.map_filter(recent, as_of, jurisdiction, category, min_severity, range_days)
+    return search.map_summary(shown)
+
+
+def text_search(spark: SparkSession, data_dir: str, as_of=AS_OF, text: str = SEARCH_TEXT, jurisdiction=None,
+                category=None, range_days: int = 90) -> DataFrame:
+    rows = search.text_search(_recent_display(spark, data_dir, as_of), as_of, text, jurisdiction, category,
+                              range_days)
+    return rows.select(*detail.RECENT_COLUMNS)
+
+
+def sorted_page(spark: SparkSession, data_dir: str, as_of=AS_OF, text: str = SEARCH_TEXT, jurisdiction=None,
+                category=None, range_days: int = 90, sort: str = "severity", page: int = 0) -> DataFrame:
+    rows = search.text_search(_recent_display(spark, data_dir, as_of), as_of, text, jurisdiction, category,
+                              range_days)
+    return search.sorted_page(rows, sort, page)
+
+
+def case_suggestions(spark: SparkSession, data_dir: str, as_of=AS_OF, query: str = CASE_QUERY) -> DataFrame:
+    return search.case_suggestions(_recent_display(spark, data_dir, as_of), query)
+
+
+# ---------------------------------------------------------------- hotspots
+
+def hex_hotspots(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return geo.hex_hotspots(incidents(spark, data_dir, as_of), as_of)
+
+
+def hex_boundaries(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return geo.hex_boundaries(hex_hotspots(spark, data_dir, as_of))
+
+
+def hotspot_intensity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return geo.hotspot_intensity(hex_hotspots(spark, data_dir, as_of))
+
+
+# ---------------------------------------------------------------- trends
+
+def _trends(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    return metrics.daily_trends(incidents(spark, data_dir, as_of), as_of)
+
+
+def period_slice(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None, to_month=None,
+                 jurisdiction=None, category=None) -> DataFrame:
+    return trends.period_slice(_trends(spark, data_dir, as_of), preset, from_month, to_month, jurisdiction, category)
+
+
+def bucketed_series(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None,
+                    to_month=None, jurisdiction=None, category=None) -> DataFrame:
+    return trends.bucketed_series(period_slice(spark, data_dir, as_of, preset, from_month, to_month,
+                                               jurisdiction, category))
+
+
+def dense_series(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None, to_month=None,
+                 jurisdiction=None, category=None) -> DataFrame:
+    return trends.dense_series(_trends(spark, data_dir, as_of), preset, from_month, to_month, jurisdiction, category)
+
+
+def rates_per_100k(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None,
+                   to_month=None, jurisdiction=None, category=None) -> DataFrame:
+    return trends.rates_per_100k(_trends(spark, data_dir, as_of), _jurisdictions(spark, data_dir), preset,
+                                 from_month, to_month, jurisdiction, category)
+
+
+def period_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None,
+                   to_month=None, jurisdiction=None, category=None) -> DataFrame:
+    return trends.period_summary(_trends(spark, data_dir, as_of), _jurisdictions(spark, data_dir), preset,
+                                 from_month, to_month, jurisdiction, category)
+
+
+def volume_table(spark: SparkSession, data_dir: str, as_of=AS_OF, measure="rate", preset="1y", from_month=None,
+                 to_month=None, jurisdiction=None, category=None) -> DataFrame:
+    return trends.volume_table(_trends(spark, data_dir, as_of), _jurisdictions(spark, data_dir), measure, preset,
+                               from_month, to_month, jurisdiction, category)
+
+
+def category_matrix(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None,
+                    to_month=None, jurisdiction=None, category=None) -> DataFrame:
+    return trends.category_matrix(period_slice(spark, data_dir, as_of, preset, from_month, to_month,
+                                               jurisdiction, category))
+
+
+def prior_period_delta(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None,
+                       to_month=None, jurisdiction=None, category=None) -> DataFrame:
+    return trends.prior_period_delta(_trends(spark, data_dir, as_of), preset, from_month, to_month,
+                                     jurisdiction, category)
+
+
+def peak_bucket(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None, to_month=None,
+                jurisdiction=None, category=None) -> DataFrame:
+    return trends.peak_bucket(dense_series(spark, data_dir, as_of, preset, from_month, to_month,
+                                           jurisdiction, category))
+
+
+def daypart_grid(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None) -> DataFrame:
+    return trends.daypart_grid(weekday_hour_heatmap(spark, data_dir, as_of), jurisdiction, category)
+
+
+def peak_quiet_daypart(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None,
+                       category=None) -> DataFrame:
+    return trends.peak_quiet_daypart(daypart_grid(spark, data_dir, as_of, jurisdiction, category))
+
+
+# ---------------------------------------------------------------- stored fact table
+
+def build_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the fact table from every raw row and commit it as a new snapshot.
+
+    ``warehouse_dir`` defaults to a fresh folder under the shared checkpoint
+    folder. Returns the committed snapshot as read back from storage.
+    """
+    store = warehouse.SnapshotStore(spark, warehouse_dir or work_dir(spark, "incidents"))
+    rows = warehouse.build_snapshot_rows(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of)
+    version = store.commit(rows)
+    return store.read(version).select(*normalize.FACT_COLUMNS)
+
+
+# Reference SQL of each query: (SQL file beside the operators, parameters).
+REFERENCE_SQL: dict[str, tuple[str, dict]] = {
+    "build_incidents": ("incidents", {}),
+}
