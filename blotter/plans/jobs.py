@@ -299,4 +299,27 @@ def build_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, warehouse_d
 # Reference SQL of each query: (SQL file beside the operators, parameters).
 REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "build_incidents": ("incidents", {}),
+    "dropped_raw_rows": ("dropped_raw_rows", {}),
+    "daily_counts": ("daily_counts", {}),
+    "source_counts": ("source_counts", {}),
+    "offense_vocabulary": ("offense_vocabulary", {}),
+    "summary_kpis": ("summary_kpis", {}),
+    "daily_trends": ("daily_trends", {}),
+    "weekday_hour_heatmap": ("weekday_hour_heatmap", {}),
+    "incident_quality_checks": ("incident_quality_checks", dict(quality.DEFAULT_BOX)),
+    "latest_day_totals": ("latest_day_totals", {}),
+    "weekday_baseline": ("weekday_baseline", {}),
+    "anomaly_signals": ("anomaly_signals", {}),
+    "day_breakdowns": ("day_breakdowns", {}),
+    "notable_incidents": ("notable_incidents", {}),
+    "fortnight_series": ("fortnight_series", {}),
+    "brief_facts": ("brief_facts", {}),
+    "category_intensity": ("category_intensity", {}),
+    "recent_incidents": ("recent_incidents", {}),
+    "incident_titles": ("incident_titles", {}),
+    "attach_labels": ("attach_labels", {}),
+    "map_filter": ("map_filter", {"min_severity": 1, "range_days": 7}),
+    "case_lookup": ("case_lookup", {"query": CASE_QUERY}),
+    "hex_hotspots": ("hex_hotspots", {}),
+    "hotspot_intensity": ("hotspot_intensity", {}),
 }
