@@ -62,11 +62,15 @@ def epoch_timestamp(c: Column | str) -> Column:
     return millis_to_timestamp(epoch_millis(c))
 
 
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+
+
 def zoned_iso_timestamp(c: Column | str) -> Column:
-    """ISO text that may carry an offset (``+00:00``) to UTC wall-clock time."""
+    """ISO text to UTC wall-clock time; an offset (``+00:00``, ``Z``) is applied, zone-less text is UTC."""
     c = col(c)
     instant = F.when(c.rlike(ISO_DATE_PREFIX), c.try_cast("timestamp"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp_literal(EPOCH_TEXT))
+    zoned = F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp_literal(EPOCH_TEXT))
+    return F.when(c.rlike(ZONE_SUFFIX), zoned).otherwise(iso_timestamp(c))
 
 
 def lenient_double(c: Column | str) -> Column:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators import brief, detail, geo, metrics, normalize, quality, search, trends, warehouse
 from blotter.session import work_dir
-from blotter.sources import raw
+from blotter.functions import parse as P
+from blotter.sources import landing, pages, raw
 
 AS_OF = "2026-12-31 12:00:00"
 
@@ -25,6 +26,7 @@ AS_OF = "2026-12-31 12:00:00"
 CASE_QUERY = "#pg-26"
 SEARCH_TEXT = "theft"
 PARITY_CUTOFF = "2026-12-25"
+DC_LAYERS_SINCE = "2024-06-01 00:00:00"
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -323,3 +325,49 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "hex_hotspots": ("hex_hotspots", {}),
     "hotspot_intensity": ("hotspot_intensity", {}),
 }
+
+
+# ---------------------------------------------------------------- sources and landing
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw.read_table(spark, data_dir, "api_pages")
+
+
+def parse_socrata_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.parse_socrata_pages(_pages(spark, data_dir))
+
+
+def parse_arcgis_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.parse_arcgis_pages(_pages(spark, data_dir))
+
+
+def select_dc_layers(spark: SparkSession, data_dir: str, as_of=AS_OF, since: str = DC_LAYERS_SINCE) -> DataFrame:
+    catalog = raw.read_table(spark, data_dir, "layer_catalog")
+    return landing.select_dc_layers(catalog, P.timestamp_literal(since), as_of)
+
+
+def _records_to_land(spark: SparkSession, data_dir: str, as_of, run_date: str | None = None) -> DataFrame:
+    pg = _pages(spark, data_dir)
+    if run_date:
+        pg = pg.where(F.to_date("fetched_at") == F.lit(run_date).cast("date"))
+    return landing.records_to_land(pg, _jurisdictions(spark, data_dir),
+                                   raw.read_table(spark, data_dir, "extract_cursors"),
+                                   raw.read_table(spark, data_dir, "layer_catalog"), as_of)
+
+
+def land_api_pages(spark: SparkSession, data_dir: str, as_of=AS_OF, landing_dir: str | None = None) -> DataFrame:
+    """Land every run's records under ``landing_dir`` and return what landed."""
+    root = landing_dir or work_dir(spark, "landing")
+    landing.land(_records_to_land(spark, data_dir, as_of), root, batch="pages")
+    return landing.read_landed(spark, root)
+
+
+def advance_extract_cursors(spark: SparkSession, data_dir: str, as_of=AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Land the pages, then compute and save each source's new cursor."""
+    root = state_dir or work_dir(spark, "cursors")
+    landed = land_api_pages(spark, data_dir, as_of, f"{root}/landing")
+    cursors = landing.advance_cursors(landed, _jurisdictions(spark, data_dir),
+                                      raw.read_table(spark, data_dir, "extract_cursors"), as_of)
+    store = landing.CursorStore(spark, f"{root}/state")
+    store.write(cursors)
+    return store.read()
