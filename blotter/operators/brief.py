@@ -86,14 +86,18 @@ def weekday_baseline(fct: DataFrame) -> DataFrame:
 
 
 def anomaly_signals(fct: DataFrame) -> DataFrame:
-    """Spikes and lulls per (day, jurisdiction, category) against 8 prior same weekdays.
+    """Spikes and lulls per (day, jurisdiction, category) against 8 prior same weekdays."""
+    return signals_from_slices(day_slices(fct))
+
+
+def signals_from_slices(slices: DataFrame) -> DataFrame:
+    """Signals from per-(day, jurisdiction, offense_category) counts (column ``count``).
 
     Each slice count is sent forward to the 8 dates it is a baseline for
     (``explode`` of 8 offsets), summed per target date, and kept for dates
     that have rows. Empty prior days count as zero (the sum is divided by 8)
     and a slice with no rows on the day itself counts 0 (a lull).
     """
-    slices = day_slices(fct)
     days = slices.select("day").distinct()
     forward = (slices.select(F.explode(F.sequence(F.lit(1), F.lit(BASELINE_WEEKS))).alias("k"),
                              "day", "jurisdiction", "offense_category", "count")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.plans import export, refresh
 from blotter.operators import brief, detail, geo, metrics, normalize, quality, search, trends, warehouse
 from blotter.session import work_dir
 from blotter.functions import parse as P
@@ -27,6 +28,8 @@ CASE_QUERY = "#pg-26"
 SEARCH_TEXT = "theft"
 PARITY_CUTOFF = "2026-12-25"
 DC_LAYERS_SINCE = "2024-06-01 00:00:00"
+REFRESH_DATE = "2026-12-30"
+UPSERT_CUTOFF = "2026-12-27"
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -371,3 +374,39 @@ def advance_extract_cursors(spark: SparkSession, data_dir: str, as_of=AS_OF, sta
     store = landing.CursorStore(spark, f"{root}/state")
     store.write(cursors)
     return store.read()
+
+
+# ---------------------------------------------------------------- export and daily refresh
+
+def export_site_data(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the six site datasets for the full fact build; returns lines per dataset."""
+    out = out_dir or work_dir(spark, "site")
+    return export.export_site_data(spark, incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir),
+                                   as_of, out)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF, run_date: str = REFRESH_DATE,
+                  root: str | None = None) -> DataFrame:
+    """One day's refresh on top of a fact snapshot built from the raw tables."""
+    base = root or work_dir(spark, "refresh")
+    store = warehouse.SnapshotStore(spark, f"{base}/facts")
+    if store.latest() is None:
+        store.commit(warehouse.build_snapshot_rows(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of))
+    return refresh.daily_refresh(spark, _pages(spark, data_dir), _jurisdictions(spark, data_dir),
+                                 raw.read_table(spark, data_dir, "extract_cursors"),
+                                 raw.read_table(spark, data_dir, "layer_catalog"), _offense_map(spark, data_dir),
+                                 store, run_date, as_of, base)
+
+
+def upsert_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, cutoff: str = UPSERT_CUTOFF,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    """Snapshot of raw rows landed up to ``cutoff``, then each later landing day folded in order."""
+    store = warehouse.SnapshotStore(spark, warehouse_dir or work_dir(spark, "upsert"))
+    feeds = _feeds(spark, data_dir)
+    om = _offense_map(spark, data_dir)
+    early = {k: v.where(F.col("extract_date") <= cutoff) for k, v in feeds.items()}
+    store.commit(warehouse.build_snapshot_rows(early, om, as_of))
+    late = normalize.typed_feed_rows({k: v.where(F.col("extract_date") > cutoff) for k, v in feeds.items()}, om, as_of)
+    days = [r[0] for r in late.select("extract_date").distinct().orderBy("extract_date").collect()]
+    warehouse.fold_batches(store, [late.where(F.col("extract_date") == d) for d in days])
+    return store.read().select(*normalize.FACT_COLUMNS)

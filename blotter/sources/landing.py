@@ -146,6 +146,15 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
                  .select("source", F.col("extract_date").cast("date"), "fields"))
 
 
+def read_landed_batch(spark: SparkSession, landing_root: str, batch: str) -> DataFrame:
+    """The records one batch landed (partition pruning on ``batch``)."""
+    if not fs.exists(spark, landing_root):
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return (spark.read.option("basePath", landing_root).parquet(landing_root)
+                 .where(F.col("batch") == batch)
+                 .select("source", F.col("extract_date").cast("date"), "fields"))
+
+
 def advance_cursors(landed: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame, as_of) -> DataFrame:
     """New cursor per source: the greatest of the saved cursor and the landed cursor values.
 
