@@ -48,13 +48,14 @@ OFFENSE_TITLE_RULES = (
 UNKNOWN_OFFENSE = "Unknown offense"
 
 
-def category_label(category: Column) -> Column:
-    """Label of a category code; an unknown code stands for itself; NULL or empty is 'Unknown'."""
-    expr = None
-    for code, label in CATEGORY_LABELS.items():
-        cond = category == code
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.when(F.coalesce(category, F.lit("")) != "", category).otherwise(F.lit("Unknown"))
+def _q(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def category_label(category: str) -> Column:
+    """Label of the category column ``category``; an unknown code stands for itself; NULL or empty is 'Unknown'."""
+    branches = " ".join(f"WHEN `{category}` = {_q(code)} THEN {_q(label)}" for code, label in CATEGORY_LABELS.items())
+    return F.expr(f"CASE {branches} WHEN coalesce(`{category}`, '') <> '' THEN `{category}` ELSE 'Unknown' END")
 
 
 def jurisdiction_label(code: Column, label: Column) -> Column:
@@ -64,18 +65,22 @@ def jurisdiction_label(code: Column, label: Column) -> Column:
         .otherwise(F.lit("Unknown"))
 
 
-def friendly_offense(offense_raw: Column) -> Column:
-    """Plain-English title of an offense label, or the label tidied to sentence case."""
-    upper = F.upper(offense_raw)
-    expr = F.when(F.coalesce(offense_raw, F.lit("")) == "", F.lit(UNKNOWN_OFFENSE))
-    for pattern, title in OFFENSE_TITLE_RULES:
-        expr = expr.when(upper.rlike(pattern), F.lit(title))
-    tidy = F.concat(F.upper(F.substring(offense_raw, 1, 1)), F.lower(F.substring(offense_raw, 2, 1 << 30)))
-    return expr.otherwise(tidy)
+def friendly_offense_sql(offense_raw: str, upper: str) -> str:
+    """SQL for the plain-English title of the label column ``offense_raw``.
+
+    ``upper`` names a column holding the upper-cased label.
+    """
+    rules = " ".join(f"WHEN `{upper}` RLIKE {_q(pattern)} THEN {_q(title)}" for pattern, title in OFFENSE_TITLE_RULES)
+    tidy = f"concat(upper(substring(`{offense_raw}`, 1, 1)), lower(substring(`{offense_raw}`, 2)))"
+    return (f"CASE WHEN coalesce(`{offense_raw}`, '') = '' THEN {_q(UNKNOWN_OFFENSE)} {rules} "
+            f"ELSE {tidy} END")
+
 
+def incident_title(offense_raw: str, method: str, upper: str) -> Column:
+    """Title plus `` (method)`` in lower case when the method says something.
 
-def incident_title(offense_raw: Column, method: Column) -> Column:
-    """Title plus ``(method)`` in lower case when the method says something."""
-    says_something = (F.coalesce(method, F.lit("")) != "") & ~F.lower(method).contains("other")
-    return F.when(says_something, F.concat(friendly_offense(offense_raw), F.lit(" ("), F.lower(method), F.lit(")"))) \
-        .otherwise(friendly_offense(offense_raw))
+    Arguments are column names; ``upper`` holds the upper-cased offense label.
+    """
+    suffix = (f"CASE WHEN coalesce(`{method}`, '') <> '' AND NOT contains(lower(`{method}`), 'other') "
+              f"THEN concat(' (', lower(`{method}`), ')') ELSE '' END")
+    return F.expr(f"concat({friendly_offense_sql(offense_raw, upper)}, {suffix})")

@@ -100,35 +100,42 @@ NIBRS_CATEGORY_RULES: Rules = (
 )
 
 
-def first_match(label: Column, rules: Rules, default: object) -> Column:
-    """Fold an ordered rule list into one CASE expression over ``label``.
+def _sql_literal(value: object) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
 
-    ``label`` must already be upper-cased. A NULL label matches nothing.
+
+def first_match_sql(label: str, rules: Rules, default: object) -> str:
+    """One SQL ``CASE`` expression over the column named ``label`` (already upper-cased).
+
+    The whole rule list becomes a single expression string, parsed once by
+    Spark, instead of one driver round trip per keyword test. A NULL label
+    matches nothing.
     """
-    expr = None
+    branches = []
     for value, keywords in rules:
-        cond = None
-        for kw in keywords:
-            c = label.contains(kw)
-            cond = c if cond is None else (cond | c)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+        cond = " OR ".join(f"contains(`{label}`, {_sql_literal(kw)})" for kw in keywords)
+        branches.append(f"WHEN {cond} THEN {_sql_literal(value)}")
+    return f"CASE {' '.join(branches)} ELSE {_sql_literal(default)} END"
+
+
+def first_match(label: str, rules: Rules, default: object) -> Column:
+    return F.expr(first_match_sql(label, rules, default))
 
 
-def keyword_severity(label: Column, rules: Rules) -> Column:
+def keyword_severity(label: str, rules: Rules) -> Column:
     return first_match(label, rules, DEFAULT_SEVERITY).cast("tinyint")
 
 
-def keyword_category(label: Column, rules: Rules) -> Column:
+def keyword_category(label: str, rules: Rules) -> Column:
     return first_match(label, rules, DEFAULT_CATEGORY)
 
 
-def nibrs_category(label: Column, severity: Column) -> Column:
-    """Category of a NIBRS label given its already computed severity."""
-    expr = None
-    for sev, cat in NIBRS_SEVERITY_CATEGORIES:
-        expr = F.when(severity == sev, F.lit(cat)) if expr is None else expr.when(severity == sev, F.lit(cat))
-    return expr.otherwise(keyword_category(label, NIBRS_CATEGORY_RULES))
+def nibrs_category(label: str, severity: str) -> Column:
+    """Category of a NIBRS label (column name) given its severity (column name)."""
+    fixed = " ".join(f"WHEN `{severity}` = {sev} THEN {_sql_literal(cat)}" for sev, cat in NIBRS_SEVERITY_CATEGORIES)
+    return F.expr(f"CASE {fixed} ELSE {first_match_sql(label, NIBRS_CATEGORY_RULES, DEFAULT_CATEGORY)} END")
 
 
 def category_order(c: Column) -> Column:

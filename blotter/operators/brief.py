@@ -239,7 +239,7 @@ def brief_bullets(fct: DataFrame, jurisdictions: DataFrame) -> DataFrame:
         .otherwise(F.concat(N.with_commas(F.col("total")), F.lit(" incidents were reported on "), day_text,
                             F.lit("."))).alias("text")))
     line2 = facts.select("day", F.lit(2).alias("group"), F.lit(0).alias("sub"), F.concat(
-        F.lit("The most common category was "), L.category_label(F.col("top_category")), F.lit(" ("),
+        F.lit("The most common category was "), L.category_label("top_category"), F.lit(" ("),
         N.with_commas(F.col("top_count")), F.lit(" of "), N.with_commas(F.col("total")),
         F.lit(" incidents).")).alias("text"))
     jur_rows = (breakdowns.where(F.col("kind") == "jurisdiction")
@@ -251,7 +251,7 @@ def brief_bullets(fct: DataFrame, jurisdictions: DataFrame) -> DataFrame:
         F.concat(F.col("homicides").cast("string"), F.lit(" homicide"),
                  F.when(F.col("homicides") != 1, "s").otherwise(""), F.lit(" reported.")).alias("text"))
     sig = signals.join(jl, F.col("jurisdiction") == F.col("jcode"), "left")
-    cat = L.category_label(F.col("offense_category"))
+    cat = L.category_label("offense_category")
     jur = L.jurisdiction_label(F.col("jurisdiction"), F.col("jlabel"))
     tail = F.concat(F.lit(" ("), F.col("count").cast("string"), F.lit(" vs an average of "),
                     N.format_fixed(F.col("baseline"), 0), F.lit(")."))

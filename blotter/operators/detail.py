@@ -26,10 +26,11 @@ def with_display(rows: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """Add ``title``, ``category_label`` and ``jurisdiction_label`` to fact rows."""
     jl = jurisdictions.select(F.col("jurisdiction").alias("_jcode"), F.col("label").alias("_jlabel"))
     return (rows.join(jl, rows.jurisdiction == jl._jcode, "left")
-                .withColumn("title", L.incident_title(F.col("offense_raw"), F.col("method")))
-                .withColumn("category_label", L.category_label(F.col("offense_category")))
+                .withColumn("_upper_offense", F.upper("offense_raw"))
+                .withColumn("title", L.incident_title("offense_raw", "method", "_upper_offense"))
+                .withColumn("category_label", L.category_label("offense_category"))
                 .withColumn("jurisdiction_label", L.jurisdiction_label(F.col("jurisdiction"), F.col("_jlabel")))
-                .drop("_jcode", "_jlabel"))
+                .drop("_jcode", "_jlabel", "_upper_offense"))
 
 
 def export_shape(rows: DataFrame, *extra: str) -> DataFrame:
@@ -62,7 +63,8 @@ def recent_with_display(fct: DataFrame, jurisdictions: DataFrame, as_of) -> Data
 
 
 def incident_titles(fct: DataFrame) -> DataFrame:
-    return fct.select("incident_key", L.incident_title(F.col("offense_raw"), F.col("method")).alias("title"))
+    rows = fct.select("incident_key", "offense_raw", "method", F.upper("offense_raw").alias("_upper_offense"))
+    return rows.select("incident_key", L.incident_title("offense_raw", "method", "_upper_offense").alias("title"))
 
 
 def attach_labels(fct: DataFrame, jurisdictions: DataFrame) -> DataFrame:

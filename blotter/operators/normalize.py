@@ -70,7 +70,8 @@ def _shape(df: DataFrame, feed: str, source_id: Column, values: dict[str, Column
 
 def normalize_moco(raw: DataFrame, as_of) -> DataFrame:
     """moco: ISO times; classified on ``crimename2`` alone."""
-    label = F.upper(F.col("crimename2"))
+    raw = raw.withColumn("_label", F.upper(F.col("crimename2")))
+    label = "_label"
     occurred = P.iso_timestamp("start_date")
     values = {
         "case_number": F.col("case_number"),
@@ -92,13 +93,14 @@ def normalize_moco(raw: DataFrame, as_of) -> DataFrame:
 
 def normalize_pgc(raw: DataFrame, as_of) -> DataFrame:
     """pgc: two dataset generations with different column names, coalesced."""
-    off = F.upper(F.coalesce("clearance_code_inc_type", "offense", "inc_type"))
+    raw = raw.withColumn("_off", F.upper(F.coalesce("clearance_code_inc_type", "offense", "inc_type")))
+    off = "_off"
     occurred = P.iso_timestamp("date")
     sid = F.coalesce("incident_case_id", "id")
     values = {
         "case_number": sid,
         "occurred_at": occurred,
-        "offense_raw": off,
+        "offense_raw": F.col(off),
         "offense_category": R.keyword_category(off, R.PGC_CATEGORY_RULES),
         "severity_weight": R.keyword_severity(off, R.PGC_SEVERITY_RULES),
         "block_address": F.coalesce("street_address", "location", "address"),
@@ -111,6 +113,16 @@ def normalize_pgc(raw: DataFrame, as_of) -> DataFrame:
     return _shape(raw, "pgc", sid, values, as_of, False)
 
 
+def _with_nibrs_severity(raw: DataFrame, label: Column) -> DataFrame:
+    """Add the upper-cased label ``_off`` and its severity ``_sev`` as their own projections.
+
+    Each is referenced many times by the rule chains; a separate projection
+    makes Spark evaluate it once per row instead of once per keyword test.
+    """
+    return (raw.withColumn("_off", label)
+               .withColumn("_sev", R.keyword_severity("_off", R.NIBRS_SEVERITY_RULES)))
+
+
 def _sentence_district(c: Column) -> Column:
     """``MOUNT VERNON`` to ``Mount vernon District`` (first character upper only)."""
     return F.when(c.isNotNull(), F.concat(F.upper(F.substring(c, 1, 1)),
@@ -121,17 +133,17 @@ def _sentence_district(c: Column) -> Column:
 def normalize_fairfax(raw: DataFrame, as_of) -> DataFrame:
     """fairfax: one row per victim or offense; occurrence falls back to report time."""
     sid = P.trim_spaces("IncidentNumber")
-    off = F.upper(P.trim_spaces(F.coalesce("ViolationCodeReference_Descript", "IBRDescription",
-                                           "EventDescription", "Category")))
+    raw = _with_nibrs_severity(raw, F.upper(P.trim_spaces(F.coalesce(
+        "ViolationCodeReference_Descript", "IBRDescription", "EventDescription", "Category"))))
+    off, severity = "_off", "_sev"
     reported = P.epoch_timestamp(F.coalesce("DateReported", "ReportDate"))
-    severity = R.keyword_severity(off, R.NIBRS_SEVERITY_RULES)
     values = {
         "case_number": sid,
         "occurred_at": F.coalesce(P.epoch_timestamp("BeginDate"), reported),
         "reported_at": reported,
-        "offense_raw": off,
+        "offense_raw": F.col(off),
         "offense_category": R.nibrs_category(off, severity),
-        "severity_weight": severity,
+        "severity_weight": F.col(severity),
         "area_name": _sentence_district(F.col("DISTRICT")),
         "latitude": P.coordinate("latitude"),
         "longitude": P.coordinate("longitude"),
@@ -142,16 +154,16 @@ def normalize_fairfax(raw: DataFrame, as_of) -> DataFrame:
 def normalize_pwc(raw: DataFrame, as_of) -> DataFrame:
     """pwc: case id falls back to the row id only when NULL; a blank case id is dropped."""
     sid = F.coalesce(P.trim_spaces("CaseNo"), F.col("InstanceID"))
-    off = F.upper(P.trim_spaces(F.coalesce("IBRCode", "CrimeCategory")))
+    raw = _with_nibrs_severity(raw, F.upper(P.trim_spaces(F.coalesce("IBRCode", "CrimeCategory"))))
+    off, severity = "_off", "_sev"
     occurred = P.epoch_timestamp("OccurredOn")
-    severity = R.keyword_severity(off, R.NIBRS_SEVERITY_RULES)
     values = {
         "case_number": sid,
         "occurred_at": occurred,
         "occurred_end_at": P.epoch_timestamp("OccurredBetween"),
-        "offense_raw": off,
+        "offense_raw": F.col(off),
         "offense_category": R.nibrs_category(off, severity),
-        "severity_weight": severity,
+        "severity_weight": F.col(severity),
         "block_address": F.col("BlockAddress"),
         "city": F.col("City"),
         "zip_code": F.col("ZipCode"),
@@ -206,11 +218,26 @@ def normalize_feed(feed: str, raw: DataFrame, offense_map: DataFrame | None, as_
     raise ValueError(f"unknown feed {feed!r}")
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A feed landed as a few large files (one row group each) is read by a few
+    tasks; the per-row parsing and rule evaluation then run on a fraction of
+    the cores. Such a scan is spread round-robin first. A scan of many files
+    already has at least that many partitions and is left untouched, so this
+    adds no shuffle at scale.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.isStreaming or raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores)
+
+
 def normalized_feeds(feeds: dict[str, DataFrame], offense_map: DataFrame, as_of) -> DataFrame:
     """Bag union of every feed's normalized rows (dropped rows still included)."""
     out = None
     for feed, raw in feeds.items():
-        df = normalize_feed(feed, raw, offense_map, as_of)
+        df = normalize_feed(feed, spread(raw), offense_map, as_of)
         out = df if out is None else out.unionByName(df)
     return out
 
