@@ -98,3 +98,29 @@ def timestamp_literal(value: str | datetime) -> Column:
 def iso_text(c: Column | str) -> Column:
     """A timestamp as ``YYYY-MM-DDTHH:MM:SS`` text."""
     return F.date_format(col(c), "yyyy-MM-dd'T'HH:mm:ss")
+
+
+# SQL-text forms of the same parsers, for building a whole projection in one
+# ``selectExpr`` call. Arguments are SQL expressions (quote column names with
+# backticks).
+
+def iso_timestamp_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} RLIKE '{ISO_DATE_PREFIX}' THEN try_cast({expr} AS TIMESTAMP_NTZ) END"
+
+
+def epoch_timestamp_sql(expr: str) -> str:
+    n = f"try_cast({expr} AS DECIMAL(38,0))"
+    return (f"CASE WHEN {n} BETWEEN {MIN_EPOCH_MS} AND {MAX_EPOCH_MS} "
+            f"THEN timestampadd(MILLISECOND, CAST({n} AS BIGINT), TIMESTAMP_NTZ '{EPOCH_TEXT}') END")
+
+
+def coordinate_sql(expr: str) -> str:
+    return f"nullif(try_cast({expr} AS DOUBLE), 0)"
+
+
+def int_half_even_sql(expr: str) -> str:
+    return f"try_cast(bround(try_cast({expr} AS DOUBLE), 0) AS INT)"
+
+
+def trim_spaces_sql(expr: str) -> str:
+    return f"btrim({expr}, '{TRIM_CHARACTERS}')"

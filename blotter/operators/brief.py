@@ -31,28 +31,34 @@ MOOD_LOW = 0.85
 NOTABLE_PER_DAY = 6
 
 
-def day_slices(fct: DataFrame) -> DataFrame:
-    """Row counts per (day, jurisdiction, offense_category); NULL times excluded."""
+def day_slices(fct: DataFrame, as_of=None) -> DataFrame:
+    """Row counts per (day, jurisdiction, offense_category); NULL times excluded.
+
+    ``until_as_of`` counts the rows at or before ``as_of`` (all rows when it is
+    None), which is what locates the brief's latest day. This small aggregate
+    is the one input of every per-day operator below.
+    """
+    until = F.count(F.lit(1)) if as_of is None else F.count_if(F.col("occurred_at") <= P.timestamp_literal(as_of))
     return (fct.where(F.col("occurred_at").isNotNull())
                .groupBy(F.to_date("occurred_at").alias("day"), "jurisdiction", "offense_category")
-               .agg(F.count(F.lit(1)).alias("count")))
+               .agg(F.count(F.lit(1)).alias("count"), until.alias("until_as_of")))
 
 
 def day_totals(slices: DataFrame) -> DataFrame:
     return slices.groupBy("day").agg(F.sum("count").cast("long").alias("total"))
 
 
-def latest_day(fct: DataFrame, as_of) -> DataFrame:
-    """One row ``day``: the greatest occurred date at or before as_of (no row if none)."""
-    return (fct.where(F.col("occurred_at") <= P.timestamp_literal(as_of))
-               .agg(F.max(F.to_date("occurred_at")).alias("day"))
-               .where(F.col("day").isNotNull()))
+def latest_day(slices: DataFrame) -> DataFrame:
+    """One row ``day``: the greatest occurred date with a row at or before as_of (no row if none)."""
+    return (slices.where(F.col("until_as_of") > 0)
+                  .agg(F.max("day").alias("day"))
+                  .where(F.col("day").isNotNull()))
 
 
-def latest_day_totals(fct: DataFrame, as_of) -> DataFrame:
+def latest_day_totals(slices: DataFrame) -> DataFrame:
     """The brief's day with its total and the previous day's total."""
-    totals = day_totals(day_slices(fct)).withColumnRenamed("day", "d")
-    day = latest_day(fct, as_of)
+    totals = day_totals(slices).withColumnRenamed("day", "d")
+    day = latest_day(slices)
     window = totals.join(day, (totals.d >= F.date_sub(day.day, 1)) & (totals.d <= day.day), "right")
     return (window.groupBy("day")
                   .agg(F.coalesce(F.sum(F.when(F.col("d") == F.col("day"), F.col("total"))), F.lit(0))
@@ -69,12 +75,12 @@ def _mood(total: Column, avg: Column) -> Column:
              .otherwise("in the typical range"))
 
 
-def weekday_baseline(fct: DataFrame) -> DataFrame:
+def weekday_baseline(slices: DataFrame) -> DataFrame:
     """Per date with rows: the mean total of the prior 8 same weekdays that had rows.
 
     A range window over the small per-day totals, partitioned by weekday.
     """
-    totals = day_totals(day_slices(fct))
+    totals = day_totals(slices)
     w = (Window.partitionBy(F.dayofweek("day"))
                .orderBy(F.unix_date("day"))
                .rangeBetween(-7 * BASELINE_WEEKS, -7))
@@ -85,9 +91,9 @@ def weekday_baseline(fct: DataFrame) -> DataFrame:
                           _mood(F.col("total"), F.col("trailing_avg")).alias("mood")))
 
 
-def anomaly_signals(fct: DataFrame) -> DataFrame:
+def anomaly_signals(slices: DataFrame) -> DataFrame:
     """Spikes and lulls per (day, jurisdiction, category) against 8 prior same weekdays."""
-    return signals_from_slices(day_slices(fct))
+    return signals_from_slices(slices)
 
 
 def signals_from_slices(slices: DataFrame) -> DataFrame:
@@ -99,6 +105,7 @@ def signals_from_slices(slices: DataFrame) -> DataFrame:
     and a slice with no rows on the day itself counts 0 (a lull).
     """
     days = slices.select("day").distinct()
+    slices = slices.select("day", "jurisdiction", "offense_category", "count")
     forward = (slices.select(F.explode(F.sequence(F.lit(1), F.lit(BASELINE_WEEKS))).alias("k"),
                              "day", "jurisdiction", "offense_category", "count")
                      .groupBy(F.date_add("day", F.col("k") * 7).alias("day"), "jurisdiction", "offense_category")
@@ -122,9 +129,8 @@ def signals_from_slices(slices: DataFrame) -> DataFrame:
     return sig.withColumn("rank", F.row_number().over(w))
 
 
-def day_breakdowns(fct: DataFrame) -> DataFrame:
+def day_breakdowns(slices: DataFrame) -> DataFrame:
     """Per day, counts by jurisdiction and by category, ranked largest first."""
-    slices = day_slices(fct)
     by_jur = (slices.groupBy("day", F.col("jurisdiction").alias("name")).agg(F.sum("count").alias("count"))
                     .withColumn("kind", F.lit("jurisdiction")))
     by_cat = (slices.groupBy("day", F.col("offense_category").alias("name")).agg(F.sum("count").alias("count"))
@@ -147,10 +153,10 @@ def notable_incidents(fct: DataFrame, per_day: int = NOTABLE_PER_DAY) -> DataFra
                        P.iso_text("occurred_at").alias("occurred_at"), "severity_weight"))
 
 
-def fortnight_series(fct: DataFrame, as_of) -> DataFrame:
+def fortnight_series(slices: DataFrame) -> DataFrame:
     """Daily totals for the 14 days ending on the brief's day, with mean and peak."""
-    totals = day_totals(day_slices(fct)).withColumnRenamed("day", "date")
-    day = latest_day(fct, as_of)
+    totals = day_totals(slices).withColumnRenamed("day", "date")
+    day = latest_day(slices)
     rows = totals.join(day, (totals.date >= F.date_sub(day.day, 13)) & (totals.date <= day.day), "inner")
     stats = rows.groupBy("day").agg(
         F.avg(F.col("total").cast("double")).alias("mean"),
@@ -172,9 +178,8 @@ def _category_ranks(slices: DataFrame) -> DataFrame:
     return per.withColumn("pos", F.row_number().over(w))
 
 
-def brief_facts(fct: DataFrame) -> DataFrame:
+def brief_facts(slices: DataFrame) -> DataFrame:
     """Per day: top and runner-up category, homicides, pgc absence and geography."""
-    slices = day_slices(fct)
     cats = (_category_ranks(slices).groupBy("day").agg(
         F.sum("count").cast("long").alias("total"),
         F.max(F.when(F.col("pos") == 1, F.col("offense_category"))).alias("top_category"),
@@ -197,9 +202,9 @@ def brief_facts(fct: DataFrame) -> DataFrame:
                         "homicides", "pgc_absent", "jurisdictions", geography.alias("geography")))
 
 
-def category_intensity(fct: DataFrame) -> DataFrame:
+def category_intensity(slices: DataFrame) -> DataFrame:
     """Each day's category counts relative to that day's largest category."""
-    per = day_slices(fct).groupBy("day", "offense_category").agg(F.sum("count").cast("long").alias("count"))
+    per = slices.groupBy("day", "offense_category").agg(F.sum("count").cast("long").alias("count"))
     intensity = F.col("count") / F.max("count").over(Window.partitionBy("day"))
     return (per.withColumn("intensity", intensity)
                .withColumn("bar_pct", F.greatest(F.lit(6), N.round_half_even(F.col("intensity") * 100, 0)
@@ -217,17 +222,17 @@ def day_leaders(breakdowns: DataFrame, signals: DataFrame,
     return kinds.select("day", "kind", "rank", "name", "count").unionByName(sig)
 
 
-def brief_bullets(fct: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+def brief_bullets(slices: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """The brief's ordered plain-English lines, for every day with rows.
 
     Lines: (1) total and mood, (2) top category, (3) one per jurisdiction by
     rank, (4) homicides if any, (5) up to three signals by rank.
     """
     jl = jurisdictions.select(F.col("jurisdiction").alias("jcode"), F.col("label").alias("jlabel"))
-    base = weekday_baseline(fct)
-    breakdowns = day_breakdowns(fct)
-    facts = brief_facts(fct)
-    signals = anomaly_signals(fct).where(F.col("rank") <= 3)
+    base = weekday_baseline(slices)
+    breakdowns = day_breakdowns(slices)
+    facts = brief_facts(slices)
+    signals = anomaly_signals(slices).where(F.col("rank") <= 3)
     weekday = F.date_format("day", "EEEE")
     day_text = F.date_format("day", "EEEE, MMMM d")
 

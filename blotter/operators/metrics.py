@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import numeric as N
 from blotter.functions import parse as P
+from blotter.session import materialize
 
 TRENDS_START = "2016-01-01"
 """First date the trend series covers."""
@@ -39,8 +40,11 @@ def daily_counts(fct: DataFrame) -> DataFrame:
 
 
 def source_counts(fct: DataFrame) -> DataFrame:
-    """Rows per jurisdiction plus a total row (jurisdiction NULL), also when empty."""
-    per = fct.groupBy("jurisdiction").agg(F.count(F.lit(1)).alias("incidents"))
+    """Rows per jurisdiction plus a total row (jurisdiction NULL), also when empty.
+
+    The per-jurisdiction counts are stored once and feed both parts.
+    """
+    per = materialize(fct.groupBy("jurisdiction").agg(F.count(F.lit(1)).alias("incidents")))
     total = per.agg(F.coalesce(F.sum("incidents"), F.lit(0)).cast("long").alias("incidents"))
     return per.unionByName(total.select(F.lit(None).cast("string").alias("jurisdiction"), "incidents"))
 
@@ -78,8 +82,8 @@ def summary_kpis(fct: DataFrame, as_of) -> DataFrame:
     """Headline KPIs in one row.
 
     One scan aggregates the fact table per (jurisdiction, category) with
-    conditional counts; the single output row is then folded from that small
-    result, so the top recent category needs no second pass over fact rows.
+    conditional counts and stores that small result; the output row and the
+    top recent category are both folded from it, so fact rows are read once.
     """
     t = P.timestamp_literal(as_of)
     occ = F.col("occurred_at")
@@ -94,6 +98,7 @@ def summary_kpis(fct: DataFrame, as_of) -> DataFrame:
         F.count_if(F.col("latitude").isNull()).alias("no_lat"),
         F.min(F.to_date(occ)).alias("first_date"),
     )
+    slices = materialize(slices)
     top = (slices.groupBy("offense_category").agg(F.sum("n7").alias("n7"))
                  .where(F.col("n7") > 0)
                  .agg(F.max_by("offense_category", F.struct("n7", "offense_category")).alias("top_category_7d"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import parse as P
@@ -38,140 +38,136 @@ FACT_TYPES = {
 }
 
 
-def _null(type_name: str) -> Column:
-    return F.lit(None).cast(type_name)
-
-
-def _shape(df: DataFrame, feed: str, source_id: Column, values: dict[str, Column],
+def _shape(df: DataFrame, feed: str, source_id: str, values: dict[str, str],
            as_of: str | datetime, blank_is_missing: bool) -> DataFrame:
-    """Project a feed onto the fact columns plus ``extract_date`` and an audit column."""
-    out = {}
-    sid = F.col("source_id")
+    """Project a feed onto the fact columns plus ``extract_date`` and an audit column.
+
+    ``source_id`` and ``values`` are SQL expressions; the whole projection is
+    one ``selectExpr``, so building it costs a single call into Spark.
+    """
+    out = []
     for name in FACT_COLUMNS:
         if name == "incident_key":
-            out[name] = F.concat(F.lit(feed + "-"), sid)
+            expr = f"concat('{feed}-', source_id)"
         elif name == "jurisdiction":
-            out[name] = F.lit(feed)
+            expr = f"'{feed}'"
         elif name == "source_incident_id":
-            out[name] = sid
+            expr = "source_id"
         elif name == "loaded_at":
-            out[name] = P.timestamp_literal(as_of)
+            expr = f"TIMESTAMP_NTZ '{_as_of_text(as_of)}'"
         else:
-            out[name] = values.get(name, _null(FACT_TYPES[name]))
-    missing = sid.isNull()
-    drop_reason = F.when(missing, F.lit("null_id"))
-    if blank_is_missing:
-        drop_reason = drop_reason.when(sid == "", F.lit("blank_id"))
-    return (df.withColumn("source_id", source_id)
-              .select(*[c.cast(FACT_TYPES[n]).alias(n) for n, c in out.items()],
-                      F.col("extract_date").try_cast("date").alias("extract_date"),
-                      drop_reason.alias("drop_reason")))
+            expr = values.get(name, "NULL")
+        out.append(f"CAST({expr} AS {FACT_TYPES[name]}) AS {name}")
+    blank = " WHEN source_id = '' THEN 'blank_id'" if blank_is_missing else ""
+    out.append("try_cast(extract_date AS DATE) AS extract_date")
+    out.append(f"CASE WHEN source_id IS NULL THEN 'null_id'{blank} END AS drop_reason")
+    return df.selectExpr("*", f"{source_id} AS source_id").selectExpr(*out)
+
+
+def _as_of_text(as_of) -> str:
+    if isinstance(as_of, datetime):
+        return as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return str(as_of)
 
 
 def normalize_moco(raw: DataFrame, as_of) -> DataFrame:
     """moco: ISO times; classified on ``crimename2`` alone."""
-    raw = raw.withColumn("_label", F.upper(F.col("crimename2")))
-    label = "_label"
-    occurred = P.iso_timestamp("start_date")
+    raw = raw.selectExpr("*", "upper(crimename2) AS _label")
     values = {
-        "case_number": F.col("case_number"),
-        "occurred_at": occurred,
-        "occurred_end_at": P.iso_timestamp("end_date"),
-        "offense_raw": F.coalesce("crimename2", "crimename3"),
-        "offense_category": R.keyword_category(label, R.MOCO_CATEGORY_RULES),
-        "severity_weight": R.keyword_severity(label, R.MOCO_SEVERITY_RULES),
-        "block_address": F.col("location"),
-        "city": F.col("city"),
-        "zip_code": F.col("zip_code"),
-        "area_name": F.col("district"),
-        "latitude": P.coordinate("latitude"),
-        "longitude": P.coordinate("longitude"),
-        "victims": P.lenient_int_half_even("victims"),
+        "case_number": "case_number",
+        "occurred_at": P.iso_timestamp_sql("start_date"),
+        "occurred_end_at": P.iso_timestamp_sql("end_date"),
+        "offense_raw": "coalesce(crimename2, crimename3)",
+        "offense_category": R.first_match_sql("_label", R.MOCO_CATEGORY_RULES, R.DEFAULT_CATEGORY),
+        "severity_weight": R.first_match_sql("_label", R.MOCO_SEVERITY_RULES, R.DEFAULT_SEVERITY),
+        "block_address": "location",
+        "city": "city",
+        "zip_code": "zip_code",
+        "area_name": "district",
+        "latitude": P.coordinate_sql("latitude"),
+        "longitude": P.coordinate_sql("longitude"),
+        "victims": P.int_half_even_sql("victims"),
     }
-    return _shape(raw, "moco", F.col("incident_id"), values, as_of, False)
+    return _shape(raw, "moco", "incident_id", values, as_of, False)
 
 
 def normalize_pgc(raw: DataFrame, as_of) -> DataFrame:
     """pgc: two dataset generations with different column names, coalesced."""
-    raw = raw.withColumn("_off", F.upper(F.coalesce("clearance_code_inc_type", "offense", "inc_type")))
-    off = "_off"
-    occurred = P.iso_timestamp("date")
-    sid = F.coalesce("incident_case_id", "id")
+    raw = raw.selectExpr("*", "upper(coalesce(clearance_code_inc_type, offense, inc_type)) AS _off")
     values = {
-        "case_number": sid,
-        "occurred_at": occurred,
-        "offense_raw": F.col(off),
-        "offense_category": R.keyword_category(off, R.PGC_CATEGORY_RULES),
-        "severity_weight": R.keyword_severity(off, R.PGC_SEVERITY_RULES),
-        "block_address": F.coalesce("street_address", "location", "address"),
-        "city": F.col("city"),
-        "zip_code": F.col("zip_code"),
-        "area_name": F.coalesce("pgpd_sector", "sector", "pgpd_beat"),
-        "latitude": P.coordinate("latitude"),
-        "longitude": P.coordinate("longitude"),
+        "case_number": "source_id",
+        "occurred_at": P.iso_timestamp_sql("`date`"),
+        "offense_raw": "_off",
+        "offense_category": R.first_match_sql("_off", R.PGC_CATEGORY_RULES, R.DEFAULT_CATEGORY),
+        "severity_weight": R.first_match_sql("_off", R.PGC_SEVERITY_RULES, R.DEFAULT_SEVERITY),
+        "block_address": "coalesce(street_address, location, address)",
+        "city": "city",
+        "zip_code": "zip_code",
+        "area_name": "coalesce(pgpd_sector, sector, pgpd_beat)",
+        "latitude": P.coordinate_sql("latitude"),
+        "longitude": P.coordinate_sql("longitude"),
     }
-    return _shape(raw, "pgc", sid, values, as_of, False)
+    return _shape(raw, "pgc", "coalesce(incident_case_id, id)", values, as_of, False)
 
 
-def _with_nibrs_severity(raw: DataFrame, label: Column) -> DataFrame:
+def _with_nibrs_severity(raw: DataFrame, label_sql: str) -> DataFrame:
     """Add the upper-cased label ``_off`` and its severity ``_sev`` as their own projections.
 
     Each is referenced many times by the rule chains; a separate projection
     makes Spark evaluate it once per row instead of once per keyword test.
     """
-    return (raw.withColumn("_off", label)
-               .withColumn("_sev", R.keyword_severity("_off", R.NIBRS_SEVERITY_RULES)))
+    return (raw.selectExpr("*", f"upper({P.trim_spaces_sql(label_sql)}) AS _off")
+               .selectExpr("*", f"{R.first_match_sql('_off', R.NIBRS_SEVERITY_RULES, R.DEFAULT_SEVERITY)} AS _sev"))
+
 
+def _nibrs_category_sql() -> str:
+    fixed = " ".join(f"WHEN _sev = {sev} THEN '{cat}'" for sev, cat in R.NIBRS_SEVERITY_CATEGORIES)
+    return f"CASE {fixed} ELSE {R.first_match_sql('_off', R.NIBRS_CATEGORY_RULES, R.DEFAULT_CATEGORY)} END"
 
-def _sentence_district(c: Column) -> Column:
+
+def _sentence_district_sql(c: str) -> str:
     """``MOUNT VERNON`` to ``Mount vernon District`` (first character upper only)."""
-    return F.when(c.isNotNull(), F.concat(F.upper(F.substring(c, 1, 1)),
-                                          F.lower(F.substring(c, 2, 1 << 30)),
-                                          F.lit(" District")))
+    return (f"CASE WHEN {c} IS NOT NULL THEN concat(upper(substring({c}, 1, 1)), lower(substring({c}, 2)), "
+            f"' District') END")
 
 
 def normalize_fairfax(raw: DataFrame, as_of) -> DataFrame:
     """fairfax: one row per victim or offense; occurrence falls back to report time."""
-    sid = P.trim_spaces("IncidentNumber")
-    raw = _with_nibrs_severity(raw, F.upper(P.trim_spaces(F.coalesce(
-        "ViolationCodeReference_Descript", "IBRDescription", "EventDescription", "Category"))))
-    off, severity = "_off", "_sev"
-    reported = P.epoch_timestamp(F.coalesce("DateReported", "ReportDate"))
+    raw = _with_nibrs_severity(raw, "coalesce(ViolationCodeReference_Descript, IBRDescription, "
+                                    "EventDescription, Category)")
+    reported = P.epoch_timestamp_sql("coalesce(DateReported, ReportDate)")
     values = {
-        "case_number": sid,
-        "occurred_at": F.coalesce(P.epoch_timestamp("BeginDate"), reported),
+        "case_number": "source_id",
+        "occurred_at": f"coalesce({P.epoch_timestamp_sql('BeginDate')}, {reported})",
         "reported_at": reported,
-        "offense_raw": F.col(off),
-        "offense_category": R.nibrs_category(off, severity),
-        "severity_weight": F.col(severity),
-        "area_name": _sentence_district(F.col("DISTRICT")),
-        "latitude": P.coordinate("latitude"),
-        "longitude": P.coordinate("longitude"),
+        "offense_raw": "_off",
+        "offense_category": _nibrs_category_sql(),
+        "severity_weight": "_sev",
+        "area_name": _sentence_district_sql("DISTRICT"),
+        "latitude": P.coordinate_sql("latitude"),
+        "longitude": P.coordinate_sql("longitude"),
     }
-    return _shape(raw, "fairfax", sid, values, as_of, True)
+    return _shape(raw, "fairfax", P.trim_spaces_sql("IncidentNumber"), values, as_of, True)
 
 
 def normalize_pwc(raw: DataFrame, as_of) -> DataFrame:
     """pwc: case id falls back to the row id only when NULL; a blank case id is dropped."""
-    sid = F.coalesce(P.trim_spaces("CaseNo"), F.col("InstanceID"))
-    raw = _with_nibrs_severity(raw, F.upper(P.trim_spaces(F.coalesce("IBRCode", "CrimeCategory"))))
-    off, severity = "_off", "_sev"
-    occurred = P.epoch_timestamp("OccurredOn")
+    raw = _with_nibrs_severity(raw, "coalesce(IBRCode, CrimeCategory)")
     values = {
-        "case_number": sid,
-        "occurred_at": occurred,
-        "occurred_end_at": P.epoch_timestamp("OccurredBetween"),
-        "offense_raw": F.col(off),
-        "offense_category": R.nibrs_category(off, severity),
-        "severity_weight": F.col(severity),
-        "block_address": F.col("BlockAddress"),
-        "city": F.col("City"),
-        "zip_code": F.col("ZipCode"),
-        "area_name": F.col("City"),
-        "latitude": P.coordinate("latitude"),
-        "longitude": P.coordinate("longitude"),
+        "case_number": "source_id",
+        "occurred_at": P.epoch_timestamp_sql("OccurredOn"),
+        "occurred_end_at": P.epoch_timestamp_sql("OccurredBetween"),
+        "offense_raw": "_off",
+        "offense_category": _nibrs_category_sql(),
+        "severity_weight": "_sev",
+        "block_address": "BlockAddress",
+        "city": "City",
+        "zip_code": "ZipCode",
+        "area_name": "City",
+        "latitude": P.coordinate_sql("latitude"),
+        "longitude": P.coordinate_sql("longitude"),
     }
-    return _shape(raw, "pwc", sid, values, as_of, True)
+    return _shape(raw, "pwc", f"coalesce({P.trim_spaces_sql('CaseNo')}, InstanceID)", values, as_of, True)
 
 
 def normalize_dc(raw: DataFrame, offense_map: DataFrame, as_of) -> DataFrame:
@@ -180,28 +176,26 @@ def normalize_dc(raw: DataFrame, offense_map: DataFrame, as_of) -> DataFrame:
     The lookup is an equi-join against a small dimension; Spark broadcasts it
     when its measured size is under the broadcast threshold.
     """
-    dim = (offense_map.where(F.col("jurisdiction") == "dc")
-           .select(F.col("source_offense").alias("OFFENSE"),
-                   F.col("offense_category").alias("map_category"),
-                   F.col("severity_weight").cast("tinyint").alias("map_severity")))
+    dim = offense_map.where("jurisdiction = 'dc'").selectExpr(
+        "source_offense AS OFFENSE", "offense_category AS map_category",
+        "CAST(severity_weight AS TINYINT) AS map_severity")
     joined = raw.join(dim, on="OFFENSE", how="left")
-    reported = P.epoch_timestamp("REPORT_DAT")
     values = {
-        "case_number": F.col("CCN"),
-        "occurred_at": P.epoch_timestamp("START_DATE"),
-        "occurred_end_at": P.epoch_timestamp("END_DATE"),
-        "reported_at": reported,
-        "offense_raw": F.col("OFFENSE"),
-        "offense_category": F.coalesce("map_category", F.lit(R.DEFAULT_CATEGORY)),
-        "severity_weight": F.coalesce("map_severity", F.lit(R.DEFAULT_SEVERITY).cast("tinyint")),
-        "block_address": F.col("BLOCK"),
-        "city": F.lit("WASHINGTON"),
-        "area_name": F.concat(F.lit("Ward "), F.col("WARD")),
-        "latitude": P.coordinate("LATITUDE"),
-        "longitude": P.coordinate("LONGITUDE"),
-        "method": F.col("METHOD"),
+        "case_number": "CCN",
+        "occurred_at": P.epoch_timestamp_sql("START_DATE"),
+        "occurred_end_at": P.epoch_timestamp_sql("END_DATE"),
+        "reported_at": P.epoch_timestamp_sql("REPORT_DAT"),
+        "offense_raw": "OFFENSE",
+        "offense_category": f"coalesce(map_category, '{R.DEFAULT_CATEGORY}')",
+        "severity_weight": f"coalesce(map_severity, {R.DEFAULT_SEVERITY})",
+        "block_address": "BLOCK",
+        "city": "'WASHINGTON'",
+        "area_name": "concat('Ward ', WARD)",
+        "latitude": P.coordinate_sql("LATITUDE"),
+        "longitude": P.coordinate_sql("LONGITUDE"),
+        "method": "METHOD",
     }
-    return _shape(joined, "dc", F.col("CCN"), values, as_of, False)
+    return _shape(joined, "dc", "CCN", values, as_of, False)
 
 
 def normalize_feed(feed: str, raw: DataFrame, offense_map: DataFrame | None, as_of) -> DataFrame:
@@ -218,26 +212,11 @@ def normalize_feed(feed: str, raw: DataFrame, offense_map: DataFrame | None, as_
     raise ValueError(f"unknown feed {feed!r}")
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A feed landed as a few large files (one row group each) is read by a few
-    tasks; the per-row parsing and rule evaluation then run on a fraction of
-    the cores. Such a scan is spread round-robin first. A scan of many files
-    already has at least that many partitions and is left untouched, so this
-    adds no shuffle at scale.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.isStreaming or raw.rdd.getNumPartitions() >= cores:
-        return raw
-    return raw.repartition(cores)
-
-
 def normalized_feeds(feeds: dict[str, DataFrame], offense_map: DataFrame, as_of) -> DataFrame:
     """Bag union of every feed's normalized rows (dropped rows still included)."""
     out = None
     for feed, raw in feeds.items():
-        df = normalize_feed(feed, spread(raw), offense_map, as_of)
+        df = normalize_feed(feed, raw, offense_map, as_of)
         out = df if out is None else out.unionByName(df)
     return out
 

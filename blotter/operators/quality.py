@@ -19,11 +19,11 @@ NOT_NULL_COLUMNS = ("incident_key", "jurisdiction", "source_incident_id", "offen
 def incident_quality_checks(fct: DataFrame, lat_min: float = DEFAULT_BOX["lat_min"],
                             lat_max: float = DEFAULT_BOX["lat_max"], lon_min: float = DEFAULT_BOX["lon_min"],
                             lon_max: float = DEFAULT_BOX["lon_max"]) -> DataFrame:
-    """One row per check with its violation count; all twelve checks always present."""
-    per_key = fct.groupBy("incident_key").agg(F.count(F.lit(1)).alias("n"))
-    dup = (per_key.agg((F.coalesce(F.sum("n"), F.lit(0)) - F.count_if(F.col("incident_key").isNotNull()))
-                       .cast("long").alias("duplicate_key"))
-                  .withColumn("_one", F.lit(1)))
+    """One row per check with its violation count; all twelve checks always present.
+
+    One pass: rows are counted per key (partially aggregated before the
+    shuffle) together with every row-level check, then summed into one row.
+    """
     lat, lon = F.col("latitude"), F.col("longitude")
     checks: dict[str, Column] = {f"null_{c}": F.col(c).isNull() for c in NOT_NULL_COLUMNS}
     checks["null_occurred_at"] = F.col("occurred_at").isNull()
@@ -32,10 +32,13 @@ def incident_quality_checks(fct: DataFrame, lat_min: float = DEFAULT_BOX["lat_mi
     checks["bad_severity"] = F.col("severity_weight").isNotNull() & ~F.col("severity_weight").between(1, 10)
     checks["coords_outside_box"] = ((lat.isNotNull() & ~lat.between(lat_min, lat_max))
                                     | (lon.isNotNull() & ~lon.between(lon_min, lon_max)))
-    counts = fct.agg(*[F.count_if(c).cast("long").alias(name) for name, c in checks.items()]) \
-                .withColumn("_one", F.lit(1))
+    per_key = fct.groupBy("incident_key").agg(F.count(F.lit(1)).alias("_n"),
+                                              *[F.count_if(c).alias(name) for name, c in checks.items()])
+    wide = per_key.agg(
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count_if(F.col("incident_key").isNotNull()))
+        .cast("long").alias("duplicate_key"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in checks])
     names = ["duplicate_key"] + list(checks)
-    wide = dup.join(counts, "_one")
     stack = "stack({}, {}) as (check, violations)".format(
         len(names), ", ".join(f"'{n}', `{n}`" for n in names))
     return wide.selectExpr(stack)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import brief, detail, geo, metrics
-from blotter.session import checkpoint_root
+from blotter.session import checkpoint_root, materialize
 from blotter.sources import fs
 
 DATASETS = ("summary", "incidents", "trends", "heatmap", "hexes", "digest")
@@ -26,40 +26,40 @@ def one(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 
 
-def daily_digest(fct: DataFrame, jurisdictions: DataFrame, as_of) -> DataFrame:
+def daily_digest(fct: DataFrame, slices: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """The brief of the latest day as one row of nested lists; an empty brief without data.
 
     Every list is bounded: jurisdictions and categories of one day, six
     notable incidents, fourteen days, the day's signals and its lines.
     """
-    day = brief.latest_day(fct, as_of).withColumn("_one", F.lit(1))
-    totals = brief.latest_day_totals(fct, as_of)
-    base = brief.weekday_baseline(fct).select("day", "trailing_avg")
+    day = brief.latest_day(slices).withColumn("_one", F.lit(1))
+    totals = brief.latest_day_totals(slices)
+    base = brief.weekday_baseline(slices).select("day", "trailing_avg")
 
     def on_day(df: DataFrame, key: str = "day") -> DataFrame:
         return df.join(day.select(F.col("day").alias(key)), key, "left_semi")
 
-    br = on_day(brief.day_breakdowns(fct))
+    br = on_day(brief.day_breakdowns(slices))
     by = (br.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct("rank", "name", "count"))).alias("l"))
             .groupBy().pivot("kind", ["jurisdiction", "category"]).agg(F.first("l")))
     notable = on_day(brief.notable_incidents(fct)).agg(
         F.sort_array(F.collect_list(F.struct(*["rank", "jurisdiction", "offense_category", "offense_raw", "method",
                                                "block_address", "area_name", "occurred_at",
                                                "severity_weight"]))).alias("notable"))
-    last14 = brief.fortnight_series(fct, as_of).agg(
+    last14 = brief.fortnight_series(slices).agg(
         F.sort_array(F.collect_list(F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), "count")))
          .alias("last14"))
-    signals = on_day(brief.anomaly_signals(fct)).agg(
+    signals = on_day(brief.anomaly_signals(slices)).agg(
         F.sort_array(F.collect_list(F.struct("rank", "jurisdiction", "offense_category", "count", "baseline",
                                              "ratio", "direction"))).alias("signals"))
-    bullets = on_day(brief.brief_bullets(fct, jurisdictions)).agg(
+    bullets = on_day(brief.brief_bullets(slices, jurisdictions)).agg(
         F.sort_array(F.collect_list(F.struct("position", "text"))).alias("bullets"))
     row = (one(totals).join(base, "day", "left")
            .join(one(by), "_one", "left").join(one(notable), "_one", "left").join(one(last14), "_one", "left")
            .join(one(signals), "_one", "left").join(one(bullets), "_one", "left"))
-    anchor = fct.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    anchor = fct.agg(F.max("loaded_at").alias("loaded_at")).withColumn("_one", F.lit(1))
     return (anchor.join(row, "_one", "left").select(
-        F.date_format(F.lit(str(as_of)).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("generated_at"),
+        F.date_format(F.col("loaded_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("generated_at"),
         F.date_format("day", "yyyy-MM-dd").alias("latest_day"),
         "total", "prev_day_total",
         F.col("trailing_avg").alias("trailing_avg_same_weekday"),
@@ -77,7 +77,7 @@ def site_datasets(fct: DataFrame, jurisdictions: DataFrame, as_of) -> dict[str,
         "trends": metrics.daily_trends(fct, as_of),
         "heatmap": metrics.weekday_hour_heatmap(fct, as_of),
         "hexes": hexes.join(geo.hex_boundaries(hexes), ["hex_q", "hex_r"], "left"),
-        "digest": daily_digest(fct, jurisdictions, as_of),
+        "digest": daily_digest(fct, materialize(brief.day_slices(fct, as_of)), jurisdictions),
     }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import export, refresh
 from blotter.operators import brief, detail, geo, metrics, normalize, quality, search, trends, warehouse
-from blotter.session import work_dir
+from blotter.session import materialize, work_dir
 from blotter.functions import parse as P
 from blotter.sources import landing, pages, raw
 
@@ -94,26 +94,31 @@ def build_parity_diff(spark: SparkSession, data_dir: str, as_of=AS_OF, cutoff: s
     feeds = _feeds(spark, data_dir)
     older = {k: v.where(F.col("extract_date") < cutoff) for k, v in feeds.items()}
     om = _offense_map(spark, data_dir)
-    return quality.build_parity_diff(warehouse.build_incidents(feeds, om, as_of),
-                                     warehouse.build_incidents(older, om, as_of))
+    return quality.build_parity_diff(materialize(warehouse.build_incidents(feeds, om, as_of)),
+                                     materialize(warehouse.build_incidents(older, om, as_of)))
 
 
 # ---------------------------------------------------------------- daily brief
 
+def _slices(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    """The per-(day, jurisdiction, category) aggregate every brief view reads, stored once."""
+    return materialize(brief.day_slices(incidents(spark, data_dir, as_of), as_of))
+
+
 def latest_day_totals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.latest_day_totals(incidents(spark, data_dir, as_of), as_of)
+    return brief.latest_day_totals(_slices(spark, data_dir, as_of))
 
 
 def weekday_baseline(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.weekday_baseline(incidents(spark, data_dir, as_of))
+    return brief.weekday_baseline(_slices(spark, data_dir, as_of))
 
 
 def anomaly_signals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.anomaly_signals(incidents(spark, data_dir, as_of))
+    return brief.anomaly_signals(_slices(spark, data_dir, as_of))
 
 
 def day_breakdowns(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.day_breakdowns(incidents(spark, data_dir, as_of))
+    return brief.day_breakdowns(_slices(spark, data_dir, as_of))
 
 
 def notable_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -121,24 +126,24 @@ def notable_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
 
 
 def fortnight_series(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.fortnight_series(incidents(spark, data_dir, as_of), as_of)
+    return brief.fortnight_series(_slices(spark, data_dir, as_of))
 
 
 def brief_facts(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.brief_facts(incidents(spark, data_dir, as_of))
+    return brief.brief_facts(_slices(spark, data_dir, as_of))
 
 
 def brief_bullets(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.brief_bullets(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir))
+    return brief.brief_bullets(_slices(spark, data_dir, as_of), _jurisdictions(spark, data_dir))
 
 
 def day_leaders(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    fct = incidents(spark, data_dir, as_of)
-    return brief.day_leaders(brief.day_breakdowns(fct), brief.anomaly_signals(fct))
+    slices = _slices(spark, data_dir, as_of)
+    return brief.day_leaders(brief.day_breakdowns(slices), brief.anomaly_signals(slices))
 
 
 def category_intensity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return brief.category_intensity(incidents(spark, data_dir, as_of))
+    return brief.category_intensity(_slices(spark, data_dir, as_of))
 
 
 # ---------------------------------------------------------------- incident detail and search
@@ -223,7 +228,8 @@ def hotspot_intensity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
 # ---------------------------------------------------------------- trends
 
 def _trends(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return metrics.daily_trends(incidents(spark, data_dir, as_of), as_of)
+    """The daily trend series every trend view reads several times, stored once."""
+    return materialize(metrics.daily_trends(incidents(spark, data_dir, as_of), as_of))
 
 
 def period_slice(spark: SparkSession, data_dir: str, as_of=AS_OF, preset="1y", from_month=None, to_month=None,
