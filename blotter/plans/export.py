@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions import numeric as N
 from blotter.operators import brief, detail, geo, metrics
 from blotter.session import checkpoint_root, materialize
 from blotter.sources import fs
@@ -62,7 +63,7 @@ def daily_digest(fct: DataFrame, slices: DataFrame, jurisdictions: DataFrame) ->
         F.date_format(F.col("loaded_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("generated_at"),
         F.date_format("day", "yyyy-MM-dd").alias("latest_day"),
         "total", "prev_day_total",
-        F.col("trailing_avg").alias("trailing_avg_same_weekday"),
+        N.round_half_even(F.col("trailing_avg"), 1).alias("trailing_avg_same_weekday"),
         F.col("jurisdiction").alias("by_jurisdiction"), F.col("category").alias("by_category"),
         "notable", "last14", "signals",
         F.when(F.col("day").isNull(), F.array(F.lit(NO_DATA)))

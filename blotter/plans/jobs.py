@@ -391,6 +391,12 @@ def export_site_data(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: s
                                    as_of, out)
 
 
+def daily_digest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The one-row brief of the latest day, as the site export writes it."""
+    fct = materialize(incidents(spark, data_dir, as_of))
+    return export.daily_digest(fct, materialize(brief.day_slices(fct, as_of)), _jurisdictions(spark, data_dir))
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF, run_date: str = REFRESH_DATE,
                   root: str | None = None) -> DataFrame:
     """One day's refresh on top of a fact snapshot built from the raw tables."""
