@@ -333,6 +333,15 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "case_lookup": ("case_lookup", {"query": CASE_QUERY}),
     "hex_hotspots": ("hex_hotspots", {}),
     "hotspot_intensity": ("hotspot_intensity", {}),
+    "period_slice": ("period_slice", {}),
+    "bucketed_series": ("bucketed_series", {}),
+    "dense_series": ("dense_series", {}),
+    "peak_bucket": ("peak_bucket", {}),
+    "category_matrix": ("category_matrix", {}),
+    "prior_period_delta": ("prior_period_delta", {}),
+    "daypart_grid": ("daypart_grid", {}),
+    "peak_quiet_daypart": ("peak_quiet_daypart", {}),
+    "select_dc_layers": ("select_dc_layers", {"since": DC_LAYERS_SINCE}),
 }
 
 
