@@ -342,6 +342,11 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "daypart_grid": ("daypart_grid", {}),
     "peak_quiet_daypart": ("peak_quiet_daypart", {}),
     "select_dc_layers": ("select_dc_layers", {"since": DC_LAYERS_SINCE}),
+    "rates_per_100k": ("rates_per_100k", {}),
+    "period_summary": ("period_summary", {}),
+    "volume_table": ("volume_table", {}),
+    "playback_frames": ("playback_frames", {}),
+    "map_summary": ("map_summary", {"min_severity": 1, "range_days": 7}),
 }
 
 
