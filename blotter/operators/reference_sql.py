@@ -30,11 +30,25 @@ def _literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+def needs(body: str) -> list[str]:
+    """Other reference queries a file reads, from a ``-- needs: a, b`` line."""
+    for line in body.splitlines():
+        if line.startswith("-- needs:"):
+            return [n.strip() for n in line[len("-- needs:"):].split(",") if n.strip()]
+    return []
+
+
 def compose(name: str, as_of: str, **params) -> str:
-    """A single DuckDB statement for ``name`` with ``:as_of`` and ``:param`` filled in."""
+    """A single DuckDB statement for ``name`` with ``:as_of`` and ``:param`` filled in.
+
+    The fact table is the CTE ``fct``; each query named on a ``-- needs:`` line
+    becomes a CTE of its own name.
+    """
     body = sql_text(name)
-    if name != BASE and "fct" in body:
-        body = f"WITH fct AS (\n{sql_text(BASE)}\n)\nSELECT * FROM (\n{body}\n)"
+    if name != BASE and ("fct" in body or needs(body)):
+        ctes = [f"fct AS (\n{sql_text(BASE)}\n)"]
+        ctes += [f"{dep} AS (\n{sql_text(dep)}\n)" for dep in needs(body)]
+        body = "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n)"
     for key in sorted(params, key=len, reverse=True):
         body = body.replace(f":{key}", _literal(params[key]))
     return body.replace(":as_of", f"TIMESTAMP '{as_of}'")

@@ -347,6 +347,11 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "volume_table": ("volume_table", {}),
     "playback_frames": ("playback_frames", {}),
     "map_summary": ("map_summary", {"min_severity": 1, "range_days": 7}),
+    "incident_cards": ("incident_cards", {}),
+    "text_search": ("text_search", {"text": SEARCH_TEXT}),
+    "sorted_page": ("sorted_page", {"text": SEARCH_TEXT}),
+    "case_suggestions": ("case_suggestions", {"query": CASE_QUERY}),
+    "day_leaders": ("day_leaders", {}),
 }
 
 
