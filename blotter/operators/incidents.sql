@@ -1,215 +1,13 @@
--- Reference SQL (DuckDB) for the deduplicated incident fact table.
--- Reads the raw feed tables and offense_map as views; :as_of is substituted.
--- Ties in a feed's dedupe order break on the newer extract_date, then on the
--- greater payload, column by column (NULL lowest), like the Spark build.
-WITH
-moco AS (
-    SELECT
-        'moco' AS jurisdiction,
-        incident_id AS source_id,
-        case_number,
-        CASE WHEN regexp_matches(start_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(start_date AS TIMESTAMP) END AS occurred_at,
-        CASE WHEN regexp_matches(end_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(end_date AS TIMESTAMP) END AS occurred_end_at,
-        CAST(NULL AS TIMESTAMP) AS reported_at,
-        COALESCE(crimename2, crimename3) AS offense_raw,
-        CASE
-            WHEN upper(crimename2) LIKE '%HOMICIDE%' OR upper(crimename2) LIKE '%MURDER%' OR upper(crimename2) LIKE '%MANSLAUGHTER%' THEN 'homicide'
-            WHEN upper(crimename2) LIKE '%RAPE%' OR upper(crimename2) LIKE '%SEX%' OR upper(crimename2) LIKE '%SODOMY%' OR upper(crimename2) LIKE '%FONDLING%' THEN 'sexual'
-            WHEN upper(crimename2) LIKE '%CARJACK%' THEN 'vehicle'
-            WHEN upper(crimename2) LIKE '%AGGRAVATED ASSAULT%' OR upper(crimename2) LIKE '%ROBBERY%' OR upper(crimename2) LIKE '%ASSAULT%'
-              OR upper(crimename2) LIKE '%INTIMIDATION%' OR upper(crimename2) LIKE '%KIDNAP%' OR upper(crimename2) LIKE '%WEAPON%' THEN 'violent'
-            WHEN upper(crimename2) LIKE '%ARSON%' OR upper(crimename2) LIKE '%BURGLARY%' THEN 'property'
-            WHEN upper(crimename2) LIKE '%MOTOR VEHICLE THEFT%' OR upper(crimename2) LIKE '%FROM MOTOR VEHICLE%' THEN 'vehicle'
-            WHEN upper(crimename2) LIKE '%THEFT%' OR upper(crimename2) LIKE '%LARCENY%' OR upper(crimename2) LIKE '%SHOPLIFT%'
-              OR upper(crimename2) LIKE '%STOLEN%' OR upper(crimename2) LIKE '%FRAUD%' OR upper(crimename2) LIKE '%VANDALISM%'
-              OR upper(crimename2) LIKE '%DESTRUCTION%' THEN 'property'
-            WHEN upper(crimename2) LIKE '%DRUG%' OR upper(crimename2) LIKE '%NARCOTIC%' OR upper(crimename2) LIKE '%DUI%'
-              OR upper(crimename2) LIKE '%LIQUOR%' OR upper(crimename2) LIKE '%DISORDERLY%' OR upper(crimename2) LIKE '%PROSTITUTION%'
-              OR upper(crimename2) LIKE '%GAMBLING%' THEN 'disorder'
-            ELSE 'other'
-        END AS offense_category,
-        CASE
-            WHEN upper(crimename2) LIKE '%HOMICIDE%' OR upper(crimename2) LIKE '%MURDER%' OR upper(crimename2) LIKE '%MANSLAUGHTER%' THEN 10
-            WHEN upper(crimename2) LIKE '%RAPE%' OR upper(crimename2) LIKE '%SEX%' OR upper(crimename2) LIKE '%SODOMY%' OR upper(crimename2) LIKE '%FONDLING%' THEN 9
-            WHEN upper(crimename2) LIKE '%AGGRAVATED ASSAULT%' THEN 8
-            WHEN upper(crimename2) LIKE '%ROBBERY%' OR upper(crimename2) LIKE '%CARJACK%' THEN 7
-            WHEN upper(crimename2) LIKE '%ARSON%' THEN 6
-            WHEN upper(crimename2) LIKE '%ASSAULT%' OR upper(crimename2) LIKE '%KIDNAP%' OR upper(crimename2) LIKE '%BURGLARY%' THEN 5
-            WHEN upper(crimename2) LIKE '%MOTOR VEHICLE THEFT%' OR upper(crimename2) LIKE '%WEAPON%' THEN 4
-            WHEN upper(crimename2) LIKE '%THEFT%' OR upper(crimename2) LIKE '%LARCENY%' OR upper(crimename2) LIKE '%FROM MOTOR VEHICLE%' THEN 3
-            WHEN upper(crimename2) LIKE '%DRUG%' OR upper(crimename2) LIKE '%NARCOTIC%' OR upper(crimename2) LIKE '%DUI%'
-              OR upper(crimename2) LIKE '%LIQUOR%' OR upper(crimename2) LIKE '%DISORDERLY%' THEN 2
-            ELSE 1
-        END AS severity_weight,
-        location AS block_address, city, zip_code, district AS area_name,
-        NULLIF(TRY_CAST(latitude AS DOUBLE), 0) AS latitude,
-        NULLIF(TRY_CAST(longitude AS DOUBLE), 0) AS longitude,
-        TRY_CAST(TRY_CAST(victims AS DOUBLE) AS INTEGER) AS victims,
-        CAST(NULL AS VARCHAR) AS method,
-        TRY_CAST(extract_date AS DATE) AS extract_date,
-        0 AS rank_severity
-    FROM moco_raw
-),
-pgc_base AS (
-    SELECT *, upper(COALESCE(clearance_code_inc_type, offense, inc_type)) AS off,
-           COALESCE(incident_case_id, id) AS sid
-    FROM pgc_raw
-),
-pgc AS (
-    SELECT
-        'pgc' AS jurisdiction, sid AS source_id, sid AS case_number,
-        CASE WHEN regexp_matches("date", '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST("date" AS TIMESTAMP) END AS occurred_at,
-        CAST(NULL AS TIMESTAMP) AS occurred_end_at,
-        CAST(NULL AS TIMESTAMP) AS reported_at,
-        off AS offense_raw,
-        CASE
-            WHEN off LIKE '%HOMICIDE%' OR off LIKE '%MURDER%' THEN 'homicide'
-            WHEN off LIKE '%SEX%' OR off LIKE '%RAPE%' THEN 'sexual'
-            WHEN off LIKE '%THEFT FROM AUTO%' OR off LIKE '%AUTO, STOLEN%' OR off LIKE '%STOLEN VEHICLE%' OR off LIKE '%CARJACK%' THEN 'vehicle'
-            WHEN off LIKE '%ASSAULT%' OR off LIKE '%ROBBERY%' OR off LIKE '%WEAPON%' OR off LIKE '%SHOOTING%' THEN 'violent'
-            WHEN off LIKE '%B & E%' OR off LIKE '%BREAKING%' OR off LIKE '%BURGLARY%' OR off LIKE '%THEFT%'
-              OR off LIKE '%LARCENY%' OR off LIKE '%VANDAL%' OR off LIKE '%FRAUD%' OR off LIKE '%ARSON%' THEN 'property'
-            WHEN off LIKE '%DRUG%' OR off LIKE '%NARCOT%' OR off LIKE '%ALCOHOL%' OR off LIKE '%DUI%' OR off LIKE '%DISORDER%' THEN 'disorder'
-            ELSE 'other'
-        END AS offense_category,
-        CASE
-            WHEN off LIKE '%HOMICIDE%' OR off LIKE '%MURDER%' THEN 10
-            WHEN off LIKE '%SEX%' OR off LIKE '%RAPE%' THEN 9
-            WHEN off LIKE '%SHOOTING%' THEN 8
-            WHEN off LIKE '%ROBBERY%' OR off LIKE '%CARJACK%' THEN 7
-            WHEN off LIKE '%ARSON%' THEN 6
-            WHEN off LIKE '%ASSAULT%' OR off LIKE '%B & E%' OR off LIKE '%BURGLARY%' OR off LIKE '%BREAKING%' THEN 5
-            WHEN off LIKE '%AUTO, STOLEN%' OR off LIKE '%STOLEN VEHICLE%' OR off LIKE '%WEAPON%' THEN 4
-            WHEN off LIKE '%THEFT%' OR off LIKE '%LARCENY%' THEN 3
-            WHEN off LIKE '%DRUG%' OR off LIKE '%NARCOT%' OR off LIKE '%DUI%' THEN 2
-            ELSE 1
-        END AS severity_weight,
-        COALESCE(street_address, location, address) AS block_address, city, zip_code,
-        COALESCE(pgpd_sector, sector, pgpd_beat) AS area_name,
-        NULLIF(TRY_CAST(latitude AS DOUBLE), 0) AS latitude,
-        NULLIF(TRY_CAST(longitude AS DOUBLE), 0) AS longitude,
-        CAST(NULL AS INTEGER) AS victims,
-        CAST(NULL AS VARCHAR) AS method,
-        TRY_CAST(extract_date AS DATE) AS extract_date,
-        0 AS rank_severity
-    FROM pgc_base
-),
-nibrs_base AS (
-    SELECT 'fairfax' AS jurisdiction,
-           trim(IncidentNumber, ' ' || chr(160)) AS sid,
-           upper(trim(COALESCE(ViolationCodeReference_Descript, IBRDescription, EventDescription, Category), ' ' || chr(160))) AS off,
-           TRY_CAST(BeginDate AS DECIMAL(38,0)) AS occ_ms,
-           CAST(NULL AS DECIMAL(38,0)) AS end_ms,
-           TRY_CAST(COALESCE(DateReported, ReportDate) AS DECIMAL(38,0)) AS rep_ms,
-           CAST(NULL AS VARCHAR) AS block_address, CAST(NULL AS VARCHAR) AS city, CAST(NULL AS VARCHAR) AS zip_code,
-           CASE WHEN DISTRICT IS NOT NULL
-                THEN upper(substr(DISTRICT, 1, 1)) || lower(substr(DISTRICT, 2)) || ' District' END AS area_name,
-           latitude, longitude, extract_date
-    FROM fairfax_raw
-    UNION ALL
-    SELECT 'pwc' AS jurisdiction,
-           COALESCE(trim(CaseNo, ' ' || chr(160)), InstanceID) AS sid,
-           upper(trim(COALESCE(IBRCode, CrimeCategory), ' ' || chr(160))) AS off,
-           TRY_CAST(OccurredOn AS DECIMAL(38,0)) AS occ_ms,
-           TRY_CAST(OccurredBetween AS DECIMAL(38,0)) AS end_ms,
-           CAST(NULL AS DECIMAL(38,0)) AS rep_ms,
-           BlockAddress AS block_address, City AS city, ZipCode AS zip_code, City AS area_name,
-           latitude, longitude, extract_date
-    FROM pwc_raw
-),
-nibrs_scored AS (
-    SELECT *,
-        CASE
-            WHEN off LIKE '%HOMICIDE%' OR off LIKE '%MURDER%' OR off LIKE '%MANSLAUGHTER%' THEN 10
-            WHEN off LIKE '%RAPE%' OR off LIKE '%SEX%' OR off LIKE '%SODOMY%' OR off LIKE '%FONDLING%' THEN 9
-            WHEN off LIKE '%AGGRAVATED%' THEN 8
-            WHEN off LIKE '%ROBBERY%' OR off LIKE '%CARJACK%' THEN 7
-            WHEN off LIKE '%ARSON%' THEN 6
-            WHEN off LIKE '%ASSAULT%' OR off LIKE '%KIDNAP%' OR off LIKE '%BURGLARY%' OR off LIKE '%BREAKING%' THEN 5
-            WHEN off LIKE '%MOTOR VEHICLE THEFT%' OR off LIKE '%STOLEN%' OR off LIKE '%WEAPON%' THEN 4
-            WHEN off LIKE '%THEFT%' OR off LIKE '%LARCENY%' OR off LIKE '%FRAUD%' OR off LIKE '%VANDAL%' OR off LIKE '%DESTRUCTION%' THEN 3
-            WHEN off LIKE '%DRUG%' OR off LIKE '%NARCOT%' OR off LIKE '%DUI%' OR off LIKE '%LIQUOR%' OR off LIKE '%DISORDER%'
-              OR off LIKE '%PROSTITUTION%' OR off LIKE '%GAMBLING%' THEN 2
-            ELSE 1
-        END AS sev,
-        CASE WHEN occ_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(CAST(occ_ms AS BIGINT)) END AS occ_ts,
-        CASE WHEN end_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(CAST(end_ms AS BIGINT)) END AS end_ts,
-        CASE WHEN rep_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(CAST(rep_ms AS BIGINT)) END AS rep_ts
-    FROM nibrs_base
-),
-nibrs AS (
-    SELECT
-        jurisdiction, sid AS source_id, sid AS case_number,
-        CASE WHEN jurisdiction = 'fairfax' THEN COALESCE(occ_ts, rep_ts) ELSE occ_ts END AS occurred_at,
-        end_ts AS occurred_end_at,
-        rep_ts AS reported_at,
-        off AS offense_raw,
-        CASE
-            WHEN sev = 10 THEN 'homicide'
-            WHEN sev = 9 THEN 'sexual'
-            WHEN off LIKE '%CARJACK%' OR off LIKE '%MOTOR VEHICLE THEFT%' OR off LIKE '%FROM MOTOR VEHICLE%' THEN 'vehicle'
-            WHEN off LIKE '%AGGRAVATED%' OR off LIKE '%ROBBERY%' OR off LIKE '%ASSAULT%' OR off LIKE '%KIDNAP%'
-              OR off LIKE '%INTIMIDATION%' OR off LIKE '%WEAPON%' THEN 'violent'
-            WHEN off LIKE '%ARSON%' OR off LIKE '%BURGLARY%' OR off LIKE '%BREAKING%' OR off LIKE '%THEFT%' OR off LIKE '%LARCENY%'
-              OR off LIKE '%STOLEN%' OR off LIKE '%FRAUD%' OR off LIKE '%VANDAL%' OR off LIKE '%DESTRUCTION%'
-              OR off LIKE '%COUNTERFEIT%' OR off LIKE '%EMBEZZLE%' OR off LIKE '%EXTORT%' THEN 'property'
-            WHEN off LIKE '%DRUG%' OR off LIKE '%NARCOT%' OR off LIKE '%DUI%' OR off LIKE '%LIQUOR%' OR off LIKE '%DISORDER%'
-              OR off LIKE '%PROSTITUTION%' OR off LIKE '%GAMBLING%' OR off LIKE '%PORNOGRAPHY%' THEN 'disorder'
-            ELSE 'other'
-        END AS offense_category,
-        sev AS severity_weight,
-        block_address, city, zip_code, area_name,
-        NULLIF(TRY_CAST(latitude AS DOUBLE), 0) AS latitude,
-        NULLIF(TRY_CAST(longitude AS DOUBLE), 0) AS longitude,
-        CAST(NULL AS INTEGER) AS victims,
-        CAST(NULL AS VARCHAR) AS method,
-        TRY_CAST(extract_date AS DATE) AS extract_date,
-        sev AS rank_severity
-    FROM nibrs_scored
-    WHERE sid <> ''
-),
-dc_base AS (
-    SELECT r.*, m.offense_category AS map_category, m.severity_weight AS map_severity,
-           TRY_CAST(REPORT_DAT AS DECIMAL(38,0)) AS rep_ms,
-           TRY_CAST(START_DATE AS DECIMAL(38,0)) AS occ_ms,
-           TRY_CAST(END_DATE AS DECIMAL(38,0)) AS end_ms
-    FROM dc_raw r
-    LEFT JOIN (SELECT * FROM offense_map WHERE jurisdiction = 'dc') m ON r.OFFENSE = m.source_offense
-),
-dc AS (
-    SELECT
-        'dc' AS jurisdiction, CCN AS source_id, CCN AS case_number,
-        CASE WHEN occ_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(CAST(occ_ms AS BIGINT)) END AS occurred_at,
-        CASE WHEN end_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(CAST(end_ms AS BIGINT)) END AS occurred_end_at,
-        CASE WHEN rep_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(CAST(rep_ms AS BIGINT)) END AS reported_at,
-        OFFENSE AS offense_raw,
-        COALESCE(map_category, 'other') AS offense_category,
-        COALESCE(map_severity, 1) AS severity_weight,
-        BLOCK AS block_address, 'WASHINGTON' AS city, CAST(NULL AS VARCHAR) AS zip_code,
-        'Ward ' || WARD AS area_name,
-        NULLIF(TRY_CAST(LATITUDE AS DOUBLE), 0) AS latitude,
-        NULLIF(TRY_CAST(LONGITUDE AS DOUBLE), 0) AS longitude,
-        CAST(NULL AS INTEGER) AS victims,
-        METHOD AS method,
-        TRY_CAST(extract_date AS DATE) AS extract_date,
-        0 AS rank_severity
-    FROM dc_base
-),
-typed AS (
-    SELECT jurisdiction || '-' || source_id AS incident_key, jurisdiction, source_id AS source_incident_id, case_number,
-           occurred_at, occurred_end_at, reported_at, offense_raw, offense_category,
-           CAST(severity_weight AS TINYINT) AS severity_weight,
-           block_address, city, zip_code, area_name, latitude, longitude, victims, method,
-           CAST(:as_of AS TIMESTAMP) AS loaded_at, extract_date, rank_severity,
-           CASE WHEN jurisdiction IN ('dc', 'fairfax') THEN reported_at ELSE occurred_at END AS rank_time
-    FROM (SELECT * FROM moco UNION ALL BY NAME SELECT * FROM pgc UNION ALL BY NAME SELECT * FROM nibrs
-          UNION ALL BY NAME SELECT * FROM dc)
-    WHERE source_id IS NOT NULL
-),
-ranked AS (
+-- needs: typed_feed_rows
+-- Reference SQL (DuckDB) for the deduplicated incident fact table: per incident_key, the version first
+-- in its feed's dedupe order. Ties break on the newer extract_date, then on the greater payload,
+-- column by column (NULL lowest), like the Spark build.
+WITH ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY incident_key
-        ORDER BY rank_severity DESC, rank_time DESC NULLS LAST, extract_date DESC NULLS LAST,
+        ORDER BY CASE WHEN jurisdiction IN ('fairfax', 'pwc') THEN severity_weight ELSE 0 END DESC,
+                 CASE WHEN jurisdiction IN ('dc', 'fairfax') THEN reported_at ELSE occurred_at END DESC NULLS LAST,
+                 extract_date DESC NULLS LAST,
                  jurisdiction DESC NULLS LAST, source_incident_id DESC NULLS LAST, case_number DESC NULLS LAST,
                  occurred_at DESC NULLS LAST, occurred_end_at DESC NULLS LAST, reported_at DESC NULLS LAST,
                  offense_raw DESC NULLS LAST, offense_category DESC NULLS LAST, severity_weight DESC NULLS LAST,
@@ -217,7 +15,7 @@ ranked AS (
                  area_name DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST,
                  victims DESC NULLS LAST, method DESC NULLS LAST
     ) AS rn
-    FROM typed
+    FROM typed_feed_rows
 )
 SELECT incident_key, jurisdiction, source_incident_id, case_number, occurred_at, occurred_end_at, reported_at,
        offense_raw, offense_category, severity_weight, block_address, city, zip_code, area_name,

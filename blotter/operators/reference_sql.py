@@ -38,6 +38,16 @@ def needs(body: str) -> list[str]:
     return []
 
 
+def _with_needs(name: str) -> str:
+    """A query's SQL with the queries it needs (other than the fact table) as CTEs."""
+    body = sql_text(name)
+    deps = [d for d in needs(body) if d != BASE]
+    if not deps:
+        return body
+    ctes = ",\n".join(f"{d} AS (\n{_with_needs(d)}\n)" for d in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
 def compose(name: str, as_of: str, **params) -> str:
     """A single DuckDB statement for ``name`` with ``:as_of`` and ``:param`` filled in.
 
@@ -45,8 +55,10 @@ def compose(name: str, as_of: str, **params) -> str:
     becomes a CTE of its own name.
     """
     body = sql_text(name)
-    if name != BASE and ("fct" in body or needs(body)):
-        ctes = [f"fct AS (\n{sql_text(BASE)}\n)"]
+    if name == BASE:
+        body = _with_needs(BASE)
+    elif "fct" in body or needs(body):
+        ctes = [f"fct AS (\n{_with_needs(BASE)}\n)"]
         ctes += [f"{dep} AS (\n{sql_text(dep)}\n)" for dep in needs(body)]
         body = "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n)"
     for key in sorted(params, key=len, reverse=True):

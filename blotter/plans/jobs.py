@@ -311,6 +311,7 @@ def build_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, warehouse_d
 REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "build_incidents": ("incidents", {}),
     "dropped_raw_rows": ("dropped_raw_rows", {}),
+    "typed_feed_rows": ("typed_feed_rows", {}),
     "daily_counts": ("daily_counts", {}),
     "source_counts": ("source_counts", {}),
     "offense_vocabulary": ("offense_vocabulary", {}),
