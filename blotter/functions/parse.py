@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters stripped by ``trim_spaces``: the ASCII space and U+00A0 no-break space.
+# Characters stripped from both ends of ids and labels: the ASCII space and U+00A0 no-break space.
 TRIM_CHARACTERS = " \u00a0"
 
 # Epoch milliseconds outside years 0001-9999 are treated as unparsable.
@@ -30,11 +30,6 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_spaces(c: Column | str) -> Column:
-    """Strip spaces and no-break spaces from both ends."""
-    return F.btrim(col(c), F.lit(TRIM_CHARACTERS))
-
-
 def iso_timestamp(c: Column | str) -> Column:
     """ISO text such as ``2024-01-05T21:00:00.000`` to a zone-less timestamp.
 
@@ -73,21 +68,6 @@ def zoned_iso_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(ZONE_SUFFIX), zoned).otherwise(iso_timestamp(c))
 
 
-def lenient_double(c: Column | str) -> Column:
-    return col(c).try_cast("double")
-
-
-def coordinate(c: Column | str) -> Column:
-    """A latitude or longitude; 0 means not geocoded and becomes NULL."""
-    v = lenient_double(c)
-    return F.when(v != 0, v)
-
-
-def lenient_int_half_even(c: Column | str) -> Column:
-    """Numeric text to an int, rounding halves to even (``1.6`` gives 2)."""
-    return F.bround(lenient_double(c), 0).try_cast("int")
-
-
 def timestamp_literal(value: str | datetime) -> Column:
     """A zone-less timestamp literal from text or a naive datetime."""
     if isinstance(value, datetime):
@@ -100,7 +80,7 @@ def iso_text(c: Column | str) -> Column:
     return F.date_format(col(c), "yyyy-MM-dd'T'HH:mm:ss")
 
 
-# SQL-text forms of the same parsers, for building a whole projection in one
+# SQL-text forms of the parsers, for building a whole projection in one
 # ``selectExpr`` call. Arguments are SQL expressions (quote column names with
 # backticks).
 

@@ -8,7 +8,7 @@ differ and are kept apart. dc is not keyword-based: its closed vocabulary is
 looked up exactly in the ``offense_map`` table.
 
 The rule lists are plain Python data, so a new feed or a corrected rule is a
-data change. They fold into a single ``CASE WHEN ... contains ...`` column
+data change. Each list folds into a single SQL ``CASE WHEN ... contains ...``
 expression that stays inside whole-stage code generation.
 """
 
@@ -120,24 +120,6 @@ def first_match_sql(label: str, rules: Rules, default: object) -> str:
     return f"CASE {' '.join(branches)} ELSE {_sql_literal(default)} END"
 
 
-def first_match(label: str, rules: Rules, default: object) -> Column:
-    return F.expr(first_match_sql(label, rules, default))
-
-
-def keyword_severity(label: str, rules: Rules) -> Column:
-    return first_match(label, rules, DEFAULT_SEVERITY).cast("tinyint")
-
-
-def keyword_category(label: str, rules: Rules) -> Column:
-    return first_match(label, rules, DEFAULT_CATEGORY)
-
-
-def nibrs_category(label: str, severity: str) -> Column:
-    """Category of a NIBRS label (column name) given its severity (column name)."""
-    fixed = " ".join(f"WHEN `{severity}` = {sev} THEN {_sql_literal(cat)}" for sev, cat in NIBRS_SEVERITY_CATEGORIES)
-    return F.expr(f"CASE {fixed} ELSE {first_match_sql(label, NIBRS_CATEGORY_RULES, DEFAULT_CATEGORY)} END")
-
-
 def category_order(c: Column) -> Column:
     """Position of a category in the taxonomy's display order (unknown codes last)."""
     return F.coalesce(F.array_position(F.array(*[F.lit(x) for x in CATEGORIES]), c).cast("int"),
