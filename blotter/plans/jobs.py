@@ -430,6 +430,20 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF, run_date: str
                                  store, run_date, as_of, base)
 
 
+def refresh_history(spark: SparkSession, data_dir: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """The daily refresh for every fetch day of the saved pages, in date order, cursors carried over."""
+    base = root or work_dir(spark, "refresh-history")
+    store = warehouse.SnapshotStore(spark, f"{base}/facts")
+    if store.latest() is None:
+        store.commit(warehouse.build_snapshot_rows(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of))
+    pg = _pages(spark, data_dir)
+    days = [r[0].isoformat() for r in pg.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
+    return refresh.refresh_history(spark, pg, _jurisdictions(spark, data_dir),
+                                   raw.read_table(spark, data_dir, "extract_cursors"),
+                                   raw.read_table(spark, data_dir, "layer_catalog"), _offense_map(spark, data_dir),
+                                   store, days, as_of, base)
+
+
 def upsert_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, cutoff: str = UPSERT_CUTOFF,
                      warehouse_dir: str | None = None) -> DataFrame:
     """Snapshot of raw rows landed up to ``cutoff``, then each later landing day folded in order."""

@@ -60,3 +60,21 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFram
                                  F.when(F.col("failed") == 1, "failed").otherwise("ok").alias("status"),
                                  F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
                                  "cursor_at"))
+
+
+def refresh_history(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
+                    layer_catalog: DataFrame, offense_map: DataFrame, store: warehouse.SnapshotStore,
+                    run_dates: list[str], as_of, root: str) -> DataFrame:
+    """Run the daily refresh for each date in order, each starting from the previous run's cursors.
+
+    Returns (run_date, source, status, landed_rows, cursor_at) for every run.
+    """
+    saved = extract_cursors
+    out = None
+    cursor_store = landing.CursorStore(spark, f"{root}/cursors")
+    for run_date in run_dates:
+        rows = daily_refresh(spark, pages, jurisdictions, saved, layer_catalog, offense_map, store, run_date,
+                             as_of, root).select(F.lit(run_date).cast("date").alias("run_date"), "*")
+        out = rows if out is None else out.unionByName(rows)
+        saved = landing.as_saved_cursors(cursor_store.read())
+    return out
