@@ -15,9 +15,11 @@ version per key before the shuffle, so a key that holds a large share of the
 rows cannot overload a reducer. Ties on the rank go to the newer
 ``extract_date``, then to the greater payload, so the result is deterministic.
 
-Snapshots are versioned folders (``v00000001``...). A version counts only once
-Spark has written its ``_SUCCESS`` marker, so a reader never sees a partial
-snapshot and a writer never overwrites the version being read.
+Stored snapshots are versioned folders: full versions and, for upserts,
+delta versions holding only the re-ranked rows of the keys a batch touched
+(see ``SnapshotStore``). A version counts only once Spark has written its
+``_SUCCESS`` marker, so a reader never sees a partial snapshot and a writer
+never overwrites the version being read.
 """
 
 from __future__ import annotations
@@ -100,7 +102,17 @@ def fold_batch(snapshot: DataFrame, batch_rows: DataFrame) -> DataFrame:
 
 
 class SnapshotStore:
-    """Versioned fact snapshots under one folder, partitioned by jurisdiction."""
+    """Versioned fact snapshots under one folder.
+
+    A full version ``vNNNNNNNN`` holds every row, partitioned by jurisdiction.
+    A delta version ``dNNNNNNNN`` holds only the re-ranked rows of the keys one
+    batch touched, so an upsert writes in proportion to the batch, not to the
+    table. Readers take the latest full version and let each later delta
+    replace its keys, newest last (merge on read); ``compact`` writes the
+    result as a new full version. A version counts only once Spark has
+    written its ``_SUCCESS`` marker, so a reader never sees a partial version
+    and no version is ever overwritten.
+    """
 
     MARKER = "_SUCCESS"
 
@@ -108,26 +120,54 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_dirs(self) -> list[str]:
-        return [n for n in fs.list_children(self.spark, self.root) if n.startswith("v") and n[1:].isdigit()]
+    def _entries(self) -> list[tuple[int, str]]:
+        return sorted((int(n[1:]), n[0]) for n in fs.list_children(self.spark, self.root)
+                      if n[:1] in ("v", "d") and n[1:].isdigit())
+
+    def _committed(self) -> list[tuple[int, str]]:
+        return [(v, k) for v, k in self._entries()
+                if fs.exists(self.spark, f"{self.root}/{k}{v:08d}/{self.MARKER}")]
 
     def committed_versions(self) -> list[int]:
-        return sorted(int(n[1:]) for n in self._version_dirs()
-                      if fs.exists(self.spark, f"{self.root}/{n}/{self.MARKER}"))
+        return [v for v, _ in self._committed()]
 
     def latest(self) -> int | None:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+    def path(self, version: int, kind: str = "v") -> str:
+        return f"{self.root}/{kind}{version:08d}"
+
+    def _read_path(self, path: str) -> DataFrame:
+        return self.spark.read.schema(snapshot_schema()).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+    def pending_deltas(self) -> int:
+        """Deltas committed since the latest full version."""
+        n = 0
+        for _, kind in reversed(self._committed()):
+            if kind == "v":
+                break
+            n += 1
+        return n
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of a committed version (the latest by default), or None if there is none."""
-        version = self.latest() if version is None else version
-        if version is None:
+        """Rows as of a committed version (the latest by default), or None if there is none.
+
+        Each delta's key set is small next to the table, so Spark broadcasts it
+        and the anti-join scans the stored rows without shuffling them.
+        """
+        entries = [(v, k) for v, k in self._committed() if version is None or v <= version]
+        if not entries:
             return None
-        return self.spark.read.schema(snapshot_schema()).parquet(self.path(version)).select(*SNAPSHOT_COLUMNS)
+        fulls = [v for v, k in entries if k == "v"]
+        base_v = fulls[-1] if fulls else None
+        rows = self._read_path(self.path(base_v)) if base_v is not None else \
+            self.spark.createDataFrame([], snapshot_schema())
+        for v, k in entries:
+            if k == "d" and (base_v is None or v > base_v):
+                delta = self._read_path(self.path(v, "d"))
+                rows = rows.join(delta.select("incident_key"), "incident_key", "left_anti").unionByName(delta)
+        return rows
 
     def read_or_empty(self) -> DataFrame:
         df = self.read()
@@ -135,18 +175,53 @@ class SnapshotStore:
             df = self.spark.createDataFrame([], snapshot_schema())
         return df
 
+    def _next(self) -> int:
+        taken = [v for v, _ in self._entries()]
+        return (max(taken) + 1) if taken else 1
+
     def commit(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version; it becomes visible only when complete."""
-        taken = [int(n[1:]) for n in self._version_dirs()]
-        version = (max(taken) + 1) if taken else 1
+        """Write ``rows`` as the next full version; it becomes visible only when complete."""
+        version = self._next()
         (rows.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists")
              .partitionBy("jurisdiction").parquet(self.path(version)))
         return version
 
+    def commit_delta(self, rows: DataFrame) -> int:
+        """Write the re-ranked rows of touched keys as the next delta version."""
+        version = self._next()
+        rows.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(self.path(version, "d"))
+        return version
+
+    def compact(self) -> int:
+        """Fold the deltas into a new full version."""
+        return self.commit(self.read_or_empty())
+
+
+COMPACT_AFTER = 8
+"""Deltas allowed on top of a full version before an upsert compacts them."""
+
+
+def upsert(store: SnapshotStore, batch_rows: DataFrame) -> int:
+    """Fold one batch of typed raw rows into the store as a delta; equal to a rebuild over both.
+
+    The stored winner of every key in the batch competes with the batch's
+    versions under the feed's order, so a milder later version never displaces
+    a more severe one, and keys are never removed. Replaying a batch writes a
+    delta identical to the current rows of its keys, which changes nothing.
+    """
+    batch = batch_rows.select(*SNAPSHOT_COLUMNS)
+    keys = batch.select("incident_key").distinct()
+    current = store.read_or_empty()
+    stored = current.join(keys, "incident_key", "left_semi")
+    version = store.commit_delta(collapse_versions(stored.unionByName(batch)))
+    if store.pending_deltas() >= COMPACT_AFTER:
+        version = store.compact()
+    return version
+
 
 def fold_batches(store: SnapshotStore, batches: list[DataFrame]) -> int | None:
-    """Fold each batch in order, committing one new snapshot version per batch."""
+    """Fold each batch in order, committing one new version per batch."""
     version = store.latest()
     for batch in batches:
-        version = store.commit(fold_batch(store.read_or_empty(), batch))
+        version = upsert(store, batch)
     return version

@@ -47,7 +47,7 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFram
         typed = (normalize.normalize_feed(feed, landed_as_raw(landed, feed), offense_map, as_of)
                  .where(F.col("drop_reason").isNull()).drop("drop_reason"))
         batch = typed if batch is None else batch.unionByName(typed)
-    version = store.commit(warehouse.fold_batch(store.read_or_empty(), batch))
+    version = warehouse.upsert(store, batch)
     fct = store.read(version).select(*normalize.FACT_COLUMNS)
     export_site_data(spark, fct, jurisdictions, as_of, f"{root}/export")
 

@@ -83,3 +83,18 @@ def test_build_drops_rows_without_id_and_counts_them(spark):
     fct = warehouse.build_incidents(feeds, fx.offense_map(spark), fx.AS_OF)
     assert [r.incident_key for r in fct.collect()] == ["moco-1"]
     assert fct.where(F.col("loaded_at") == dt.datetime(2026, 12, 31, 12)).count() == 1
+
+
+def test_delta_upserts_compact_and_equal_a_full_build(spark, scratch):
+    rows = [{"incident_id": str(i % 5), "start_date": f"2026-11-{1 + i:02d}T08:00:00.000",
+             "crimename2": ["Robbery", "Arson", "Fraud", "Murder"][i % 4], "extract_date": f"2026-11-{1 + i:02d}"}
+            for i in range(warehouse.COMPACT_AFTER + 3)]
+    store = warehouse.SnapshotStore(spark, scratch + "/facts")
+    warehouse.fold_batches(store, [_typed(spark, "moco", [r]) for r in rows])
+    full = warehouse.collapse_versions(_typed(spark, "moco", rows))
+    assert_same_rows(rows_of_spark(store.read()), rows_of_spark(full))
+    kinds = [k for _, k in store._committed()]
+    assert "v" in kinds and store.pending_deltas() < warehouse.COMPACT_AFTER
+    # an older version still reads as it was
+    first = store.committed_versions()[0]
+    assert [r.incident_key for r in store.read(first).collect()] == ["moco-0"]
