@@ -98,3 +98,17 @@ def test_page_stream_lands_each_record_once_across_restarts(spark, scratch):
     assert landed.count() == 4
     (cur,) = landing.CursorStore(spark, f"{scratch}/cursors").read().collect()
     assert cur.cursor_at == dt.datetime(2026, 12, 29, 11)
+
+
+def test_many_micro_batches_compact_and_equal_a_full_build(spark, scratch):
+    om = fx.offense_map(spark)
+    state = ingest.FeedState(spark, f"{scratch}/state", "moco")
+    rows = [{"incident_id": str(i % 4), "start_date": f"2026-11-{1 + i:02d}T08:00:00.000", "district": "AB"[i % 2],
+             "crimename2": ["Robbery", "Arson", "Fraud"][i % 3], "extract_date": f"2026-11-{1 + i:02d}"}
+            for i in range(warehouse.COMPACT_AFTER + 2)]
+    for r in rows:
+        ingest.fold_into_state(state, _moco(spark, [r]), om, fx.AS_OF)
+    assert state.pending_deltas() < warehouse.COMPACT_AFTER
+    full = warehouse.build_incidents({"moco": _moco(spark, rows)}, om, fx.AS_OF)
+    assert_same_rows(rows_of_spark(ingest.current_facts(spark, f"{scratch}/state", ["moco"])), rows_of_spark(full))
+    assert_same_rows(rows_of_spark(state.counts()), rows_of_spark(metrics.daily_counts(full)))
