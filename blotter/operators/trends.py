@@ -55,7 +55,7 @@ def period_bounds(trends: DataFrame, preset: str | None = "90d", from_month: str
     else:
         raise ValueError(f"unknown preset {preset!r}")
     return ext.select("min_date", "max_date", F.greatest(start, mn).alias("period_from"),
-                      F.least(mx, mx).alias("period_to"), F.lit(grain).alias("granularity"))
+                      mx.alias("period_to"), F.lit(grain).alias("granularity"))
 
 
 def _filters(jurisdiction: str | None, category: str | None) -> Column:
@@ -98,27 +98,30 @@ def scope(trends: DataFrame, jurisdiction: str | None) -> DataFrame:
     return trends.agg(F.sort_array(F.collect_set("jurisdiction")).alias("jurisdictions"))
 
 
-def period_buckets(bounds: DataFrame) -> DataFrame:
-    """Every bucket of the period, as a row ``bucket``."""
+def _bucket_dates() -> Column:
+    """The sequence of bucket start dates of the period held in the current row."""
     g, pf, pt = F.col("granularity"), F.col("period_from"), F.col("period_to")
     week0 = F.date_trunc("week", pf).cast("date")
     month0 = F.date_trunc("month", pf).cast("date")
-    seq = (F.when(g == "day", F.sequence(pf, pt, F.expr("INTERVAL 1 DAY")))
-            .when(g == "week", F.when(week0 <= pt, F.sequence(week0, pt, F.expr("INTERVAL 7 DAYS"))))
-            .otherwise(F.sequence(month0, F.date_trunc("month", pt).cast("date"), F.expr("INTERVAL 1 MONTH"))))
-    return (bounds.where(pf <= pt)
-                  .select(F.explode(seq).alias("d"), g)
-                  .select(bucket_of(F.col("d"), F.col("granularity")).alias("bucket")))
+    return (F.when(g == "day", F.sequence(pf, pt, F.expr("INTERVAL 1 DAY")))
+             .when(g == "week", F.when(week0 <= pt, F.sequence(week0, pt, F.expr("INTERVAL 7 DAYS"))))
+             .otherwise(F.sequence(month0, F.date_trunc("month", pt).cast("date"), F.expr("INTERVAL 1 MONTH"))))
 
 
 def dense_series(trends: DataFrame, preset: str | None = "90d", from_month: str | None = None,
                  to_month: str | None = None, jurisdiction: str | None = None,
                  category: str | None = None) -> DataFrame:
-    """Every (bucket, jurisdiction in scope) of the period, zero-filled."""
-    bounds = period_bounds(trends, preset, from_month, to_month)
-    buckets = _one(period_buckets(bounds))
-    jurs = _one(scope(trends, jurisdiction)).select("_one", F.explode("jurisdictions").alias("jurisdiction"))
-    grid = buckets.join(jurs, "_one").drop("_one")
+    """Every (bucket, jurisdiction in scope) of the period, zero-filled.
+
+    The grid comes from the single bounds row: its bucket sequence and its
+    scope list are exploded in turn, so no join is needed to pair them.
+    """
+    bounds = _one(period_bounds(trends, preset, from_month, to_month)).join(
+        _one(scope(trends, jurisdiction)), "_one")
+    grid = (bounds.where(F.col("period_from") <= F.col("period_to"))
+                  .select(F.explode(_bucket_dates()).alias("d"), "granularity", "jurisdictions")
+                  .select(bucket_of(F.col("d"), F.col("granularity")).alias("bucket"),
+                          F.explode("jurisdictions").alias("jurisdiction")))
     sums = bucketed_series(period_slice(trends, preset, from_month, to_month, jurisdiction, category))
     return (grid.join(sums, ["bucket", "jurisdiction"], "left")
                 .select("bucket", "jurisdiction", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
