@@ -1,7 +1,7 @@
 """The daily refresh: land, advance cursors, fold into the fact table, export.
 
 One call processes the pages fetched on ``run_date``. Each source's run is
-judged on its own: a failed run lands nothing and keeps its cursor and fact
+decided on its own: a failed run lands nothing and keeps its cursor and fact
 rows, while the other sources proceed. Rows land before cursors are saved,
 and the fact snapshot is folded from the newly landed rows only.
 """
