@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import numeric as N
 from blotter.operators import brief, detail, geo, metrics
-from blotter.session import checkpoint_root, materialize
+from blotter.session import materialize
 from blotter.sources import fs
 
 DATASETS = ("summary", "incidents", "trends", "heatmap", "hexes", "digest")
@@ -86,12 +86,11 @@ def export_site_data(spark: SparkSession, fct: DataFrame, jurisdictions: DataFra
                      out_root: str) -> DataFrame:
     """Write the six datasets as a new export version; returns (dataset, lines).
 
-    The fact rows feed every dataset, so they are checkpointed once (to the
-    shared checkpoint folder) instead of being derived six times.
+    ``fct`` feeds all six datasets, so it should be stored rows (a committed
+    snapshot, or rows the caller materialized once), not a rebuild from raw;
+    each dataset then reads only the columns it needs.
     """
     out_root = out_root.rstrip("/")
-    checkpoint_root(spark)
-    fct = fct.checkpoint(eager=True)
     taken = [int(n.split("-")[1]) for n in fs.list_children(spark, out_root)
              if n.startswith("export-") and n.split("-")[1].isdigit()]
     version = f"export-{(max(taken) + 1) if taken else 1:08d}"

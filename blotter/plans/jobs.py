@@ -407,8 +407,8 @@ def advance_extract_cursors(spark: SparkSession, data_dir: str, as_of=AS_OF, sta
 def export_site_data(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write the six site datasets for the full fact build; returns lines per dataset."""
     out = out_dir or work_dir(spark, "site")
-    return export.export_site_data(spark, incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir),
-                                   as_of, out)
+    fct = materialize(incidents(spark, data_dir, as_of))
+    return export.export_site_data(spark, fct, _jurisdictions(spark, data_dir), as_of, out)
 
 
 def daily_digest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
