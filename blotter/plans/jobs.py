@@ -334,6 +334,7 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "case_lookup": ("case_lookup", {"query": CASE_QUERY}),
     "hex_hotspots": ("hex_hotspots", {}),
     "hotspot_intensity": ("hotspot_intensity", {}),
+    "hex_boundaries": ("hex_boundaries", {}),
     "period_slice": ("period_slice", {}),
     "bucketed_series": ("bucketed_series", {}),
     "dense_series": ("dense_series", {}),

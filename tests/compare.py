@@ -37,12 +37,12 @@ def _norm(v):
         return pd.Timestamp(v).to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in sorted(v.asDict().items()))
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in sorted(v.items()))
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
     try:
