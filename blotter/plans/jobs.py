@@ -313,6 +313,7 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "dropped_raw_rows": ("dropped_raw_rows", {}),
     "typed_feed_rows": ("typed_feed_rows", {}),
     "parse_socrata_pages": ("parse_socrata_pages", {}),
+    "parse_arcgis_pages": ("parse_arcgis_pages", {}),
     "daily_counts": ("daily_counts", {}),
     "source_counts": ("source_counts", {}),
     "offense_vocabulary": ("offense_vocabulary", {}),
