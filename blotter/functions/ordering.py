@@ -26,7 +26,7 @@ _LOCAL_BITS = 33
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in ``order``, which must be a total order."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
