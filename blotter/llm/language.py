@@ -19,7 +19,7 @@ UNDETERMINED = "und"
 #: About how many labelled texts of each language the statistics are taken from.
 TEXTS_PER_LANGUAGE = 5_000
 #: Cells (context, next byte, language) of the model at most; the rarest three-byte contexts go first.
-MAX_CELLS = 24_000_000
+MAX_CELLS = 16_000_000
 ORDER = 3
 
 
@@ -62,7 +62,7 @@ class Model(NamedTuple):
         symbol[seen] = np.arange(k - 1)
         at = [symbol[gram >> s & 255] for s in (24, 16, 8, 0)]
 
-        chance = np.full((1, k, len(languages)), 1 / k)
+        chance = np.full((1, k, len(languages)), 1 / k, np.float32)
         node, lower, tables, nodes = np.zeros(1, np.int64), np.zeros(1, np.int64), [], 0
         for order in range(ORDER + 1):
             context = np.zeros(len(gram), np.int64)
@@ -79,15 +79,19 @@ class Model(NamedTuple):
                 whole = np.ones(len(gram), bool)
             count = np.bincount((row[whole] * k + at[ORDER][whole]) * len(languages) + lang[whole], weights=n[whole],
                                 minlength=len(kept) * k * len(languages)).reshape(len(kept), k, len(languages))
-            parent = chance[lower[kept % k ** max(order - 1, 0)]]
-            chance = _with_escapes(count, parent)
+            shorter, parent = chance, lower[kept % k ** max(order - 1, 0)]
+            chance = np.empty(count.shape, np.float32)
+            for start in range(0, len(kept), 4096):
+                block = slice(start, start + 4096)
+                chance[block] = _with_escapes(count[block], shorter[parent[block]])
             tables.append(chance)
             node = np.tile(node, k) if order else node
             node[kept] = nodes + np.arange(len(kept))
             nodes += len(kept)
             lower = np.zeros(k ** order, np.int64)
             lower[kept] = np.arange(len(kept))
-        bits = -np.log2(np.concatenate(tables)).astype(np.float32)
+        bits = np.concatenate(tables)
+        np.negative(np.log2(bits, out=bits), out=bits)
         return cls(languages, symbol.astype(np.int32), node.astype(np.int32), bits.reshape(-1, len(languages)))
 
     def code_lengths(self, text: bytes) -> np.ndarray:
