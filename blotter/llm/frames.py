@@ -22,6 +22,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
+def hashed_sample(rows: DataFrame, n: int, *columns: str) -> DataFrame:
+    """About ``n`` rows, all if there are no more and never over twice as many, chosen by a hash of ``columns``.
+
+    Every task picks its own rows, so that what is gathered does not grow with
+    the number of tasks, and the choice is the same in every run.
+    """
+    total = rows.count()
+    return rows.where(F.pmod(F.xxhash64(*columns), F.lit(total)) < n).limit(2 * n) if total > n else rows
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body``, which may use it many times, also inside lambdas."""
     return F.transform(F.array(value), body)[0]

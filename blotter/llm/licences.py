@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.frames import hashed_sample
 from blotter.llm.words import alnum_words, texts
 
 # Licence family, and notices by which authors name it.
@@ -40,7 +41,7 @@ TEMPLATES = [
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 UNKNOWN = "unknown"
-#: Paragraphs of the corpus that teach the unknown class at most.
+#: About how many documents' first lines teach the unknown class.
 UNKNOWN_PARAGRAPHS = 4_000
 #: Share of known licences that calibration may turn into unknown.
 MISSED_SHARE = 0.01
@@ -161,14 +162,14 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     Every line of every text is classified. One that is like no known licence,
     or that holds too little of the predicted family's template, is not
     reported. A text that is null or empty has no notice; other columns are not
-    read. The unknown class is learned from lines of at most
-    ``UNKNOWN_PARAGRAPHS`` documents.
+    read. The unknown class is learned from first lines of about
+    ``UNKNOWN_PARAGRAPHS`` documents that name no licence.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = (docs.where("text is not null").select(F.expr("substring(split(text, '\n')[0], 1, 1000)").alias("line"))
-             .where("not line rlike '(?i)licen[cs]e|copyright'").orderBy(F.xxhash64("line"), "line")
-             .limit(UNKNOWN_PARAGRAPHS).collect())
+    lines = (hashed_sample(docs.where("doc_id is not null"), UNKNOWN_PARAGRAPHS, "doc_id")
+             .select(F.expr("substring(split(text, '\n')[0], 1, 1000)").alias("line"))
+             .where("not line rlike '(?i)licen[cs]e|copyright'").collect())
     model = spark.sparkContext.broadcast(fit(sorted(r.line for r in lines)))
     return docs.mapInArrow(_scan(model), "doc_id long, notices array<struct<licence: string, line: int>>")
 

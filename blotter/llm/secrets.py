@@ -9,13 +9,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.frames import hashed_sample
 from blotter.session import materialize
 
 #: A token of this many characters or more may be a secret.
 TOKEN = r"[A-Za-z0-9_+/=\-]{16,}+"
 #: Characters before and after a token that are looked at.
 AROUND = 40
-#: Labelled findings of each kind to learn from at most.
+#: About how many labelled findings of each kind are learned from.
 FINDINGS_PER_KIND = 10_000
 #: Most frequent neighbouring words that count as a dictionary.
 DICTIONARY_WORDS = 300
@@ -90,7 +91,7 @@ def findings_by_convention(found: DataFrame) -> DataFrame:
 
 def fit(findings: DataFrame, words: list[str]) -> PipelineModel | None:
     """Train the forest on findings labelled in ``secret``; null if they are not of both kinds."""
-    some = [findings.where(F.col("secret") == kind).orderBy(F.xxhash64("token"), "token", "before", "after").limit(FINDINGS_PER_KIND)
+    some = [hashed_sample(findings.where(F.col("secret") == kind), FINDINGS_PER_KIND, "token", "before", "after")
             for kind in (0.0, 1.0)]
     sample = materialize(features(some[0].union(some[1]), words).select("secret", *_FEATURES))
     if sample.select("secret").distinct().count() < 2:

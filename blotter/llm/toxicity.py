@@ -12,33 +12,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.frames import hashed_sample
 from blotter.llm.words import alnum_words, texts
 from blotter.session import materialize
 
-#: Labelled documents to learn from at most; those whose ids hash lowest are taken.
+#: About how many labelled documents are learned from; a hash of their ids chooses them.
 LABELLED_DOCUMENTS = 20_000
-#: Words that each category's classifier may use: those that tell its documents apart best.
-WORDS_PER_CATEGORY = 400
+#: Words and word beginnings that each category's classifier may use: those that tell its documents apart best.
+TERMS_PER_CATEGORY = 400
 #: Least chi-squared value of a word's link with a category; among a million words, chance gives less than one so high.
 LEAST_LINK = 30
 FOLDS = 5
-_STEPS = 150
+_STEPS = 200
 
 
 class Chain(NamedTuple):
-    """Categories in order, and for each the weights of words, earlier categories' probabilities and a constant."""
+    """Categories in order, and for each the weights of terms, earlier categories' probabilities and a constant."""
 
     categories: list[str]
-    word: dict[bytes, int]
+    term: dict[bytes, int]
     weights: list[np.ndarray]
     thresholds: list[float]
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms(text: bytes | None) -> list[bytes]:
+    """The words of a text, and the beginnings of longer ones, which their inflected forms share."""
+    words = alnum_words(text or b"")
+    return [*words, *(w[:5] + b"*" for w in words if len(w) > 5), *(w[:7] + b"*" for w in words if len(w) > 7)]
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each term is, in all and by category."""
     for batch in batches:
-        words = [list(Counter(alnum_words(t or b"")).items()) for t in texts(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.map_(pa.binary(), pa.int32()))],
-                                         ["doc_id", "words"])
+        labels = np.column_stack([np.ones(batch.num_rows, np.int64), *(c.to_numpy() for c in batch.columns[2:])])
+        kinds, kind = np.unique(labels, axis=0, return_inverse=True)
+        found = [Counter() for _ in kinds]
+        for k, text in zip(kind.ravel(), texts(batch.column("text"))):
+            found[k].update(set(_terms(text)))
+        for values, counter in zip(kinds, found):
+            n = np.fromiter(counter.values(), np.int64, len(counter))
+            yield pa.RecordBatch.from_arrays([pa.array(counter.keys(), pa.binary()), *(pa.array(n * v) for v in values)],
+                                             ["term", "n", *batch.schema.names[2:]])
+
+
+def _known_terms(batch: pa.RecordBatch, term: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number and weight of each known term in the texts of a batch."""
+    found = [[term[w] for w in _terms(t) if w in term] for t in texts(batch.column("text"))]
+    row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    width = max(len(term), 1)
+    cell, times = np.unique(row * width + np.array([i for f in found for i in f], np.int64), return_counts=True)
+    return cell // width, cell % width, _weight(times)
 
 
 def _weight(times: np.ndarray) -> np.ndarray:
@@ -50,19 +73,24 @@ def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a ridge-penalized logistic regression, by accelerated gradient steps; the last column is constant."""
-    penalty = np.full(x.shape[1], 1 / len(y), np.float32)
+def _logistic(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Weights of a ridge-penalized logistic regression over the rows with ``used`` 1 rather than 0.
+
+    Takes accelerated gradient steps; the last column is constant. All numbers
+    are single precision, so that the table is never copied.
+    """
+    n = np.float32(used.sum())
+    penalty = np.full(x.shape[1], 1 / n, np.float32)
     penalty[-1] = 0
     v = np.ones(x.shape[1], np.float32)
     for _ in range(10):
-        v = x.T @ (x @ v)
-        v /= np.linalg.norm(v) or 1
-    step = 1 / (0.25 * np.linalg.norm(x.T @ (x @ v)) / len(y) + 1 / len(y))
+        v = x.T @ (used * (x @ v))
+        v /= np.linalg.norm(v)
+    step = np.float32(1 / (0.25 * np.linalg.norm(x.T @ (used * (x @ v))) / n + 1 / n))
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(1, _STEPS + 1):
-        new = ahead - step * (x.T @ (_chance(x, ahead) - y) / len(y) + penalty * ahead)
-        weights, ahead = new, new + (k - 1) / (k + 2) * (new - weights)
+        new = ahead - step * (x.T @ (used * (_chance(x, ahead) - y)) / n + penalty * ahead)
+        weights, ahead = new, new + np.float32((k - 1) / (k + 2)) * (new - weights)
     return weights
 
 
@@ -85,60 +113,63 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain | No
     label or id are not used.
     """
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), *[F.col(c).cast("int").alias(c) for c in categories])
-    chosen = materialize(labels.dropna().dropDuplicates(["doc_id"])
-                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS))
-    texts_ = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = materialize(texts_.join(F.broadcast(chosen.select("doc_id")), "doc_id")
-                        .mapInArrow(_word_counts, "doc_id long, words map<binary, int>").join(chosen, "doc_id"))
-    totals = found.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
+    chosen = materialize(hashed_sample(labels.dropna().dropDuplicates(["doc_id"]), LABELLED_DOCUMENTS, "doc_id"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = materialize(rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *categories))
+    totals = rows.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     if not totals["n"]:
         return None
-    counts = found.select(F.explode("words").alias("word", "times"), *categories).groupBy("word").agg(
-        F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).where("n >= 5")
-    words: dict[bytes, int] = {}
+    counts = materialize(rows.mapInArrow(_term_counts, "term binary, n long, " + ", ".join(f"{c} long" for c in categories))
+                         .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n", *categories)]).where("n >= 5"))
+    terms: dict[bytes, int] = {}
     for c in categories:
-        share = (totals[c] or 0) / totals["n"]
+        share = totals[c] / totals["n"]
         apart = F.pow(F.col(c) - F.col("n") * share, 2) / (F.col("n") * max(share * (1 - share), 1e-9))
-        for row in counts.where(apart >= LEAST_LINK).orderBy(apart.desc(), "word").limit(WORDS_PER_CATEGORY).select("word").collect():
-            words.setdefault(bytes(row.word), len(words))
-    known = F.broadcast(docs.sparkSession.createDataFrame([(w, i) for w, i in words.items()], "word binary, i int"))
-    used = found.select("doc_id", F.explode("words").alias("word", "times")).join(known, "word").select("doc_id", "i", "times").toPandas()
-    rows = found.select("doc_id", *categories).toPandas().sort_values("doc_id", ignore_index=True)
-    x = np.zeros((len(rows), len(words) + len(categories)), np.float32)
-    x[np.searchsorted(rows.doc_id, used.doc_id), used.i] = _weight(used.times.to_numpy())
-    return _fit_chain(x, rows, categories, words)
+        for row in counts.where(apart >= LEAST_LINK).orderBy(apart.desc(), "term").limit(TERMS_PER_CATEGORY).select("term").collect():
+            terms.setdefault(bytes(row.term), len(terms))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, term, weight = _known_terms(batch, terms)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), pa.array(term), pa.array(weight)],
+                                             ["doc_id", "term", "weight"])
+
+    used = rows.mapInArrow(known, "doc_id long, term long, weight double").toPandas()
+    labelled = rows.select("doc_id", *categories).toPandas().drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+    x = np.zeros((len(labelled), len(terms) + len(categories)), np.float32)
+    x[np.searchsorted(labelled.doc_id, used.doc_id), used.term] = used.weight
+    return _fit_chain(x, labelled, categories, terms)
 
 
-def _fit_chain(x: np.ndarray, rows: pd.DataFrame, categories: list[str], words: dict[bytes, int]) -> Chain:
+def _fit_chain(x: np.ndarray, rows: pd.DataFrame, categories: list[str], terms: dict[bytes, int]) -> Chain:
+    # Rare words then learn as fast as frequent ones.
+    scale = 1 / np.sqrt(np.maximum(np.square(x[:, :len(terms)]).mean(axis=0), 1e-6))
+    x[:, :len(terms)] *= scale
     fold = np.random.default_rng(0).permutation(len(rows)) % FOLDS
     weights, thresholds = [], []
     for k, c in enumerate(categories):
         y = rows[c].to_numpy(np.float32)
-        width = len(words) + k
+        width = len(terms) + k
         x[:, width] = 1
-        apart = np.zeros(len(y), np.float32)
-        for f in range(FOLDS):
-            if (fold == f).any() and (fold != f).any():
-                apart[fold == f] = _chance(x[fold == f, :width + 1], _logistic(x[fold != f, :width + 1], y[fold != f]))
-        weights.append(_logistic(x[:, :width + 1], y))
+        seen, apart = x[:, :width + 1], np.zeros(len(y), np.float32)
+        for f in set(fold.tolist()) if len(y) > 1 else ():
+            apart[fold == f] = _chance(seen, _logistic(seen, y, (fold != f).astype(np.float32)))[fold == f]
+        weights.append(_logistic(seen, y, np.ones(len(y), np.float32)))
+        weights[-1][:len(terms)] *= scale
         thresholds.append(_best_threshold(apart, y) if y.any() else 1.0)
         x[:, width] = apart
-    return Chain(categories, words, weights, thresholds)
+    return Chain(categories, terms, weights, thresholds)
 
 
 def _classify(chain) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = chain.value
         for batch in batches:
-            found = [[model.word[w] for w in alnum_words(t or b"") if w in model.word] for t in texts(batch.column("text"))]
-            row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            width = max(len(model.word), 1)
-            cell, times = np.unique(row * width + np.array([i for f in found for i in f], np.int64), return_counts=True)
-            row, at = cell // width, cell % width
-            earlier = np.zeros((len(found), 0))
+            row, at, weight = _known_terms(batch, model.term)
+            earlier = np.zeros((batch.num_rows, 0))
             for w in model.weights:
-                n = len(model.word)
-                total = np.bincount(row, weights=w[at] * _weight(times), minlength=len(found)) + earlier @ w[n:-1] + w[-1]
+                n = len(model.term)
+                total = np.bincount(row, weights=w[at] * weight, minlength=batch.num_rows) + earlier @ w[n:-1] + w[-1]
                 earlier = np.column_stack([earlier, 1 / (1 + np.exp(-np.clip(total, -30, 30)))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c) for c in earlier.T]],
                                              ["doc_id", *[f"{c}_score" for c in model.categories]])
