@@ -23,6 +23,8 @@ TERMS_PER_CATEGORY = 400
 #: Least chi-squared value of a word's link with a category; among a million words, chance gives less than one so high.
 LEAST_LINK = 30
 FOLDS = 5
+# What a term weighs by how often a text has it: more when repeated, but ever less so.
+_WEIGHT = np.concatenate([[0], 1 + np.log2(np.arange(1, 256))]).astype(np.float32)
 _STEPS = 200
 
 
@@ -56,17 +58,12 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _known_terms(batch: pa.RecordBatch, term: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number and weight of each known term in the texts of a batch."""
+    """Row, number and count (255 at most) of each known term in the texts of a batch."""
     found = [[term[w] for w in _terms(t) if w in term] for t in texts(batch.column("text"))]
     row = np.repeat(np.arange(len(found)), [len(f) for f in found])
     width = max(len(term), 1)
     cell, times = np.unique(row * width + np.array([i for f in found for i in f], np.int64), return_counts=True)
-    return cell // width, cell % width, _weight(times)
-
-
-def _weight(times: np.ndarray) -> np.ndarray:
-    """A word counts more when repeated, but ever less so."""
-    return 1 + np.log2(times)
+    return cell // width, cell % width, np.minimum(times, 255)
 
 
 def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -130,20 +127,23 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain | No
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, term, weight = _known_terms(batch, terms)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), pa.array(term), pa.array(weight)],
-                                             ["doc_id", "term", "weight"])
-
-    used = rows.mapInArrow(known, "doc_id long, term long, weight double").toPandas()
-    labelled = rows.select("doc_id", *categories).toPandas().drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+            row, term, times = _known_terms(batch, terms)
+            counted = np.zeros((batch.num_rows, len(terms)), np.uint8)
+            counted[row, term] = times
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([c.tobytes() for c in counted], pa.binary()),
+                                              *batch.columns[2:]], ["doc_id", "times", *categories])
+
+    labelled = (rows.mapInArrow(known, "doc_id long, times binary, " + ", ".join(f"{c} int" for c in categories)).toPandas()
+                .sort_values(["doc_id", "times"], ignore_index=True))
     x = np.zeros((len(labelled), len(terms) + len(categories)), np.float32)
-    x[np.searchsorted(labelled.doc_id, used.doc_id), used.term] = used.weight
+    for row, times in zip(x, labelled.pop("times")):
+        row[:len(terms)] = _WEIGHT[np.frombuffer(times, np.uint8)]
     return _fit_chain(x, labelled, categories, terms)
 
 
 def _fit_chain(x: np.ndarray, rows: pd.DataFrame, categories: list[str], terms: dict[bytes, int]) -> Chain:
     # Rare words then learn as fast as frequent ones.
-    scale = 1 / np.sqrt(np.maximum(np.square(x[:, :len(terms)]).mean(axis=0), 1e-6))
+    scale = 1 / np.sqrt(np.maximum(np.einsum("ij,ij->j", x, x)[:len(terms)] / len(x), 1e-6))
     x[:, :len(terms)] *= scale
     fold = np.random.default_rng(0).permutation(len(rows)) % FOLDS
     weights, thresholds = [], []
@@ -165,11 +165,11 @@ def _classify(chain) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = chain.value
         for batch in batches:
-            row, at, weight = _known_terms(batch, model.term)
+            row, at, times = _known_terms(batch, model.term)
             earlier = np.zeros((batch.num_rows, 0))
             for w in model.weights:
                 n = len(model.term)
-                total = np.bincount(row, weights=w[at] * weight, minlength=batch.num_rows) + earlier @ w[n:-1] + w[-1]
+                total = np.bincount(row, weights=w[at] * _WEIGHT[times], minlength=batch.num_rows) + earlier @ w[n:-1] + w[-1]
                 earlier = np.column_stack([earlier, 1 / (1 + np.exp(-np.clip(total, -30, 30)))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c) for c in earlier.T]],
                                              ["doc_id", *[f"{c}_score" for c in model.categories]])
