@@ -76,6 +76,11 @@ def friendly_offense_sql(offense_raw: str, upper: str) -> str:
             f"ELSE {tidy} END")
 
 
+def offense_title(offense_raw: str, upper: str) -> Column:
+    """The plain-English title alone, without the method."""
+    return F.expr(friendly_offense_sql(offense_raw, upper))
+
+
 def incident_title(offense_raw: str, method: str, upper: str) -> Column:
     """Title plus `` (method)`` in lower case when the method says something.
 

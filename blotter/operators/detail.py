@@ -23,11 +23,12 @@ def recent_rows(fct: DataFrame, as_of, days: int = DETAIL_DAYS) -> DataFrame:
 
 
 def with_display(rows: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """Add ``title``, ``category_label`` and ``jurisdiction_label`` to fact rows."""
+    """Add ``title``, ``offense_title`` (without the method), ``category_label`` and ``jurisdiction_label``."""
     jl = jurisdictions.select(F.col("jurisdiction").alias("_jcode"), F.col("label").alias("_jlabel"))
     return (rows.join(jl, rows.jurisdiction == jl._jcode, "left")
                 .withColumn("_upper_offense", F.upper("offense_raw"))
                 .withColumn("title", L.incident_title("offense_raw", "method", "_upper_offense"))
+                .withColumn("offense_title", L.offense_title("offense_raw", "_upper_offense"))
                 .withColumn("category_label", L.category_label("offense_category"))
                 .withColumn("jurisdiction_label", L.jurisdiction_label(F.col("jurisdiction"), F.col("_jlabel")))
                 .drop("_jcode", "_jlabel", "_upper_offense"))
@@ -46,6 +47,11 @@ def export_shape(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select(*cols, *extra)
 
 
+def recent_export(fct: DataFrame, as_of) -> DataFrame:
+    """The last 90 days of incidents in export shape, in no order."""
+    return export_shape(recent_rows(fct, as_of))
+
+
 def _positioned(rows: DataFrame) -> DataFrame:
     return with_position(rows, [F.col("occurred_at").desc(), F.col("incident_key").asc()])
 
@@ -57,9 +63,9 @@ def recent_incidents(fct: DataFrame, as_of) -> DataFrame:
 
 
 def recent_with_display(fct: DataFrame, jurisdictions: DataFrame, as_of) -> DataFrame:
-    """Recent incidents in export shape plus position, title and display labels."""
-    rows = with_display(_positioned(recent_rows(fct, as_of)), jurisdictions)
-    return export_shape(rows, "position", "title", "category_label", "jurisdiction_label")
+    """Recent incidents in export shape plus titles and display labels, in no order."""
+    rows = with_display(recent_rows(fct, as_of), jurisdictions)
+    return export_shape(rows, "title", "offense_title", "category_label", "jurisdiction_label")
 
 
 def incident_titles(fct: DataFrame) -> DataFrame:
@@ -73,5 +79,6 @@ def attach_labels(fct: DataFrame, jurisdictions: DataFrame) -> DataFrame:
 
 def incident_cards(fct: DataFrame, jurisdictions: DataFrame, as_of) -> DataFrame:
     """Recent incidents with title and display labels (computed row-locally, no join)."""
-    return recent_with_display(fct, jurisdictions, as_of).select(
+    rows = with_display(_positioned(recent_rows(fct, as_of)), jurisdictions)
+    return export_shape(rows, "position", "title", "category_label", "jurisdiction_label").select(
         "position", *RECENT_COLUMNS, "title", "category_label", "jurisdiction_label")

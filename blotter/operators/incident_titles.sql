@@ -1,33 +1,9 @@
 -- Plain-English title per incident, plus the method where it says something.
 WITH t AS (
     SELECT incident_key, method, upper(offense_raw) AS u, offense_raw,
-        CASE
-            WHEN offense_raw IS NULL OR offense_raw = '' THEN 'Unknown offense'
-            WHEN regexp_matches(upper(offense_raw), 'HOMICIDE|MURDER|MANSLAUGHTER') THEN 'Homicide'
-            WHEN regexp_matches(upper(offense_raw), 'SEX ABUSE|RAPE|SEX OFFENSE|SODOMY|FONDLING|PEEPING') THEN 'Sexual assault or abuse'
-            WHEN regexp_matches(upper(offense_raw), 'CARJACK') THEN 'Carjacking'
-            WHEN regexp_matches(upper(offense_raw), 'THEFT F/AUTO|THEFT FROM AUTO|FROM MOTOR VEHICLE') THEN 'Theft from a parked vehicle'
-            WHEN regexp_matches(upper(offense_raw), 'MOTOR VEHICLE THEFT|AUTO, STOLEN|STOLEN VEHICLE') THEN 'Stolen vehicle'
-            WHEN regexp_matches(upper(offense_raw), 'ASSAULT W/DANGEROUS WEAPON|AGGRAVATED ASSAULT|ASSAULT, WEAPON') THEN 'Assault with a weapon'
-            WHEN regexp_matches(upper(offense_raw), 'ASSAULT|INTIMIDATION') THEN 'Assault or threats'
-            WHEN regexp_matches(upper(offense_raw), 'ROBBERY') THEN 'Robbery'
-            WHEN regexp_matches(upper(offense_raw), 'KIDNAP') THEN 'Kidnapping'
-            WHEN regexp_matches(upper(offense_raw), 'BURGLARY|B & E|BREAKING') THEN 'Burglary / break-in'
-            WHEN regexp_matches(upper(offense_raw), 'SHOPLIFT') THEN 'Shoplifting'
-            WHEN regexp_matches(upper(offense_raw), 'STOLEN PROP') THEN 'Stolen property'
-            WHEN regexp_matches(upper(offense_raw), 'THEFT|LARCENY') THEN 'Theft'
-            WHEN regexp_matches(upper(offense_raw), 'FRAUD|SWINDLE|FALSE PRETENSE|FORGERY|COUNTERFEIT') THEN 'Fraud'
-            WHEN regexp_matches(upper(offense_raw), 'VANDAL|DESTRUCTION') THEN 'Vandalism / property damage'
-            WHEN regexp_matches(upper(offense_raw), 'ARSON') THEN 'Arson'
-            WHEN regexp_matches(upper(offense_raw), 'WEAPON') THEN 'Weapons offense'
-            WHEN regexp_matches(upper(offense_raw), 'DRUG|NARCOT') THEN 'Drug offense'
-            WHEN regexp_matches(upper(offense_raw), 'DUI|DRIVING UNDER') THEN 'Driving under the influence'
-            WHEN regexp_matches(upper(offense_raw), 'LIQUOR|ALCOHOL') THEN 'Alcohol violation'
-            WHEN regexp_matches(upper(offense_raw), 'DISORDERLY') THEN 'Disorderly conduct'
-            WHEN regexp_matches(upper(offense_raw), 'PROSTITUTION') THEN 'Prostitution'
-            WHEN regexp_matches(upper(offense_raw), 'GAMBLING') THEN 'Gambling offense'
-            WHEN regexp_matches(upper(offense_raw), 'ACCIDENT') THEN 'Traffic accident'
-            ELSE upper(substr(offense_raw, 1, 1)) || lower(substr(offense_raw, 2))
+        CASE WHEN offense_raw IS NULL OR offense_raw = '' THEN 'Unknown offense'
+             ELSE COALESCE({OFFENSE_TITLE_RULES: upper(offense_raw)},
+                           upper(substr(offense_raw, 1, 1)) || lower(substr(offense_raw, 2)))
         END AS base
     FROM fct
 )

@@ -44,6 +44,10 @@ def incident_quality_checks(fct: DataFrame, lat_min: float = DEFAULT_BOX["lat_mi
     return wide.selectExpr(stack)
 
 
+PARITY_COLUMNS = ("incident_key", "jurisdiction", "offense_category", "occurred_at")
+"""What ``build_parity_diff`` reads of a build."""
+
+
 def _build_metrics(fct: DataFrame) -> DataFrame:
     """Long (metric, value) rows describing one build."""
     head = fct.agg(F.count(F.lit(1)).cast("string").alias("rows"),

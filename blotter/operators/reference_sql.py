@@ -9,15 +9,30 @@ parameters. The operators never use these files; tests compare against them.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
+from blotter.functions import rules as taxonomy
+from blotter.functions.labels import OFFENSE_TITLE_RULES
+
 HERE = Path(__file__).parent
 
 BASE = "incidents"
 
 
+def _first_match(rules: str, label: str) -> str:
+    """A rule list of the taxonomy as a ``CASE`` over ``label``; NULL where no rule matches."""
+    if rules == "OFFENSE_TITLE_RULES":
+        steps = [(f"regexp_matches({label}, {_literal(pattern)})", title) for pattern, title in OFFENSE_TITLE_RULES]
+    else:
+        steps = [(" OR ".join(f"contains({label}, {_literal(k)})" for k in keywords), value)
+                 for value, keywords in getattr(taxonomy, rules)]
+    return "CASE " + " ".join(f"WHEN {test} THEN {_literal(value)}" for test, value in steps) + " END"
+
+
 def sql_text(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    """A file's SQL, with every ``{RULES: label}`` written out from the rule list of that name."""
+    return re.sub(r"\{(\w+_RULES): ([^}]+)\}", lambda m: _first_match(m[1], m[2]), (HERE / f"{name}.sql").read_text())
 
 
 def _literal(value) -> str:

@@ -96,10 +96,11 @@ def text_search(recent_display: DataFrame, as_of, text: str | None, jurisdiction
                 category: str | None = None, range_days: int = 90) -> DataFrame:
     """Recent incidents whose searchable text contains every term, case-insensitively.
 
-    ``recent_display`` is the recent export with ``title``, ``category_label``
-    and ``jurisdiction_label``. The result keeps ``position`` for ordering.
+    ``recent_display`` is the recent export with ``offense_title``,
+    ``category_label`` and ``jurisdiction_label``. The method, which titles show,
+    is not searched.
     """
-    fields = ["title", "offense_raw", "block_address", "area_name", "city", "case_number",
+    fields = ["offense_title", "offense_raw", "block_address", "area_name", "city", "case_number",
               "category_label", "jurisdiction_label"]
     hay = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(f), F.lit("")) for f in fields]))
     cond = _filters(jurisdiction, category, None) & _since(as_of, range_days)
@@ -121,7 +122,7 @@ def sorted_page(matches: DataFrame, sort: str = "newest", page: int = 0, page_si
     The page is a top-k (``orderBy().offset().limit()``), so each partition
     keeps only ``(page + 1) * page_size`` candidates.
     """
-    order = SORTS[sort]() + [F.col("position").asc()]
+    order = SORTS[sort]() + [F.col("occurred_at").desc(), F.col("incident_key").asc()]
     start = page * page_size
     rows = matches.orderBy(*order).offset(start).limit(page_size)
     numbered = rows.withColumn("_i", F.row_number().over(Window.orderBy(*order)))
@@ -136,9 +137,10 @@ def case_suggestions(recent_display: DataFrame, query: str, limit: int = SUGGEST
     if len(q) < MIN_SUGGEST_CHARS:
         return recent_display.where(F.lit(False)).select(F.lit(0).alias("rank"), "incident_key", "case_number",
                                                          F.lit("").alias("label"), F.lit("").alias("hint"))
+    newest_first = [F.col("occurred_at").desc(), F.col("incident_key").asc()]
     top = (recent_display.where(normalized_case_number(F.col("case_number")).contains(q))
-                         .orderBy("position").limit(limit))
-    return top.select(F.row_number().over(Window.orderBy("position")).cast("int").alias("rank"),
+                         .orderBy(*newest_first).limit(limit))
+    return top.select(F.row_number().over(Window.orderBy(*newest_first)).cast("int").alias("rank"),
                       "incident_key", "case_number",
                       F.concat(F.lit("#"), F.col("case_number")).alias("label"),
                       F.concat(F.col("title"), F.lit(" · "), F.col("jurisdiction_label")).alias("hint")).select(*cols)

@@ -1,7 +1,7 @@
 -- needs: recent_incidents, incident_titles, attach_labels
 -- The first page of 60 :text matches, most severe first, then newest, then export order.
 WITH c AS (
-    SELECT r.*, lower(concat_ws(' ', COALESCE(t.title, ''), COALESCE(r.offense_raw, ''), COALESCE(r.block_address, ''),
+    SELECT r.*, lower(concat_ws(' ', COALESCE(regexp_replace(t.title, ' \([a-z]+\)$', ''), ''), COALESCE(r.offense_raw, ''), COALESCE(r.block_address, ''),
                                 COALESCE(r.area_name, ''), COALESCE(r.city, ''), COALESCE(r.case_number, ''),
                                 COALESCE(l.category_label, ''), COALESCE(l.jurisdiction_label, ''))) AS hay
     FROM recent_incidents r

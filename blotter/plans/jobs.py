@@ -94,8 +94,8 @@ def build_parity_diff(spark: SparkSession, data_dir: str, as_of=AS_OF, cutoff: s
     feeds = _feeds(spark, data_dir)
     older = {k: v.where(F.col("extract_date") < cutoff) for k, v in feeds.items()}
     om = _offense_map(spark, data_dir)
-    return quality.build_parity_diff(materialize(warehouse.build_incidents(feeds, om, as_of)),
-                                     materialize(warehouse.build_incidents(older, om, as_of)))
+    full, part = (materialize(warehouse.build_incidents(f, om, as_of).select(*quality.PARITY_COLUMNS)) for f in (feeds, older))
+    return quality.build_parity_diff(full, part)
 
 
 # ---------------------------------------------------------------- daily brief
@@ -152,6 +152,10 @@ def recent_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     return detail.recent_incidents(incidents(spark, data_dir, as_of), as_of)
 
 
+def _recent(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    return detail.recent_export(incidents(spark, data_dir, as_of), as_of)
+
+
 def _recent_display(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     return detail.recent_with_display(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir), as_of)
 
@@ -170,22 +174,22 @@ def incident_cards(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame
 
 def map_filter(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
                min_severity: int = 1, range_days: int = 7) -> DataFrame:
-    return search.map_filter(recent_incidents(spark, data_dir, as_of), as_of, jurisdiction, category,
+    return search.map_filter(_recent(spark, data_dir, as_of), as_of, jurisdiction, category,
                              min_severity, range_days)
 
 
 def playback_frames(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
                     min_severity: int = 1) -> DataFrame:
-    return search.playback_frames(recent_incidents(spark, data_dir, as_of), jurisdiction, category, min_severity)
+    return search.playback_frames(_recent(spark, data_dir, as_of), jurisdiction, category, min_severity)
 
 
 def case_lookup(spark: SparkSession, data_dir: str, as_of=AS_OF, query: str = CASE_QUERY) -> DataFrame:
-    return search.case_lookup(recent_incidents(spark, data_dir, as_of), query)
+    return search.case_lookup(_recent(spark, data_dir, as_of), query)
 
 
 def map_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
                 min_severity: int = 1, range_days: int = 7, query: str | None = None) -> DataFrame:
-    recent = recent_incidents(spark, data_dir, as_of)
+    recent = _recent(spark, data_dir, as_of)
     if search.normalize_case_query(query):
         shown = search.case_lookup(recent, query)
     else:
@@ -455,7 +459,8 @@ def upsert_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, cutoff: st
     om = _offense_map(spark, data_dir)
     early = {k: v.where(F.col("extract_date") <= cutoff) for k, v in feeds.items()}
     store.commit(warehouse.build_snapshot_rows(early, om, as_of))
-    late = normalize.typed_feed_rows({k: v.where(F.col("extract_date") > cutoff) for k, v in feeds.items()}, om, as_of)
-    days = [r[0] for r in late.select("extract_date").distinct().orderBy("extract_date").collect()]
-    warehouse.fold_batches(store, [late.where(F.col("extract_date") == d) for d in days])
+    dates = [v.where(F.col("extract_date") > cutoff).select("extract_date").distinct() for v in feeds.values()]
+    days = sorted({r.extract_date for d in dates for r in d.collect()})
+    warehouse.fold_batches(store, [normalize.typed_feed_rows({k: v.where(F.col("extract_date") == d) for k, v in feeds.items()}, om, as_of)
+                                   for d in days])
     return store.read().select(*normalize.FACT_COLUMNS)

@@ -26,8 +26,16 @@ def landed_as_raw(landed: DataFrame, feed: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
                   layer_catalog: DataFrame, offense_map: DataFrame, store: warehouse.SnapshotStore,
-                  run_date: str, as_of, root: str) -> DataFrame:
-    """Run one day's refresh; returns (source, status, landed_rows, cursor_at) per jurisdiction."""
+                  run_date: str, as_of, root: str, export: bool = True) -> DataFrame:
+    """Run one day's refresh; returns (source, status, landed_rows, cursor_at) per jurisdiction.
+
+    Cursors start from those the last run saved under ``root``;
+    ``extract_cursors`` serves the first run only.
+    """
+    cursor_store = landing.CursorStore(spark, f"{root}/cursors")
+    saved = cursor_store.read()
+    if saved is not None:
+        extract_cursors = landing.as_saved_cursors(saved)
     todays = pages.where(F.to_date("fetched_at") == F.lit(run_date).cast("date"))
     cursors = landing.saved_cursors(jurisdictions, extract_cursors, as_of)
     runs = landing.page_runs(todays, layer_catalog, cursors, as_of)
@@ -38,7 +46,6 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFram
                  landing_root, batch=f"run-{run_date}")
     landed = landing.read_landed_batch(spark, landing_root, f"run-{run_date}")
 
-    cursor_store = landing.CursorStore(spark, f"{root}/cursors")
     cursor_store.write(landing.advance_cursors(landed, jurisdictions, extract_cursors, as_of))
     new_cursors = cursor_store.read()
 
@@ -49,7 +56,8 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFram
         batch = typed if batch is None else batch.unionByName(typed)
     version = warehouse.upsert(store, batch)
     fct = store.read(version).select(*normalize.FACT_COLUMNS)
-    export_site_data(spark, fct, jurisdictions, as_of, f"{root}/export")
+    if export:
+        export_site_data(spark, fct, jurisdictions, as_of, f"{root}/export")
 
     counts = landing.landed_counts(landed)
     return (jurisdictions.select(F.col("jurisdiction").alias("source"))
@@ -67,14 +75,16 @@ def refresh_history(spark: SparkSession, pages: DataFrame, jurisdictions: DataFr
                     run_dates: list[str], as_of, root: str) -> DataFrame:
     """Run the daily refresh for each date in order, each starting from the previous run's cursors.
 
+    Every day's result rows are stored as it ends, and the site is exported once, after the last day.
     Returns (run_date, source, status, landed_rows, cursor_at) for every run.
     """
-    saved = extract_cursors
-    out = None
-    cursor_store = landing.CursorStore(spark, f"{root}/cursors")
     for run_date in run_dates:
-        rows = daily_refresh(spark, pages, jurisdictions, saved, layer_catalog, offense_map, store, run_date,
-                             as_of, root).select(F.lit(run_date).cast("date").alias("run_date"), "*")
-        out = rows if out is None else out.unionByName(rows)
-        saved = landing.as_saved_cursors(cursor_store.read())
-    return out
+        (daily_refresh(spark, pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, run_date,
+                       as_of, root, export=run_date == run_dates[-1])
+         .coalesce(1).write.mode("overwrite").parquet(f"{root}/runs/run_date={run_date}"))
+    schema = "source string, status string, landed_rows long, cursor_at timestamp_ntz, run_date date"
+    if not run_dates:
+        return spark.createDataFrame([], schema).select("run_date", "source", "status", "landed_rows", "cursor_at")
+    return (spark.read.schema(schema).parquet(f"{root}/runs")
+            .where(F.col("run_date").cast("string").isin(run_dates))
+            .select("run_date", "source", "status", "landed_rows", "cursor_at"))

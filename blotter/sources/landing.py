@@ -33,6 +33,9 @@ LANDED_SCHEMA = T.StructType([
     T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
 ])
 
+# As partitioned on disk. Reading with it also works where nothing has landed yet.
+_STORED_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("batch", T.StringType())])
+
 LAYER_YEAR_PATTERN = r"(?i)crime incidents\s*(?:-|in)?\s*([0-9]{4})"
 
 
@@ -44,8 +47,8 @@ def select_dc_layers(layer_catalog: DataFrame, since: Column, as_of) -> DataFram
     case; the highest layer_id wins a year.
     """
     year = F.regexp_extract("layer_name", LAYER_YEAR_PATTERN, 1)
-    in_range = (year != "") & (year.cast("int") >= F.year(since)) \
-        & (year.cast("int") <= F.year(P.timestamp_literal(as_of)))
+    in_range = (year != "") & (year.try_cast("int") >= F.year(since)) \
+        & (year.try_cast("int") <= F.year(P.timestamp_literal(as_of)))
     return (layer_catalog.where(in_range)
                          .groupBy(year.cast("int").alias("year"))
                          .agg(F.max("layer_id").alias("layer_id")))
@@ -142,17 +145,16 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     """All landed records (source, extract_date, fields)."""
     if not fs.exists(spark, landing_root):
         return spark.createDataFrame([], LANDED_SCHEMA)
-    return (spark.read.option("basePath", landing_root).parquet(landing_root)
-                 .select("source", F.col("extract_date").cast("date"), "fields"))
+    return spark.read.schema(_STORED_SCHEMA).parquet(landing_root).select("source", "extract_date", "fields")
 
 
 def read_landed_batch(spark: SparkSession, landing_root: str, batch: str) -> DataFrame:
     """The records one batch landed (partition pruning on ``batch``)."""
     if not fs.exists(spark, landing_root):
         return spark.createDataFrame([], LANDED_SCHEMA)
-    return (spark.read.option("basePath", landing_root).parquet(landing_root)
+    return (spark.read.schema(_STORED_SCHEMA).parquet(landing_root)
                  .where(F.col("batch") == batch)
-                 .select("source", F.col("extract_date").cast("date"), "fields"))
+                 .select("source", "extract_date", "fields"))
 
 
 def advance_cursors(landed: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame, as_of) -> DataFrame:
@@ -199,7 +201,7 @@ class CursorStore:
 
 def as_saved_cursors(cursors: DataFrame) -> DataFrame:
     """Cursor state in the ``extract_cursors`` shape (ISO text with +00:00)."""
-    return cursors.select("source", F.concat(F.date_format("cursor_at", "yyyy-MM-dd'T'HH:mm:ss"),
+    return cursors.select("source", F.concat(F.replace(F.col("cursor_at").cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T")),
                                              F.lit("+00:00")).alias("cursor_at"))
 
 

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from blotter.operators import warehouse
 from blotter.plans import refresh
 from blotter.streaming import ingest
@@ -23,8 +25,8 @@ def test_a_broken_feed_stream_fails_alone_and_catches_up(spark, scratch):
         f.write(b"not parquet")  # a corrupt landed file, made up for the test
     queries = ingest.start_ingest(spark, land, f"{scratch}/state", f"{scratch}/ckpt", om, fx.AS_OF,
                                   feeds=["moco", "dc"])
-    errors = ingest.await_all(queries)
-    assert errors["moco"] is None and errors["dc"] is not None
+    with pytest.raises(RuntimeError, match="^ingest failed for dc: "):
+        ingest.await_complete(queries)
     assert [r.incident_key for r in ingest.current_facts(spark, f"{scratch}/state", ["moco"]).collect()] == ["moco-1"]
     os.replace(broken, os.path.join(scratch, "quarantined.bin"))
     errors = ingest.await_all(ingest.start_ingest(spark, land, f"{scratch}/state", f"{scratch}/ckpt", om, fx.AS_OF,
@@ -57,3 +59,48 @@ def test_refresh_isolates_a_failed_run(spark, scratch):
     assert out["pgc"].cursor_at == dt.datetime(2026, 12, 28)
     assert out["dc"].status == "ok" and out["dc"].cursor_at is None
     assert [r.incident_key for r in store.read().collect()] == ["moco-1"]
+
+
+def _pages(spark, days):
+    """One page of one made-up moco incident for each fetch day."""
+    rows = [(k, "moco", "incidents", None, 0, "x", dt.datetime.fromisoformat(f"{day}T06:00:00"), status,
+             json.dumps([{"incident_id": str(k), "start_date": f"{when}.250", "crimename2": "Robbery"}]))
+            for k, (day, when, status) in enumerate(days)]
+    return spark.createDataFrame(rows, "page_id bigint, source string, endpoint string, layer_id bigint, page_no int, "
+                                       "since_cursor string, fetched_at timestamp_ntz, http_status int, body string")
+
+
+def test_refresh_day_after_day(spark, scratch):
+    cursors = spark.createDataFrame([("moco", "2026-12-20T00:00:00+00:00")], "source string, cursor_at string")
+    catalog = spark.createDataFrame([], "layer_id bigint, layer_name string")
+    store = warehouse.SnapshotStore(spark, f"{scratch}/facts")
+    store.commit(warehouse.build_snapshot_rows(fx.empty_feeds(spark), fx.offense_map(spark), fx.AS_OF))
+    pages = _pages(spark, [("2026-12-29", "2026-12-28T12:00:00", 200), ("2026-12-28", "2026-12-27T18:00:00", 200)])
+
+    def run(day):
+        rows = refresh.daily_refresh(spark, pages, fx.jurisdictions(spark), cursors, catalog, fx.offense_map(spark), store,
+                                     day, fx.AS_OF, scratch, export=False).collect()
+        assert len(rows) == 5 and {r.status for r in rows} == {"ok"}
+        return next((r.landed_rows, r.cursor_at) for r in rows if r.source == "moco")
+
+    assert run("2026-12-01") == (0, dt.datetime(2026, 12, 20))  # nothing has ever landed
+    newest = dt.datetime(2026, 12, 28, 12, 0, 0, 250_000)
+    assert run("2026-12-29") == (1, newest)
+    assert run("2026-12-28") == (1, newest)  # an earlier day, run late, moves no cursor back
+    assert run("2026-12-02") == (0, newest)
+
+
+def test_refresh_history_lists_every_day(spark, scratch):
+    cursors = spark.createDataFrame([("moco", "2026-12-20T00:00:00+00:00")], "source string, cursor_at string")
+    catalog = spark.createDataFrame([], "layer_id bigint, layer_name string")
+    store = warehouse.SnapshotStore(spark, f"{scratch}/facts")
+    store.commit(warehouse.build_snapshot_rows(fx.empty_feeds(spark), fx.offense_map(spark), fx.AS_OF))
+    days = ["2026-12-27", "2026-12-28", "2026-12-29"]
+    pages = _pages(spark, [(days[0], "2026-12-26T12:00:00", 200), (days[1], "2026-12-27T12:00:00", 503),
+                           (days[2], "2026-12-28T12:00:00", 200)])
+    out = refresh.refresh_history(spark, pages, fx.jurisdictions(spark), cursors, catalog, fx.offense_map(spark), store,
+                                  days, fx.AS_OF, scratch)
+    assert out.count() == 15
+    got = [(str(r.run_date), r.status, r.landed_rows, r.cursor_at.day)
+           for r in out.where("source = 'moco'").orderBy("run_date").collect()]
+    assert got == [(days[0], "ok", 1, 26), (days[1], "failed", 0, 26), (days[2], "ok", 1, 28)]
