@@ -24,6 +24,8 @@ never overwrites the version being read.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,10 +103,16 @@ def fold_batch(snapshot: DataFrame, batch_rows: DataFrame) -> DataFrame:
     return untouched.select(*SNAPSHOT_COLUMNS).unionByName(collapse_versions(touched.unionByName(batch)))
 
 
+YEAR = "occurred_year"
+"""The partition column of full versions, null without a time."""
+
+
 class SnapshotStore:
     """Versioned fact snapshots under one folder.
 
-    A full version ``vNNNNNNNN`` holds every row, partitioned by jurisdiction.
+    A full version ``vNNNNNNNN`` holds every row, partitioned by jurisdiction
+    and year of occurrence and sorted by time within files, so that a report on
+    recent days skips older years, and row groups of earlier days in its own.
     A delta version ``dNNNNNNNN`` holds only the re-ranked rows of the keys one
     batch touched, so an upsert writes in proportion to the batch, not to the
     table. Readers take the latest full version and let each later delta
@@ -150,9 +158,11 @@ class SnapshotStore:
             n += 1
         return n
 
-    def read(self, version: int | None = None) -> DataFrame | None:
+    def read(self, version: int | None = None, since: datetime | None = None) -> DataFrame | None:
         """Rows as of a committed version (the latest by default), or None if there is none.
 
+        With ``since``, only rows that occurred then or later; older years and
+        row groups are not read.
         Each delta's key set is small next to the table, so Spark broadcasts it
         and the anti-join scans the stored rows without shuffling them.
         """
@@ -161,12 +171,17 @@ class SnapshotStore:
             return None
         fulls = [v for v, k in entries if k == "v"]
         base_v = fulls[-1] if fulls else None
-        rows = self._read_path(self.path(base_v)) if base_v is not None else \
-            self.spark.createDataFrame([], snapshot_schema())
+        recent = F.lit(True) if since is None else F.col("occurred_at") >= F.lit(since).cast("timestamp_ntz")
+        if base_v is None:
+            rows = self.spark.createDataFrame([], snapshot_schema())
+        else:
+            stored = self.spark.read.schema(snapshot_schema().add(YEAR, "string")).parquet(self.path(base_v))
+            years = F.lit(True) if since is None else F.col(YEAR) >= str(since.year)
+            rows = stored.where(years & recent).select(*SNAPSHOT_COLUMNS)
         for v, k in entries:
             if k == "d" and (base_v is None or v > base_v):
                 delta = self._read_path(self.path(v, "d"))
-                rows = rows.join(delta.select("incident_key"), "incident_key", "left_anti").unionByName(delta)
+                rows = rows.join(delta.select("incident_key"), "incident_key", "left_anti").unionByName(delta.where(recent))
         return rows
 
     def read_or_empty(self) -> DataFrame:
@@ -182,8 +197,9 @@ class SnapshotStore:
     def commit(self, rows: DataFrame) -> int:
         """Write ``rows`` as the next full version; it becomes visible only when complete."""
         version = self._next()
-        (rows.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists")
-             .partitionBy("jurisdiction").parquet(self.path(version)))
+        year = F.year("occurred_at").cast("string")
+        (rows.select(*SNAPSHOT_COLUMNS, year.alias(YEAR)).sortWithinPartitions("jurisdiction", YEAR, "occurred_at")
+             .write.mode("errorifexists").partitionBy("jurisdiction", YEAR).parquet(self.path(version)))
         return version
 
     def commit_delta(self, rows: DataFrame) -> int:
@@ -192,6 +208,18 @@ class SnapshotStore:
         rows.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(self.path(version, "d"))
         return version
 
+    def superseded(self, n: int) -> list[str]:
+        """Folders of versions that the latest ``n`` committed ones do not need, for a clean-up job to remove.
+
+        A version needs the last full one at or before it and the deltas between.
+        """
+        committed = self._committed()
+        if n < 1 or len(committed) <= n:
+            return []
+        oldest = committed[-n][0]
+        first = max((v for v, k in committed if k == "v" and v <= oldest), default=0)
+        return [self.path(v, k) for v, k in committed if v < first]
+
     def compact(self) -> int:
         """Fold the deltas into a new full version."""
         return self.commit(self.read_or_empty())

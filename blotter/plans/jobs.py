@@ -12,6 +12,8 @@ jobs were built against, 2026-12-31 12:00 UTC.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,22 @@ def _offense_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read_table(spark, data_dir, "offense_map")
 
 
-def incidents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """The deduplicated fact table over every raw row (not written)."""
+FACTS_SETTING = "spark.blotter.facts"
+
+
+def incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int | None = None) -> DataFrame:
+    """The deduplicated fact table, or only what occurred in the last ``days``.
+
+    If the session setting ``spark.blotter.facts`` names a folder of committed
+    snapshots, they are read, and for recent days only their part. Otherwise
+    the table is built from every raw row.
+    """
+    since = datetime.fromisoformat(str(as_of)) - timedelta(days=days) if days is not None else None
+    if folder := spark.conf.get(FACTS_SETTING, None):
+        stored = warehouse.SnapshotStore(spark, folder).read(since=since)
+        if stored is None:
+            raise ValueError(f"{folder} holds no committed snapshot")
+        return stored.select(*normalize.FACT_COLUMNS)
     return warehouse.build_incidents(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of)
 
 
@@ -149,15 +165,15 @@ def category_intensity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
 # ---------------------------------------------------------------- incident detail and search
 
 def recent_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return detail.recent_incidents(incidents(spark, data_dir, as_of), as_of)
+    return detail.recent_incidents(incidents(spark, data_dir, as_of, detail.DETAIL_DAYS), as_of)
 
 
 def _recent(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return detail.recent_export(incidents(spark, data_dir, as_of), as_of)
+    return detail.recent_export(incidents(spark, data_dir, as_of, detail.DETAIL_DAYS), as_of)
 
 
 def _recent_display(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return detail.recent_with_display(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir), as_of)
+    return detail.recent_with_display(incidents(spark, data_dir, as_of, detail.DETAIL_DAYS), _jurisdictions(spark, data_dir), as_of)
 
 
 def incident_titles(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -169,7 +185,7 @@ def attach_labels(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 
 def incident_cards(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return detail.incident_cards(incidents(spark, data_dir, as_of), _jurisdictions(spark, data_dir), as_of)
+    return detail.incident_cards(incidents(spark, data_dir, as_of, detail.DETAIL_DAYS), _jurisdictions(spark, data_dir), as_of)
 
 
 def map_filter(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
@@ -411,16 +427,25 @@ def advance_extract_cursors(spark: SparkSession, data_dir: str, as_of=AS_OF, sta
 
 # ---------------------------------------------------------------- export and daily refresh
 
+def _stored_incidents(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    """The fact table for jobs that read it many times: from Parquet, so that each reads only its columns."""
+    if spark.conf.get(FACTS_SETTING, None):
+        return incidents(spark, data_dir, as_of)
+    store = warehouse.SnapshotStore(spark, work_dir(spark, "facts"))
+    store.commit(warehouse.build_snapshot_rows(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of))
+    return store.read().select(*normalize.FACT_COLUMNS)
+
+
 def export_site_data(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write the six site datasets for the full fact build; returns lines per dataset."""
     out = out_dir or work_dir(spark, "site")
-    fct = materialize(incidents(spark, data_dir, as_of))
+    fct = _stored_incidents(spark, data_dir, as_of)
     return export.export_site_data(spark, fct, _jurisdictions(spark, data_dir), as_of, out)
 
 
 def daily_digest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The one-row brief of the latest day, as the site export writes it."""
-    fct = materialize(incidents(spark, data_dir, as_of))
+    fct = _stored_incidents(spark, data_dir, as_of)
     return export.daily_digest(fct, materialize(brief.day_slices(fct, as_of)), _jurisdictions(spark, data_dir))
 
 

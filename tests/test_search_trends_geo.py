@@ -32,6 +32,13 @@ def test_text_search_terms_are_literal(spark):
     assert search.text_search(display, fx.AS_OF, "").count() == 2
 
 
+def test_the_method_is_shown_but_not_searched(spark):
+    rows = [{"incident_key": "dc-1", "offense_raw": "ROBBERY", "method": "GUN", "occurred_at": "2026-12-30T10:00:00"}]
+    display = detail.recent_with_display(fx.facts(spark, rows), fx.jurisdictions(spark), fx.AS_OF)
+    assert search.text_search(display, fx.AS_OF, "gun").count() == 0
+    assert [r.title for r in search.text_search(display, fx.AS_OF, "robbery").collect()] == ["Robbery (gun)"]
+
+
 def test_pages_are_disjoint_and_complete(spark):
     rows = [{"incident_key": f"dc-{i}", "severity_weight": i % 5 + 1,
              "occurred_at": dt.datetime(2026, 12, 1 + i % 28, i % 24)} for i in range(130)]

@@ -1,10 +1,13 @@
 """Version collapse, upserts and snapshot commits on made-up raw rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from blotter.operators import normalize, warehouse
+from blotter.plans import jobs
+from blotter.sources import raw
 from tests import factories as fx
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -98,3 +101,32 @@ def test_delta_upserts_compact_and_equal_a_full_build(spark, scratch):
     # an older version still reads as it was
     first = store.committed_versions()[0]
     assert [r.incident_key for r in store.read(first).collect()] == ["moco-0"]
+
+
+def test_reports_are_the_same_from_raw_rows_and_from_a_snapshot(spark, sf0001, scratch):
+    feeds, om = raw.read_feeds(spark, sf0001), raw.read_table(spark, sf0001, "offense_map")
+    store = warehouse.SnapshotStore(spark, scratch)
+    first = {k: v.where("extract_date <= '2026-12-20'") for k, v in feeds.items()}
+    store.commit(warehouse.build_snapshot_rows(first, om, jobs.AS_OF))
+    late = {k: v.where("extract_date > '2026-12-20'") for k, v in feeds.items()}
+    warehouse.upsert(store, normalize.typed_feed_rows(late, om, jobs.AS_OF))
+    reports = (jobs.incident_cards, jobs.text_search, jobs.daily_counts)
+    built = [rows_of_spark(report(spark, sf0001)) for report in reports]
+    spark.conf.set(jobs.FACTS_SETTING, scratch)
+    try:
+        for report, rows in zip(reports, built):
+            assert_same_rows(rows_of_spark(report(spark, sf0001)), rows)
+        plan = jobs.text_search(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*occurred_year[^]]*>= 2026", plan)
+        assert "GreaterThanOrEqual(occurred_at,2026-10-02T12:00)" in plan
+    finally:
+        spark.conf.unset(jobs.FACTS_SETTING)
+
+
+def test_superseded_versions_are_those_no_kept_one_reads(spark, scratch):
+    store = warehouse.SnapshotStore(spark, scratch)
+    rows = store.read_or_empty()
+    for write in (store.commit, store.commit_delta, store.commit, store.commit_delta, store.commit_delta):
+        write(rows)
+    assert store.superseded(1) == store.superseded(3) == [store.path(1), store.path(2, "d")]
+    assert store.superseded(4) == store.superseded(9) == []
