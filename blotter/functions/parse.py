@@ -77,7 +77,7 @@ def timestamp_literal(value: str | datetime) -> Column:
 
 def iso_text(c: Column | str) -> Column:
     """A timestamp as ``YYYY-MM-DDTHH:MM:SS`` text."""
-    return F.date_format(col(c), "yyyy-MM-dd'T'HH:mm:ss")
+    return F.replace(F.substring(col(c).cast("timestamp_ntz").cast("string"), 1, 19), F.lit(" "), F.lit("T"))
 
 
 # SQL-text forms of the parsers, for building a whole projection in one

@@ -51,7 +51,8 @@ def snapshot_schema() -> T.StructType:
                          for c in SNAPSHOT_COLUMNS])
 
 
-def _rank_columns() -> tuple[Column, Column]:
+def version_rank() -> tuple[Column, Column]:
+    """What versions of an incident are ranked on, greatest first: severity (0 where it does not count) and a time."""
     jur = F.col("jurisdiction")
     sev = None
     ts = None
@@ -67,7 +68,7 @@ def collapse_versions(rows: DataFrame) -> DataFrame:
 
     ``rows`` has the snapshot columns (fact columns plus ``extract_date``).
     """
-    rank_sev, rank_ts = _rank_columns()
+    rank_sev, rank_ts = version_rank()
     payload = [c for c in SNAPSHOT_COLUMNS if c != "incident_key"]
     best = F.max(F.struct(rank_sev.alias("rank_severity"), rank_ts.alias("rank_time"),
                           F.col("extract_date").alias("rank_extract"), *[F.col(c) for c in payload]))

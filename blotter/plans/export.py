@@ -9,10 +9,11 @@ replaces a good one. NULL fields are written as ``null``, never omitted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import numeric as N
+from blotter.functions import parse as P
 from blotter.operators import brief, detail, geo, metrics
 from blotter.session import materialize
 from blotter.sources import fs
@@ -27,7 +28,7 @@ def one(df: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1))
 
 
-def daily_digest(fct: DataFrame, slices: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+def daily_digest(fct: DataFrame, slices: DataFrame, jurisdictions: DataFrame, as_of) -> DataFrame:
     """The brief of the latest day as one row of nested lists; an empty brief without data.
 
     Every list is bounded: jurisdictions and categories of one day, six
@@ -60,7 +61,7 @@ def daily_digest(fct: DataFrame, slices: DataFrame, jurisdictions: DataFrame) ->
            .join(one(signals), "_one", "left").join(one(bullets), "_one", "left"))
     anchor = fct.agg(F.max("loaded_at").alias("loaded_at")).withColumn("_one", F.lit(1))
     return (anchor.join(row, "_one", "left").select(
-        F.date_format(F.col("loaded_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("generated_at"),
+        F.concat(P.iso_text(F.coalesce("loaded_at", P.timestamp_literal(as_of))), F.lit("Z")).alias("generated_at"),
         F.date_format("day", "yyyy-MM-dd").alias("latest_day"),
         "total", "prev_day_total",
         N.round_half_even(F.col("trailing_avg"), 1).alias("trailing_avg_same_weekday"),
@@ -77,8 +78,8 @@ def site_datasets(fct: DataFrame, jurisdictions: DataFrame, as_of) -> dict[str,
         "incidents": detail.recent_incidents(fct, as_of),
         "trends": metrics.daily_trends(fct, as_of),
         "heatmap": metrics.weekday_hour_heatmap(fct, as_of),
-        "hexes": hexes.join(geo.hex_boundaries(hexes), ["hex_q", "hex_r"], "left"),
-        "digest": daily_digest(fct, materialize(brief.day_slices(fct, as_of)), jurisdictions),
+        "hexes": hexes.withColumn("vertices", geo.hex_vertices(F.col("hex_q"), F.col("hex_r"))),
+        "digest": daily_digest(fct, materialize(brief.day_slices(fct, as_of)), jurisdictions, as_of),
     }
 
 
@@ -97,8 +98,10 @@ def export_site_data(spark: SparkSession, fct: DataFrame, jurisdictions: DataFra
     counts = []
     for name, df in site_datasets(fct, jurisdictions, as_of).items():
         path = f"{out_root}/{version}/{name}"
-        df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-        counts.append((name, spark.read.text(path).count()))
+        written = Observation()
+        (df.observe(written, F.count(F.lit(1)).alias("lines"))
+           .write.mode("errorifexists").option("ignoreNullFields", "false").json(path))
+        counts.append((name, written.get["lines"]))
     fs.write_marker(spark, f"{out_root}/{CURRENT}", version)
     return spark.createDataFrame(counts, "dataset string, lines bigint")
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import export, refresh
-from blotter.operators import brief, detail, geo, metrics, normalize, quality, search, trends, warehouse
+from blotter.operators import (brief, detail, drift, geo, history, metrics, normalize, patterns, quality, search, trends,
+                               warehouse)
 from blotter.session import materialize, work_dir
 from blotter.functions import parse as P
 from blotter.sources import landing, pages, raw
@@ -32,6 +33,8 @@ PARITY_CUTOFF = "2026-12-25"
 DC_LAYERS_SINCE = "2024-06-01 00:00:00"
 REFRESH_DATE = "2026-12-30"
 UPSERT_CUTOFF = "2026-12-27"
+RESTART_DATE = "2026-12-31"
+SERIES_GAP_DAYS = 3
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -71,6 +74,16 @@ def dropped_raw_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     return normalize.dropped_raw_rows(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of)
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, field and landing date: how many values are filled, and how many no longer parse."""
+    return drift.feed_drift(_feeds(spark, data_dir))
+
+
+def incident_history(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Every version each incident has had in the fact table, to trace corrections and reproduce past reports."""
+    return history.incident_history(typed_feed_rows(spark, data_dir, as_of))
+
+
 # ---------------------------------------------------------------- metrics
 
 def daily_counts(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -245,6 +258,17 @@ def hotspot_intensity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     return geo.hotspot_intensity(hex_hotspots(spark, data_dir, as_of))
 
 
+# ---------------------------------------------------------------- patterns
+
+def priority_cases(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    days = patterns.PRIORITY_DAYS + patterns.CLUSTER_DAYS + 1
+    return patterns.priority_cases(incidents(spark, data_dir, as_of, days), as_of)
+
+
+def incident_series(spark: SparkSession, data_dir: str, as_of=AS_OF, gap_days: int = SERIES_GAP_DAYS) -> DataFrame:
+    return patterns.incident_series(incidents(spark, data_dir, as_of), as_of, gap_days)
+
+
 # ---------------------------------------------------------------- trends
 
 def _trends(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
@@ -376,6 +400,9 @@ REFERENCE_SQL: dict[str, tuple[str, dict]] = {
     "sorted_page": ("sorted_page", {"text": SEARCH_TEXT}),
     "case_suggestions": ("case_suggestions", {"query": CASE_QUERY}),
     "day_leaders": ("day_leaders", {}),
+    "incident_history": ("incident_history", {}),
+    "priority_cases": ("priority_cases", {}),
+    "incident_series": ("incident_series", {"gap_days": SERIES_GAP_DAYS}),
 }
 
 
@@ -398,11 +425,8 @@ def select_dc_layers(spark: SparkSession, data_dir: str, as_of=AS_OF, since: str
     return landing.select_dc_layers(catalog, P.timestamp_literal(since), as_of)
 
 
-def _records_to_land(spark: SparkSession, data_dir: str, as_of, run_date: str | None = None) -> DataFrame:
-    pg = _pages(spark, data_dir)
-    if run_date:
-        pg = pg.where(F.to_date("fetched_at") == F.lit(run_date).cast("date"))
-    return landing.records_to_land(pg, _jurisdictions(spark, data_dir),
+def _records_to_land(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    return landing.records_to_land(_pages(spark, data_dir), _jurisdictions(spark, data_dir),
                                    raw.read_table(spark, data_dir, "extract_cursors"),
                                    raw.read_table(spark, data_dir, "layer_catalog"), as_of)
 
@@ -446,7 +470,11 @@ def export_site_data(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: s
 def daily_digest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The one-row brief of the latest day, as the site export writes it."""
     fct = _stored_incidents(spark, data_dir, as_of)
-    return export.daily_digest(fct, materialize(brief.day_slices(fct, as_of)), _jurisdictions(spark, data_dir))
+    return export.daily_digest(fct, materialize(brief.day_slices(fct, as_of)), _jurisdictions(spark, data_dir), as_of)
+
+
+def _fetch_days(pg: DataFrame) -> list[str]:
+    return [r[0].isoformat() for r in pg.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF, run_date: str = REFRESH_DATE,
@@ -469,11 +497,26 @@ def refresh_history(spark: SparkSession, data_dir: str, as_of=AS_OF, root: str |
     if store.latest() is None:
         store.commit(warehouse.build_snapshot_rows(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of))
     pg = _pages(spark, data_dir)
-    days = [r[0].isoformat() for r in pg.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
     return refresh.refresh_history(spark, pg, _jurisdictions(spark, data_dir),
                                    raw.read_table(spark, data_dir, "extract_cursors"),
                                    raw.read_table(spark, data_dir, "layer_catalog"), _offense_map(spark, data_dir),
-                                   store, days, as_of, base)
+                                   store, _fetch_days(pg), as_of, base)
+
+
+def resume_from_store(spark: SparkSession, data_dir: str, as_of=AS_OF, restart_date: str = RESTART_DATE,
+                      root: str | None = None) -> DataFrame:
+    """Daily operation from an empty store, stopped before ``restart_date`` and carried on from the store alone.
+
+    Writes the site datasets from the stored fact table and returns what the store holds per source.
+    """
+    base = root or work_dir(spark, "operation")
+    pg, areas, days = _pages(spark, data_dir), _jurisdictions(spark, data_dir), _fetch_days(_pages(spark, data_dir))
+    for part in ([d for d in days if d < restart_date], [d for d in days if d >= restart_date]):
+        refresh.resume(spark, pg, areas, raw.read_table(spark, data_dir, "layer_catalog"), _offense_map(spark, data_dir),
+                       part, as_of, base)
+    facts = warehouse.SnapshotStore(spark, f"{base}/facts").read_or_empty().select(*normalize.FACT_COLUMNS)
+    export.export_site_data(spark, facts, areas, as_of, f"{base}/export")
+    return refresh.store_status(spark, areas, as_of, base)
 
 
 def upsert_incidents(spark: SparkSession, data_dir: str, as_of=AS_OF, cutoff: str = UPSERT_CUTOFF,

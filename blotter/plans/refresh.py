@@ -2,8 +2,8 @@
 
 One call processes the pages fetched on ``run_date``. Each source's run is
 decided on its own: a failed run lands nothing and keeps its cursor and fact
-rows, while the other sources proceed. Rows land before cursors are saved,
-and the fact snapshot is folded from the newly landed rows only.
+rows, while the other sources proceed. Cursors are saved only after their rows
+have landed and are in the fact table, which takes in the newly landed rows only.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions import parse as P
 from blotter.operators import normalize, warehouse
 from blotter.plans.export import export_site_data
-from blotter.sources import landing
+from blotter.session import materialize
+from blotter.sources import fs, landing
 from blotter.sources.raw import FEEDS, RAW_COLUMNS
 
 
@@ -24,6 +26,44 @@ def landed_as_raw(landed: DataFrame, feed: str) -> DataFrame:
                        F.date_format("extract_date", "yyyy-MM-dd").alias("extract_date"))
 
 
+def run_day(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame, layer_catalog: DataFrame,
+            offense_map: DataFrame, store: warehouse.SnapshotStore, run_date: str, as_of, root: str) -> DataFrame:
+    """Land one day's pages, measured from ``extract_cursors``, and fold them into the stored fact table.
+
+    Returns (source, status, landed_rows, cursor_at) per jurisdiction, stored;
+    status is NULL without pages. Saving the cursors is left to the caller, so
+    that a day which stopped half-way starts again from the old ones: it then
+    lands the same rows in place of the first ones and folds them in once more,
+    which changes nothing.
+    """
+    todays = landing.fetched_on(pages, run_date)
+    cursors = landing.saved_cursors(jurisdictions, extract_cursors, as_of)
+    judged = landing.judged_pages(todays)
+    runs = landing.page_runs(judged, layer_catalog, cursors, as_of)
+    failed = landing.run_status(runs).select("source", "failed")
+
+    landing_root, batch_name = f"{root}/landing", f"run-{run_date}"
+    landing.land(landing.new_records(todays, runs, cursors), landing_root, batch=batch_name)
+    landed = landing.read_landed_batch(store.spark, landing_root, batch_name)
+
+    batch = None
+    for feed in FEEDS:
+        typed = (normalize.normalize_feed(feed, landed_as_raw(landed, feed), offense_map, as_of)
+                 .where(F.col("drop_reason").isNull()).drop("drop_reason"))
+        batch = typed if batch is None else batch.unionByName(typed)
+    warehouse.upsert(store, batch)
+
+    status = (judged.select("source").distinct().join(failed, "source", "left")
+                    .select("source", F.when(F.col("failed") == 1, "failed").otherwise("ok").alias("status")))
+    new_cursors = landing.advance_cursors(landed, jurisdictions, extract_cursors, as_of)
+    return materialize(jurisdictions.select(F.col("jurisdiction").alias("source"))
+                       .join(status, "source", "left")
+                       .join(landing.landed_counts(landed), "source", "left")
+                       .join(new_cursors, "source", "left")
+                       .select("source", "status", F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
+                               "cursor_at"))
+
+
 def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
                   layer_catalog: DataFrame, offense_map: DataFrame, store: warehouse.SnapshotStore,
                   run_date: str, as_of, root: str, export: bool = True) -> DataFrame:
@@ -36,38 +76,56 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFram
     saved = cursor_store.read()
     if saved is not None:
         extract_cursors = landing.as_saved_cursors(saved)
-    todays = pages.where(F.to_date("fetched_at") == F.lit(run_date).cast("date"))
-    cursors = landing.saved_cursors(jurisdictions, extract_cursors, as_of)
-    runs = landing.page_runs(todays, layer_catalog, cursors, as_of)
-    status = landing.run_status(runs).groupBy("source").agg(F.max("failed").alias("failed"))
+    result = run_day(pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, run_date, as_of, root)
+    cursor_store.write(result.where(F.col("cursor_at").isNotNull()))
+    if export:
+        export_site_data(spark, store.read().select(*normalize.FACT_COLUMNS), jurisdictions, as_of, f"{root}/export")
+    return result.withColumn("status", F.coalesce("status", F.lit("ok")))
 
-    landing_root = f"{root}/landing"
-    landing.land(landing.records_to_land(todays, jurisdictions, extract_cursors, layer_catalog, as_of),
-                 landing_root, batch=f"run-{run_date}")
-    landed = landing.read_landed_batch(spark, landing_root, f"run-{run_date}")
 
-    cursor_store.write(landing.advance_cursors(landed, jurisdictions, extract_cursors, as_of))
-    new_cursors = cursor_store.read()
+RUN_LOG = "run_date date, source string, status string, landed_rows long, cursor_at timestamp_ntz"
 
-    batch = None
-    for feed in FEEDS:
-        typed = (normalize.normalize_feed(feed, landed_as_raw(landed, feed), offense_map, as_of)
-                 .where(F.col("drop_reason").isNull()).drop("drop_reason"))
-        batch = typed if batch is None else batch.unionByName(typed)
-    version = warehouse.upsert(store, batch)
-    fct = store.read(version).select(*normalize.FACT_COLUMNS)
-    if export:
-        export_site_data(spark, fct, jurisdictions, as_of, f"{root}/export")
 
-    counts = landing.landed_counts(landed)
-    return (jurisdictions.select(F.col("jurisdiction").alias("source"))
-                         .join(status, "source", "left")
-                         .join(counts, "source", "left")
-                         .join(new_cursors, "source", "left")
-                         .select("source",
-                                 F.when(F.col("failed") == 1, "failed").otherwise("ok").alias("status"),
-                                 F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
-                                 "cursor_at"))
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """What every finished run under ``root`` did, per day and source."""
+    if not fs.exists(spark, f"{root}/runs"):
+        return spark.createDataFrame([], RUN_LOG)
+    return spark.read.schema(RUN_LOG).parquet(f"{root}/runs").select("run_date", "source", "status", "landed_rows", "cursor_at")
+
+
+def resume(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, layer_catalog: DataFrame,
+           offense_map: DataFrame, run_dates: list[str], as_of, root: str) -> None:
+    """Run the days in order on nothing but what ``root`` holds, which may be nothing yet.
+
+    A day's log entry, written last, carries its cursors: one write both ends
+    the day and moves the cursors. Days with an entry are not run again.
+    """
+    store = warehouse.SnapshotStore(spark, f"{root}/facts")
+    done = {str(r.run_date) for r in run_log(spark, root).select("run_date").distinct().collect()}
+    for day in run_dates:
+        if day not in done:
+            cursors = run_log(spark, root).groupBy("source").agg(F.max("cursor_at").alias("cursor_at"))
+            (run_day(pages, jurisdictions, landing.as_saved_cursors(cursors), layer_catalog, offense_map, store, day,
+                     as_of, root)
+             .coalesce(1).write.mode("overwrite").parquet(f"{root}/runs/run_date={day}"))
+
+
+def store_status(spark: SparkSession, jurisdictions: DataFrame, as_of, root: str) -> DataFrame:
+    """Per jurisdiction: its runs by outcome, landed rows, cursor, stored incidents and their latest time."""
+    runs = run_log(spark, root).groupBy("source").agg(
+        F.count_if(F.col("status") == "ok").alias("ok_runs"), F.count_if(F.col("status") == "failed").alias("failed_runs"),
+        F.sum("landed_rows").alias("landed_rows"), F.max("cursor_at").alias("cursor_at"))
+    occurred = F.col("occurred_at")
+    facts = (warehouse.SnapshotStore(spark, f"{root}/facts").read_or_empty().groupBy(F.col("jurisdiction").alias("source"))
+             .agg(F.count(F.lit(1)).alias("incidents"),
+                  F.max(F.when(occurred <= P.timestamp_literal(as_of), occurred)).alias("latest_occurred_at")))
+
+    def number(name: str):
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    return (jurisdictions.select(F.col("jurisdiction").alias("source")).join(runs, "source", "left").join(facts, "source", "left")
+            .select("source", number("ok_runs"), number("failed_runs"), number("landed_rows"), "cursor_at",
+                    number("incidents"), "latest_occurred_at"))
 
 
 def refresh_history(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
@@ -82,9 +140,4 @@ def refresh_history(spark: SparkSession, pages: DataFrame, jurisdictions: DataFr
         (daily_refresh(spark, pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, run_date,
                        as_of, root, export=run_date == run_dates[-1])
          .coalesce(1).write.mode("overwrite").parquet(f"{root}/runs/run_date={run_date}"))
-    schema = "source string, status string, landed_rows long, cursor_at timestamp_ntz, run_date date"
-    if not run_dates:
-        return spark.createDataFrame([], schema).select("run_date", "source", "status", "landed_rows", "cursor_at")
-    return (spark.read.schema(schema).parquet(f"{root}/runs")
-            .where(F.col("run_date").cast("string").isin(run_dates))
-            .select("run_date", "source", "status", "landed_rows", "cursor_at"))
+    return run_log(spark, root).where(F.col("run_date").cast("string").isin(run_dates))

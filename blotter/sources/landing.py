@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import parse as P
+from blotter.session import materialize
 from blotter.sources import fs
 from blotter.sources.pages import (ARCGIS_FEEDS, ARCGIS_SCHEMA, SOCRATA_FEEDS, SOCRATA_SCHEMA, arcgis_bad,
                                    arcgis_fields, socrata_ok)
@@ -76,34 +77,40 @@ def cursor_value(fields: Column, cursor_field: Column, time_format: Column) -> C
     return F.when(time_format == "epoch_ms", P.epoch_timestamp(text)).otherwise(P.zoned_iso_timestamp(text))
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """Pages equal in source, endpoint, page number, fetch time and body count once.
+def fetched_on(pages: DataFrame, day: str) -> DataFrame:
+    """The pages fetched on one UTC date; a range on ``fetched_at`` lets the scan skip other days."""
+    start = F.lit(day).cast("date")
+    return pages.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.date_add(start, 1)))
 
-    Only a digest of the body is shuffled to find the duplicates.
+
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """Per page its run, a digest of its body and whether it failed.
+
+    Bodies are read once for this. The result, which holds none, is stored, so
+    that deciding which runs land does not read them again.
     """
-    keyed = pages.withColumn("_digest", F.sha2("body", 256))
-    keep = (keyed.groupBy("source", "endpoint", "page_no", "fetched_at", "_digest")
-                 .agg(F.min("page_id").alias("page_id"))
-                 .select("page_id"))
-    return keyed.join(keep, "page_id", "left_semi").drop("_digest")
+    failed = F.when(F.col("source").isin(*SOCRATA_FEEDS), ~socrata_ok(F.col("body"), F.col("http_status"))) \
+              .otherwise(arcgis_bad(F.col("body"), F.col("http_status")))
+    return materialize(pages.select("page_id", "source", "endpoint", "layer_id", "page_no", "fetched_at",
+                                    F.to_date("fetched_at").alias("extract_date"), F.sha2("body", 256).alias("digest"),
+                                    failed.alias("page_failed")))
 
 
-def page_runs(pages: DataFrame, layer_catalog: DataFrame, cursors: DataFrame, as_of) -> DataFrame:
-    """Pages that count, with their run's ``extract_date`` and whether the page failed.
+def page_runs(judged: DataFrame, layer_catalog: DataFrame, cursors: DataFrame, as_of) -> DataFrame:
+    """Pages that count: page_id, source, extract_date and page_failed.
 
-    dc pages count only from the yearly layers that can hold rows newer than
-    dc's cursor minus overlap.
+    Pages equal in source, endpoint, page number, fetch time and body count
+    once. dc pages count only from the yearly layers that can hold rows newer
+    than dc's cursor minus overlap.
     """
     dc_since = cursors.where(F.col("source") == "dc").select("since", F.lit(1).alias("_one"))
     catalog = layer_catalog.withColumn("_one", F.lit(1)).join(dc_since, "_one")
-    dc_layers = select_dc_layers(catalog, F.col("since"), as_of).select(F.col("layer_id").alias("_kept_layer"))
-    p = unique_pages(pages).withColumn("extract_date", F.to_date("fetched_at"))
-    dc_pages = p.where(F.col("source") == "dc").join(dc_layers, F.col("layer_id") == F.col("_kept_layer"),
-                                                    "left_semi")
-    counted = p.where(F.col("source") != "dc").unionByName(dc_pages)
-    failed = F.when(F.col("source").isin(*SOCRATA_FEEDS), ~socrata_ok(F.col("body"), F.col("http_status"))) \
-              .otherwise(arcgis_bad(F.col("body"), F.col("http_status")))
-    return counted.withColumn("page_failed", failed)
+    dc_layers = select_dc_layers(catalog, F.col("since"), as_of).select("layer_id")
+    first = F.min(F.struct("page_id", "layer_id", "extract_date", "page_failed")).alias("p")
+    unique = judged.groupBy("source", "endpoint", "page_no", "fetched_at", "digest").agg(first).select("source", "p.*")
+    dc_pages = unique.where(F.col("source") == "dc").join(dc_layers, "layer_id", "left_semi")
+    return (unique.where(F.col("source") != "dc").unionByName(dc_pages)
+                  .select("page_id", "source", "extract_date", "page_failed"))
 
 
 def run_status(runs: DataFrame) -> DataFrame:
@@ -111,28 +118,31 @@ def run_status(runs: DataFrame) -> DataFrame:
     return runs.groupBy("source", "extract_date").agg(F.max(F.col("page_failed").cast("int")).alias("failed"))
 
 
-def page_records(runs: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Records of the counted pages of runs that did not fail: source, extract_date, fields."""
     ok_runs = run_status(runs).where(F.col("failed") == 0).select("source", "extract_date")
-    good = runs.join(ok_runs, ["source", "extract_date"], "left_semi")
-    soc = (good.where(F.col("source").isin(*SOCRATA_FEEDS))
-               .select("source", "extract_date", F.explode(F.from_json("body", SOCRATA_SCHEMA)).alias("fields")))
-    arc = (good.where(F.col("source").isin(*ARCGIS_FEEDS))
-               .select("source", "extract_date", F.explode(F.from_json("body", ARCGIS_SCHEMA)["features"]).alias("f"))
-               .select("source", "extract_date", arcgis_fields(F.col("f"), F.col("source")).alias("fields")))
-    return soc.unionByName(arc)
+    good = runs.join(ok_runs, ["source", "extract_date"], "left_semi").select("page_id", "extract_date")
+    features = F.from_json("body", ARCGIS_SCHEMA)["features"]
+    records = F.when(F.col("source").isin(*SOCRATA_FEEDS), F.from_json("body", SOCRATA_SCHEMA)) \
+               .otherwise(F.transform(features, lambda f: arcgis_fields(f, F.col("source"))))
+    return (pages.select("page_id", "source", "body").join(good, "page_id")
+                 .select("source", "extract_date", F.explode(records).alias("fields")))
 
 
-def records_to_land(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
-                    layer_catalog: DataFrame, as_of) -> DataFrame:
+def new_records(pages: DataFrame, runs: DataFrame, cursors: DataFrame) -> DataFrame:
     """Records newer than their source's cursor minus overlap, from runs that did not fail."""
-    cursors = saved_cursors(jurisdictions, extract_cursors, as_of)
-    runs = page_runs(pages, layer_catalog, cursors, as_of)
-    recs = page_records(runs).join(cursors.select("source", "since", "cursor_field", "time_format"), "source")
+    recs = page_records(pages, runs).join(cursors.select("source", "since", "cursor_field", "time_format"), "source")
     value = cursor_value(F.col("fields"), F.col("cursor_field"), F.col("time_format"))
     return recs.where(value > F.col("since")).select("source", "extract_date", "fields")
 
 
+def records_to_land(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
+                    layer_catalog: DataFrame, as_of) -> DataFrame:
+    """The new records of all runs found in ``pages``."""
+    cursors = saved_cursors(jurisdictions, extract_cursors, as_of)
+    return new_records(pages, page_runs(judged_pages(pages), layer_catalog, cursors, as_of), cursors)
+
+
 def land(records: DataFrame, landing_root: str, batch: str) -> None:
     """Append records under ``source=/extract_date=/batch=``; replaying a batch replaces it."""
     (records.withColumn("batch", F.lit(batch))
