@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -19,8 +19,10 @@ from blotter.session import materialize
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS_PER_BAND = 32, 4
-#: Shingles that one task compares at a time; a larger cluster is cut into chunks that meet pairwise.
+#: Shingles that one task compares at a time; a cluster with more is crowded and cut into chunks.
 CHUNK_SHINGLES = 2_000_000
+#: Bytes of crowded clusters' centres that may be sent to every executor; beyond, they are shuffled to their members.
+BROADCAST_BYTES = 32_000_000
 #: Share of equal minima below which two sets cannot reach the threshold (over six standard errors off).
 LEAST_AGREEMENT = 0.5
 
@@ -82,17 +84,28 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         sets = [shingle_set(text) for text in texts(batch.column(2))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary()),
-             pa.array([signature(s).tobytes() for s in sets], pa.binary())],
-            ["doc_id", "cluster", "shingles", "minima"])
+            [*batch.columns[:2], pa.array([s.tobytes() for s in sets], pa.binary()),
+             pa.array([signature(s).tobytes() for s in sets], pa.binary()), *batch.columns[3:]],
+            ["doc_id", "cluster", "shingles", "minima", *batch.schema.names[3:]])
 
 
-def _links(sets: list[np.ndarray], minima: np.ndarray) -> np.ndarray:
+def _compared_with_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = []
+        for text, centre in zip(texts(batch.column("text")), texts(batch.column("shingles"))):
+            own, other = shingle_set(text), np.frombuffer(centre, np.uint64)
+            shared = len(np.intersect1d(own, other, assume_unique=True))
+            near.append(100 * shared >= SIMILAR_PERCENT * (len(own) + len(other) - shared))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(near, pa.bool_())], ["doc_id", "cluster", "centre", "near"])
+
+
+def _links(sets: list[np.ndarray], minima: np.ndarray, is_open: np.ndarray) -> np.ndarray:
     """For each set the position of the first set in its component, over all pairs at or above the threshold.
 
-    The set nearest to all others is compared first. What it links to is one
-    component already, so only the remaining sets need to be compared with
-    every other one.
+    Pairs without an open set are linked elsewhere. The set nearest to all
+    others is compared first. What it links to is one component already, so only
+    the remaining sets need to be compared with every other one, or only the
+    open ones if these are fewer.
     """
     size = np.array([len(s) for s in sets])
     token = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -116,7 +129,7 @@ def _links(sets: list[np.ndarray], minima: np.ndarray) -> np.ndarray:
     star = similar(hub)
     star[hub] = True
     component[star] = np.flatnonzero(star)[0]
-    for u in np.flatnonzero(~star):
+    for u in np.flatnonzero(~star if np.count_nonzero(~star) <= np.count_nonzero(is_open) else is_open):
         if np.count_nonzero((minima == minima[u]).mean(axis=1) >= LEAST_AGREEMENT) > 1:
             met = similar(u)
             met[u] = True
@@ -130,11 +143,52 @@ def _confirm(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("doc_id")
     ids = rows.doc_id.to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
-    first = _links(sets, np.stack([np.frombuffer(m, np.uint32) for m in rows.minima]))
+    first = _links(sets, np.stack([np.frombuffer(m, np.uint32) for m in rows.minima]), rows.open.to_numpy(bool))
     linked = first != np.arange(len(ids))
     return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
 
 
+def _around_centres(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``doc_id``, ``cluster``, ``n_shingles``, ``centre`` and ``near`` (linked to it) of each member of a crowded cluster.
+
+    The centre is the member that meets most others in its bands.
+    """
+    crowded = materialize(clusters.groupBy("cluster").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > CHUNK_SHINGLES))
+    members = materialize(clusters.join(broadcast_if_small(crowded.select("cluster")), "cluster"))
+    banded = (classes.select("doc_id", "bands").join(broadcast_if_small(members.select("doc_id", "cluster")), "doc_id")
+              .select("cluster", "doc_id", F.explode("bands").alias("band")))
+    met = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")), "band").groupBy("cluster", "doc_id").agg(F.sum("n").alias("n"))
+    centres = materialize(met.groupBy("cluster").agg(F.max_by("doc_id", F.struct("n", "doc_id")).alias("doc_id"))
+                          .join(members, ["cluster", "doc_id"]))
+    n_bytes = 8 * (centres.agg(F.sum("n_shingles")).first()[0] or 0)
+    sets = (docs.join(broadcast_if_small(centres.select("doc_id", "cluster")), "doc_id").select("doc_id", "cluster", "text")
+            .mapInArrow(_with_shingles, "doc_id long, cluster long, shingles binary, minima binary")
+            .groupBy("cluster").agg(F.first("doc_id").alias("centre"), F.first("shingles").alias("shingles")))
+    compared = (docs.join(broadcast_if_small(members), "doc_id").join(F.broadcast(sets) if n_bytes <= BROADCAST_BYTES else sets, "cluster")
+                .select("doc_id", "cluster", "centre", "text", "shingles")
+                .mapInArrow(_compared_with_centre, "doc_id long, cluster long, centre long, near boolean"))
+    near = compared.groupBy("doc_id", "cluster", "centre").agg(F.bool_and("near").alias("near"))
+    return materialize(near.join(members, ["doc_id", "cluster"]))
+
+
+def _to_compare(clusters: DataFrame, around: DataFrame) -> DataFrame:
+    """``doc_id``, ``cluster``, whether it is open, and the cluster's number of open and of other chunks.
+
+    Members linked to the centre of a crowded cluster are one component already.
+    The others are open: they still have to meet every member. Where none is
+    open, nothing is left to compare.
+    """
+    def chunks(of) -> Column:
+        return F.ceil(F.coalesce(F.sum(F.when(of, F.col("n_shingles"))), F.lit(0)) / CHUNK_SHINGLES).cast("int")
+
+    cut = materialize(around.groupBy("cluster").agg(chunks(~F.col("near")).alias("n_open"), chunks(F.col("near")).alias("n_near")))
+    return (clusters.join(broadcast_if_small(around.where("near").select("doc_id", "near")), "doc_id", "left")
+            .join(broadcast_if_small(cut), "cluster", "left")
+            .select("doc_id", "cluster", F.col("near").isNull().alias("open"), F.coalesce("n_open", F.lit(1)).alias("n_open"),
+                    F.coalesce("n_near", F.lit(0)).alias("n_near"))
+            .where("n_open > 0"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
@@ -149,8 +203,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Equal sets collapse to one representative before anything is compared.
     Representatives that share a band of minima form candidate clusters; within
     a cluster, links are confirmed on the full sets. Only chains of links leave
-    a task, never all pairs, and a cluster too large for one task is cut into
-    chunks that meet pairwise.
+    a task, never all pairs. In a cluster too large for one task, every member is
+    first compared with the cluster's centre; those not linked to it are then cut
+    into chunks, and each chunk meets all chunks of the cluster.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = materialize(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, bands array<long>"))
@@ -161,19 +216,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     clusters = materialize(connected_components(banded.join(shared, "band").select("doc_id", "hub"))
-                           .join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
-
-    chunks = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("n_chunks"))
-    members = broadcast_if_small(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
-    large = chunks.where("n_chunks > 1").select(F.col("component").alias("cluster"), "n_chunks")
-    sets = docs.join(members, "doc_id").select("doc_id", "cluster", "text").mapInArrow(
-        _with_shingles, "doc_id long, cluster long, shingles binary, minima binary")
-    tiled = (sets.join(large, "cluster", "left")
-             .withColumn("chunk", F.expr("pmod(xxhash64(doc_id), coalesce(n_chunks, 1))"))
-             .withColumn("other", F.explode(F.expr("sequence(0, coalesce(n_chunks, 1) - 1)")))
-             .select("doc_id", "cluster", "shingles", "minima", F.least("chunk", "other").alias("i"),
+                           .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+                           .join(classes.select("doc_id", "n_shingles"), "doc_id"))
+
+    around = _around_centres(docs, classes, clusters)
+    members = broadcast_if_small(materialize(_to_compare(clusters, around)))
+    sets = docs.join(members, "doc_id").select("doc_id", "cluster", "text", "open", "n_open", "n_near").mapInArrow(
+        _with_shingles, "doc_id long, cluster long, shingles binary, minima binary, open boolean, n_open int, n_near int")
+    # Chunks of open members are numbered first.
+    tiled = (sets.withColumn("chunk", F.expr("if(open, pmod(xxhash64(doc_id), n_open), n_open + pmod(xxhash64(doc_id), n_near))"))
+             .withColumn("other", F.explode(F.expr("sequence(0, n_open - 1 + if(open, n_near, 0))")))
+             .select("doc_id", "cluster", "shingles", "minima", "open", F.least("chunk", "other").alias("i"),
                      F.greatest("chunk", "other").alias("j")))
-    links = tiled.groupBy("cluster", "i", "j").applyInPandas(_confirm, "a long, b long")
+    links = (tiled.groupBy("cluster", "i", "j").applyInPandas(_confirm, "a long, b long")
+             .union(around.where("near").select("doc_id", "centre")))
 
     reached = connected_components(links).withColumnRenamed("node", "first_id")
     return (sketches.join(classes.select("digest", F.col("doc_id").alias("first_id")), "digest", "left")

@@ -42,6 +42,19 @@ def test_a_cluster_cut_into_chunks_keeps_its_links(spark, monkeypatch):
     assert got == components_by_hand(rows)
 
 
+def test_members_far_from_the_centre_of_a_crowded_cluster_keep_their_links(spark, monkeypatch):
+    # A chain of ever more edited copies with a family of near copies around two of its links, and one lone relative.
+    chain = [edited(prose(4, 120), range(3, 3 + 9 * k, 9)) for k in range(12)]
+    rows = [(500 - k, text) for k, text in enumerate(chain)]
+    rows += [(600 + 10 * k + n, edited(chain[k], [113 + n])) for k in (0, 9) for n in range(5)]
+    rows += [(700, edited(prose(4, 120), range(0, 120, 12))), (701, edited(prose(4, 120), range(0, 120, 12))), (702, prose(5))]
+    expected = components_by_hand(rows)
+    for size in (250, 600, 1500):
+        monkeypatch.setattr(nd, "CHUNK_SHINGLES", size)
+        got = {r.doc_id: r.component_id for r in nd.near_duplicates(frame(spark, rows)).collect()}
+        assert got == expected
+
+
 def test_odd_rows(spark):
     got = nd.near_duplicates(odd_documents(spark)).collect()
     assert len(got) == 10 and all(r.kept for r in got)
