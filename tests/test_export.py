@@ -1,8 +1,10 @@
 """Site export: six JSON-lines datasets with explicit nulls, swapped in by a marker."""
 
+import datetime as dt
 import json
 import os
 
+from blotter.operators import brief
 from blotter.plans import export
 from tests import factories as fx
 
@@ -36,3 +38,28 @@ def test_empty_fact_table_gives_an_empty_brief(spark, scratch):
                 if f.endswith(".json"))
     digest = json.loads(open(path).readline())
     assert digest["latest_day"] is None and digest["bullets"] == ["No data available yet."]
+
+
+def test_digest_holds_every_list_of_the_latest_day(spark):
+    day = dt.datetime(2026, 12, 31, 9)
+    usual = [{"offense_category": "violent", "occurred_at": day - dt.timedelta(days=7 * k)} for k in range(1, 9) for _ in range(4)]
+    today = [{"offense_category": "violent", "occurred_at": day} for _ in range(8)]
+    today += [{"jurisdiction": "dc", "offense_category": "property", "occurred_at": day, "severity_weight": 5} for _ in range(2)]
+    today += [{"jurisdiction": "dc", "offense_category": "homicide", "occurred_at": day, "severity_weight": 10, "method": "KNIFE"}]
+    fct = fx.facts(spark, usual + today)
+    digest = export.daily_digest(fct, brief.day_slices(fct, fx.AS_OF), fx.jurisdictions(spark), fx.AS_OF).collect()
+    assert len(digest) == 1
+    digest = digest[0].asDict(recursive=True)
+
+    assert (digest["latest_day"], digest["total"], digest["prev_day_total"]) == ("2026-12-31", 11, 0)
+    assert digest["trailing_avg_same_weekday"] == 4.0
+    assert [(r["name"], r["count"]) for r in digest["by_jurisdiction"]] == [("moco", 8), ("dc", 3)]
+    assert [(r["name"], r["count"]) for r in digest["by_category"]] == [("violent", 8), ("property", 2), ("homicide", 1)]
+    assert [r["severity_weight"] for r in digest["notable"]] == [10, 5, 5, 1, 1, 1]
+    assert digest["notable"][0]["offense_category"] == "homicide" and digest["notable"][0]["method"] == "KNIFE"
+    # Days without incidents are left out.
+    assert [(r["date"], r["count"]) for r in digest["last14"]] == [("2026-12-24", 4), ("2026-12-31", 11)]
+    assert [(r["jurisdiction"], r["offense_category"], r["count"], r["baseline"], r["ratio"], r["direction"])
+            for r in digest["signals"]] == [("moco", "violent", 8, 4.0, 2.0, "spike")]
+    assert digest["bullets"][0].startswith("11 incidents were reported on Thursday, December 31")
+    assert any("homicide" in line.lower() for line in digest["bullets"])
