@@ -73,11 +73,11 @@ def read_back(ids: np.ndarray, mask: np.ndarray, tokenizer: Tokenizer) -> tuple[
 
 
 def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[tuple[str, str]]]]:
-    """Whole conversations from rows sorted by conversation, which may go on in the next batch."""
+    """Whole conversations from rows sorted by conversation, which may go on in the next batch; a row without one stands alone."""
     current, turns = None, []
     for batch in batches:
         for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
-            if turns and conv != current:
+            if turns and (conv is None or conv != current):
                 yield current, turns
                 turns = []
             current = conv
@@ -113,8 +113,8 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
 
     ``turns`` has conv_id, turn, role and text. Turns go by number, null first;
     equal numbers go by role, then text, and repeated rows repeat. A null role
-    or text counts as empty. Rows without a conv_id form one conversation.
-    Other columns are not read. ``tokenizer`` is the path of a byte-level
+    or text counts as empty. Each row without a conv_id is a conversation of its
+    own, since nothing tells which belong together. Other columns are not read. ``tokenizer`` is the path of a byte-level
     tokenizer file that every executor can read.
 
     Control strings inside texts are escaped, so that what a user types never
@@ -123,7 +123,9 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     """
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.col("role").cast("string").alias("role"),
                         F.col("text").cast("string").alias("text"))
-    return (rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    # Rows without a conversation are spread by all they hold.
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    return (rows.repartition("conv_id", alone).sortWithinPartitions("conv_id", "turn", "role", "text")
             .select("conv_id", "role", "text")
             .mapInArrow(_format(tokenizer), "conv_id long, formatted string, token_ids array<int>, loss_mask array<boolean>"))
 
