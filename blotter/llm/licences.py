@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -47,7 +48,11 @@ UNKNOWN_PARAGRAPHS = 4_000
 MISSED_SHARE = 0.01
 #: Share of a template's words, in order, that a paragraph must hold to be confirmed.
 CONFIRMED_SHARE = 0.8
+#: Words of adjacent lines that are judged together: twice the longest template, as lines may begin before and end after it.
+RUN_WORDS = 2 * max(len(alnum_words(t.encode())) for _, t in TEMPLATES)
 _COPIES, _STEPS = 60, 300
+# Comment marks made of letters; others separate words anyway.
+_COMMENT = re.compile(rb"(?i)^\s*(?:rem|dnl)\b")
 
 
 class Model(NamedTuple):
@@ -131,19 +136,39 @@ def _confirmed(words: list[bytes], family: str) -> float:
 
 
 def notices(text: bytes, model: Model) -> list[tuple[str, int]]:
-    """Licence family and line number of each paragraph that is a confirmed notice."""
-    found = []
+    """Licence family and first line number of each confirmed notice.
+
+    A notice may be wrapped, so every single line and every run of adjacent
+    lines with words is judged. Of runs that overlap, the one that holds most of
+    a template counts, and the shortest of these.
+    """
     if model.anchors.isdisjoint(alnum_words(text)):
-        return found
-    for line, paragraph in enumerate(text.split(b"\n")):
-        words = alnum_words(paragraph)
-        if model.anchors.isdisjoint(words):
-            continue
-        chance = _chances(model.weights[[model.gram[g] for g in model.gram.keys() & _grams(words)] + [-1]].sum(axis=0))
-        best = int(chance[1:].argmax()) + 1
-        if chance[best] >= model.least and _confirmed(words, model.families[best]) >= CONFIRMED_SHARE:
-            found.append((model.families[best], line))
-    return found
+        return []
+    lines = [alnum_words(_COMMENT.sub(b"", line)) for line in text.split(b"\n")]
+    runs = []
+    for first in range(len(lines)):
+        words: list[bytes] = []
+        for last in range(first, len(lines)):
+            if not lines[last] or words and len(words) + len(lines[last]) > RUN_WORDS:
+                break
+            words = words + lines[last]
+            if not model.anchors.isdisjoint(words) and (judged := _judged(words, model)):
+                runs.append((-judged[1], last - first, first, judged[0]))
+    found: dict[int, str] = {}
+    taken: set[int] = set()
+    for _, more, first, family in sorted(runs):
+        if taken.isdisjoint(range(first, first + more + 1)):
+            taken.update(range(first, first + more + 1))
+            found[first] = family
+    return [(found[line], line) for line in sorted(found)]
+
+
+def _judged(words: list[bytes], model: Model) -> tuple[str, float] | None:
+    """The family of a paragraph that is a confirmed notice, and the share of its template that it holds."""
+    chance = _chances(model.weights[[model.gram[g] for g in model.gram.keys() & _grams(words)] + [-1]].sum(axis=0))
+    best = int(chance[1:].argmax()) + 1
+    share = _confirmed(words, model.families[best]) if chance[best] >= model.least else 0.0
+    return (model.families[best], share) if share >= CONFIRMED_SHARE else None
 
 
 def _scan(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -159,8 +184,8 @@ def _scan(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch
 def licence_notices(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``notices`` (licence, line) for every row of ``docs`` (doc_id, text).
 
-    Every line of every text is classified. One that is like no known licence,
-    or that holds too little of the predicted family's template, is not
+    Every line of every text is classified, and so are adjacent lines together,
+    as notices are often wrapped. One that is like no known licence, or that holds too little of the predicted family's template, is not
     reported. A text that is null or empty has no notice; other columns are not
     read. The unknown class is learned from first lines of about
     ``UNKNOWN_PARAGRAPHS`` documents that name no licence.
