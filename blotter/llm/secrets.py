@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from blotter.llm.frames import hashed_sample
 from blotter.session import materialize
 
-#: A token of this many characters or more may be a secret.
-TOKEN = r"[A-Za-z0-9_+/=\-]{16,}+"
+#: A token of this many characters or more may be a secret. An equals sign belongs to it as padding only, not before a value.
+TOKEN = r"""[A-Za-z0-9_+/\-]{16,}+(?:={1,2}+(?!["'`]?[A-Za-z0-9_+/$\-]))?+"""
 #: Characters before and after a token that are looked at.
 AROUND = 40
 #: About how many labelled findings of each kind are learned from.
@@ -42,8 +42,15 @@ def candidates(docs: DataFrame) -> DataFrame:
                          ).where(F.col("text").rlike(TOKEN))
     between = tokens.select("key", "path", F.regexp_extract_all("text", F.lit(f"({TOKEN})")).alias("token"),
                             F.split("text", TOKEN, -1).alias("gap"))
+
+    def piece(pieces: str, i: Column) -> Column:
+        return F.coalesce(F.get(pieces, i), F.lit(""))
+
+    # A neighbouring token is part of the surroundings: it may be the name that this one is assigned to.
     rows = F.transform("token", lambda t, i: F.struct(
-        t.alias("token"), F.right(F.get("gap", i), F.lit(AROUND)).alias("before"), F.left(F.get("gap", i + 1), F.lit(AROUND)).alias("after")))
+        t.alias("token"),
+        F.right(F.concat(piece("gap", i - 1), piece("token", i - 1), piece("gap", i)), F.lit(AROUND)).alias("before"),
+        F.left(F.concat(piece("gap", i + 1), piece("token", i + 1), piece("gap", i + 2)), F.lit(AROUND)).alias("after")))
     return between.select("key", "path", F.explode(rows).alias("c")).select("key", "path", "c.*").distinct()
 
 

@@ -21,6 +21,14 @@ def test_masks_secrets_and_nothing_else(spark):
         assert texts[k] == (text.replace(key(k), "[secret]") if k < 100 else text)
 
 
+def test_masks_values_of_environment_variables(spark):
+    # Made-up credentials in the forms of env files and shell lines.
+    forms = ["export API_KEY={}", 'AWS_SECRET_ACCESS_KEY="{}"', "SERVICE_ACCOUNT_TOKEN={}", "{} is the commit"]
+    rows = [(k, f"{prose(k)}\n{forms[k % 4].format(key(k))}\n{prose(k + 1)}") for k in range(80)]
+    texts = {r.doc_id: r.text for r in secrets.redacted(frame(spark, rows)).collect()}
+    assert texts == {k: text if k % 4 == 3 else text.replace(key(k), "[secret]") for k, text in rows}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert sorted(map(str, secrets.redacted(docs).collect())) == sorted(map(str, docs.collect()))
