@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import broadcast_if_small, without
+from blotter.llm.frames import broadcast_if_small
 from blotter.llm.words import texts
 from blotter.session import materialize
 
@@ -173,9 +173,8 @@ def held_out():
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """``docs`` less those whose language cannot be told, by a model learned from their own ``lang`` values."""
-    found = identify(docs, fit(docs.where(~held_out())))
-    return without(docs, materialize(found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id")))
+    """``docs`` less those whose language cannot be told: texts that are null or have no letter."""
+    return docs.where(F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)))
 
 
 def documents_language(spark, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from blotter.llm import language
-from tests.llm.rows import no_documents, odd_documents
+from tests.llm.rows import frame, no_documents, odd_documents, prose
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -29,3 +29,8 @@ def test_odd_rows(spark):
     assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
     kept = language.with_language(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 4, 4, 5, 6, 7]
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = frame(spark, [(1, prose(1)), (2, prose(2)), (3, "12 34"), (4, None), (None, prose(3))])
+    assert sorted((r.doc_id or 0, r.lang) for r in language.with_language(docs).collect()) == [(0, None), (1, None), (2, None)]
