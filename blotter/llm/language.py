@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.llm.frames import broadcast_if_small
 from blotter.llm.words import texts
@@ -132,6 +133,16 @@ def fit(labelled: DataFrame) -> Model | None:
     return Model.of(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
 
 
+def _relabel(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = model.value
+        for batch in batches:
+            langs = [known.languages[int(known.code_lengths(t).argmin())] for t in texts(batch.column("text"))]
+            columns = [pa.array(langs, pa.string()) if n == "lang" else c for n, c in zip(batch.schema.names, batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+    return relabel
+
+
 def _predict(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
@@ -173,8 +184,17 @@ def held_out():
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """``docs`` less those whose language cannot be told: texts that are null or have no letter."""
-    return docs.where(F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)))
+    """``docs`` with the language of each text in ``lang``, by a model learned from their own ``lang`` values.
+
+    Texts that are null or have no letter are dropped. If no row has a ``lang``
+    to learn from, the others stay as they are.
+    """
+    docs = docs.where(F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)))
+    model = fit(docs.where(~held_out()))
+    if model is None:
+        return docs
+    schema = StructType([StructField(f.name, StringType() if f.name == "lang" else f.dataType) for f in docs.schema])
+    return docs.mapInArrow(_relabel(docs.sparkSession.sparkContext.broadcast(model)), schema)
 
 
 def documents_language(spark, data_dir: str) -> DataFrame:

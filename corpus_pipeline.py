@@ -13,7 +13,7 @@ from blotter.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Put each text's language into ``lang``; drop documents whose language cannot be told."""
     return with_language(docs)
 
 

@@ -28,9 +28,17 @@ def test_odd_rows(spark):
     untaught = language.identify(docs, language.fit(no_documents(spark))).collect()
     assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
     kept = language.with_language(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 4, 4, 5, 6, 7]
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 4, 5, 6, 7]
 
 
 def test_texts_stay_when_no_language_is_known(spark):
     docs = frame(spark, [(1, prose(1)), (2, prose(2)), (3, "12 34"), (4, None), (None, prose(3))])
     assert sorted((r.doc_id or 0, r.lang) for r in language.with_language(docs).collect()) == [(0, None), (1, None), (2, None)]
+
+
+def test_null_and_wrong_languages_are_replaced(spark):
+    rows = [(k, prose(k) if k % 2 else prose(k).upper(), "low" if k % 2 else "high", "a") for k in range(60)]
+    # Nothing is learned from 106, which is held out.
+    wrong = [(101, prose(101), None, "a"), (106, prose(102).upper(), "low", "a"), (None, prose(103), "high", "a")]
+    got = {r.doc_id: r.lang for r in language.with_language(frame(spark, rows + wrong)).collect()}
+    assert got == {**{k: lang for k, _, lang, _ in rows}, 101: "low", 106: "high", None: "low"}
