@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import without
+from blotter.llm.frames import content_key, without
 from blotter.llm.words import alnum_words, hashes, texts
 from blotter.session import materialize
 
@@ -192,7 +192,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a passage of ``benchmark``."""
-    return without(docs, materialize(benchmark_matches(docs, benchmark).where("n_hit > 0").select("doc_id")))
+    found = benchmark_matches(docs.select(content_key().alias("doc_id"), "text"), benchmark)
+    return without(docs, materialize(found.where("n_hit > 0").select(F.col("doc_id").alias("key"))))
 
 
 def documents_benchmark_matches(spark, data_dir: str) -> DataFrame:

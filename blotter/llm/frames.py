@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import materialize
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -17,9 +19,25 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(keys) if keys.limit(max_rows + 1).count() <= max_rows else keys
 
 
+def content_key() -> Column:
+    """Names a row by its id and text, so that rows without an id, or that share one, can be told apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less those whose ``doc_id`` is in ``rejected``; a document without an id stays."""
-    return docs.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less those whose ``content_key`` is a ``key`` of ``rejected``."""
+    rows = docs.select(F.struct("*").alias("doc"), content_key().alias("key"))
+    return rows.join(broadcast_if_small(rejected.select("key")), "key", "left_anti").select("doc.*")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each id and text. Only rows that repeat are shuffled."""
+    repeated = materialize(docs.select(content_key().alias("key")).groupBy("key").count().where("count > 1").select("key"))
+    if repeated.isEmpty():
+        return docs
+    rows = docs.select(F.struct("*").alias("doc"), content_key().alias("key")).join(broadcast_if_small(repeated), "key")
+    first = rows.groupBy("key").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    return without(docs, repeated).union(first.select("doc.*"))
 
 
 def hashed_sample(rows: DataFrame, n: int, *columns: str) -> DataFrame:

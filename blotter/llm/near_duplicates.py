@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from blotter.llm.components import connected_components
-from blotter.llm.frames import broadcast_if_small, without
+from blotter.llm.frames import broadcast_if_small, content_key, without, without_repeats
 from blotter.llm.words import MIX, hashes, spaced_words, texts
 from blotter.session import materialize
 
@@ -240,8 +240,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near-duplicates."""
-    return without(docs, materialize(near_duplicates(docs).where("not kept").select("doc_id")))
+    """``docs`` with one row, that of the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by id and text, so those without an id, or that share
+    one, are compared like all others. A row without an id is kept only if its
+    group has none with an id.
+    """
+    docs = without_repeats(docs)
+    keyed = docs.select(content_key().alias("key"), F.col("doc_id").cast("long").alias("id"))
+    found = materialize(near_duplicates(docs.select(content_key().alias("doc_id"), "text"))
+                        .select(F.col("doc_id").alias("key"), "component_id"))
+    grouped = found.join(found.where("key != component_id").select("component_id").distinct(), "component_id", "left_semi")
+    kept = (grouped.join(keyed, "key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select("first.key"))
+    return without(docs, materialize(grouped.select("key").join(kept, "key", "left_anti")))
 
 
 def documents_near_duplicates(spark, data_dir: str) -> DataFrame:

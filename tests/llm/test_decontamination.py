@@ -29,3 +29,10 @@ def test_odd_rows(spark):
     assert dc.benchmark_matches(no_documents(spark), benchmark(spark, [(1, "a b")])).count() == 0
     kept = dc.decontaminated(docs.where("doc_id != 6 or doc_id is null"), benchmark(spark, [(1, "a")]))
     assert kept.columns == docs.columns and kept.count() == 8
+
+
+def test_documents_are_rejected_by_what_they_hold(spark):
+    item = prose(50, 30)
+    docs = frame(spark, [(None, item), (None, prose(1)), (4, item), (4, prose(2))])
+    kept = dc.decontaminated(docs, benchmark(spark, [(1, item)]))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, prose(1)), (4, prose(2))}

@@ -67,7 +67,14 @@ def test_one_of_each_keeps_all_columns(spark):
     docs = frame(spark, [(1, prose(1)), (2, prose(1)), (3, prose(2)), (None, prose(1))])
     kept = nd.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [1, 3]
+
+
+def test_one_of_each_tells_rows_apart_without_ids(spark):
+    rows = [(None, prose(1)), (None, prose(1)), (None, edited(prose(1), [3])), (5, prose(2)), (5, prose(2)), (5, prose(3)), (9, prose(3)), (2, prose(4))]
+    kept = sorted((r.doc_id or 0, r.text) for r in nd.one_of_each(frame(spark, rows)).collect())
+    assert len(kept) == 4 and kept[0][0] == 0
+    assert kept[1:] == sorted([(2, prose(4)), (5, prose(2)), (5, prose(3))])
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
