@@ -29,6 +29,17 @@ def test_masks_values_of_environment_variables(spark):
     assert texts == {k: text if k % 4 == 3 else text.replace(key(k), "[secret]") for k, text in rows}
 
 
+def test_masks_short_and_dotted_values_of_credentials(spark):
+    # Made-up credentials, and what stands in their place in code.
+    secret = [('password = "{}" # Tr0ub', "Tr0ub4dor&3"), ("DB_PASSWORD={}", "hunter"), ('{{"pwd": "{}", "a": 1}}', 'x y\\"7'), ("api_key: '{}'", "a1"),
+              ("Authorization: Bearer {}", f"{key(1)}.{key(2)}.{key(3)}"), ("LONG_SERVICE_ACCOUNT_TOKEN={}", "ab.12")]
+    plain = ["password: string", "token = next(tokens1)", "max_tokens = 512", "Token::parse2", "password = $SECRET1", 'password = ""', "the token: a word"]
+    rows = [(k, form.format(value) + f"\n{prose(k)} a1") for k, (form, value) in enumerate(secret)]
+    rows += [(100 + k, text) for k, text in enumerate(plain)] + [(200 + k, f"{prose(k)} {key(k)}") for k in range(20)]
+    texts = {r.doc_id: r.text for r in secrets.redacted(frame(spark, rows)).collect()}
+    assert texts == {k: secret[k][0].format("[secret]") + f"\n{prose(k)} a1" if k < 100 else text for k, text in rows}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert sorted(map(str, secrets.redacted(docs).collect())) == sorted(map(str, docs.collect()))
