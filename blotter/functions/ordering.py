@@ -24,8 +24,8 @@ _LOCAL_BITS = 33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position in ``order``, which must be a total order."""
+                  partitions: int | None = None, dtype: str = "int") -> DataFrame:
+    """Add a 1-based position in ``order``, which must be a total order. Over two billion rows need ``dtype`` long."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n, *order)
@@ -40,5 +40,5 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                     .select("_part", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset")))
     return (ranged.withColumn("_part", part).withColumn("_local", local)
                   .join(F.broadcast(counts), "_part")
-                  .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+                  .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(dtype))
                   .drop("_mid", "_part", "_local", "_offset"))
