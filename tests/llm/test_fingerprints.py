@@ -31,7 +31,7 @@ def test_only_telling_words_count(spark):
     words = [h for slot in lexicon.first().lexicon for h in slot]
     named = spark.createDataFrame([(common,), (rare,), (prose(0, 40).split()[0],)], "w string").select(F.xxhash64("w")).collect()
     assert [n[0] in words for n in named] == [False, True, True]
-    other = frame(spark, [(1, texts[0]), (2, texts[0].replace(common, "")), (3, texts[0] + " unheard-of"), (4, texts[0] + f" {rare}")])
+    other = frame(spark, [(1, texts[0]), (2, texts[0].replace(common, "")), (3, texts[0] + " unheard"), (4, texts[0] + f" {rare}")])
     found = [r.f for r in fp.with_fingerprints(other, lexicon, f="text").orderBy("doc_id").collect()]
     assert found[0] == found[1] == found[2] != found[3]
 
