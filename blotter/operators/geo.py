@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions import h3
 from blotter.functions import numeric as N
 from blotter.functions import parse as P
 
@@ -22,6 +23,8 @@ ORIGIN_LON = -77.05
 KM_PER_DEG_LAT = 110.574
 KM_PER_DEG_LON = 111.320 * math.cos(math.radians(ORIGIN_LAT))
 EDGE_KM = 0.534
+H3_RESOLUTION = 8
+"""H3 cells of this resolution are about as large as this module's own."""
 WINDOWS = (7, 30)
 INTENSITY_EXPONENT = 0.6
 
@@ -56,17 +59,22 @@ def hex_vertices(q: Column, r: Column, edge_km: float = EDGE_KM) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(5)), corner)
 
 
-def hotspot_rows(fct: DataFrame, as_of) -> DataFrame:
-    """Geocoded rows in [as_of - 30 d, as_of + 1 d], one per window they belong to, with their cell."""
+def recent_geocoded(fct: DataFrame, as_of) -> DataFrame:
+    """Geocoded rows in [as_of - 30 d, as_of + 1 d], one per window they belong to."""
     t = P.timestamp_literal(as_of)
     occ = F.col("occurred_at")
     age = F.datediff(F.to_date(t), F.to_date(occ))
-    q, r = hex_cell(F.col("latitude"), F.col("longitude"))
     windows = F.filter(F.array(*[F.when(age <= w, F.lit(w)) for w in WINDOWS]), lambda x: x.isNotNull())
     return (fct.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                       & (occ >= F.timestamp_add("DAY", F.lit(-max(WINDOWS)), t))
                       & (occ <= F.timestamp_add("DAY", F.lit(1), t)))
-               .select(F.explode(windows).alias("window"), q.alias("hex_q"), r.alias("hex_r"), "offense_category"))
+               .select(F.explode(windows).alias("window"), "latitude", "longitude", "offense_category"))
+
+
+def hotspot_rows(fct: DataFrame, as_of) -> DataFrame:
+    """Recent geocoded rows with their cell."""
+    q, r = hex_cell(F.col("latitude"), F.col("longitude"))
+    return recent_geocoded(fct, as_of).select("window", q.alias("hex_q"), r.alias("hex_r"), "offense_category")
 
 
 def hex_hotspots(fct: DataFrame, as_of) -> DataFrame:
@@ -90,3 +98,21 @@ def hotspot_intensity(hotspots: DataFrame) -> DataFrame:
     top = F.max("count").over(Window.partitionBy("window"))
     return hotspots.select("window", "hex_q", "hex_r", "count",
                            F.pow(F.col("count") / top, INTENSITY_EXPONENT).alias("intensity"))
+
+
+def hotspot_cells_h3(fct: DataFrame, as_of) -> DataFrame:
+    """Count, most frequent category and outline per window and H3 cell, to join with other data on that grid.
+
+    Coordinates outside the Earth's range are left out. Equal coordinates are counted
+    before their cell is looked up, so a busy address costs one lookup.
+    """
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    places = (recent_geocoded(fct, as_of).where(on_earth).groupBy("window", "latitude", "longitude", "offense_category")
+              .agg(F.count(F.lit(1)).alias("n")))
+    per_category = (h3.with_cell(places, "latitude", "longitude", H3_RESOLUTION).groupBy("window", "cell", "offense_category")
+                    .agg(F.sum("n").alias("n"), F.min(F.struct("latitude", "longitude")).alias("at")))
+    cells = per_category.groupBy("window", "cell").agg(
+        F.sum("n").alias("count"), F.max_by("offense_category", F.struct("n", "offense_category")).alias("top_category"),
+        F.min("at").alias("at")).select("window", "cell", "count", "top_category", "at.*")
+    return (h3.with_outline(cells, "latitude", "longitude", H3_RESOLUTION)
+            .select(F.col("window").cast("int").alias("window"), "cell", "count", "top_category", "vertices"))

@@ -250,6 +250,10 @@ def hex_hotspots(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return geo.hex_hotspots(incidents(spark, data_dir, as_of), as_of)
 
 
+def hotspot_cells_h3(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return geo.hotspot_cells_h3(incidents(spark, data_dir, as_of), as_of)
+
+
 def hex_boundaries(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return geo.hex_boundaries(hex_hotspots(spark, data_dir, as_of))
 
