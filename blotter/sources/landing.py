@@ -23,7 +23,7 @@ from blotter.functions import parse as P
 from blotter.session import materialize
 from blotter.sources import fs
 from blotter.sources.pages import (ARCGIS_FEEDS, ARCGIS_SCHEMA, SOCRATA_FEEDS, SOCRATA_SCHEMA, arcgis_bad,
-                                   arcgis_fields, socrata_ok)
+                                   arcgis_fields, as_written, socrata_ok)
 
 DEFAULT_CURSOR = "2016-07-01 00:00:00"
 """Extraction starts here for a source without a usable saved cursor."""
@@ -122,8 +122,8 @@ def page_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Records of the counted pages of runs that did not fail: source, extract_date, fields."""
     ok_runs = run_status(runs).where(F.col("failed") == 0).select("source", "extract_date")
     good = runs.join(ok_runs, ["source", "extract_date"], "left_semi").select("page_id", "extract_date")
-    features = F.from_json("body", ARCGIS_SCHEMA)["features"]
-    records = F.when(F.col("source").isin(*SOCRATA_FEEDS), F.from_json("body", SOCRATA_SCHEMA)) \
+    features = F.from_json(as_written(F.col("body")), ARCGIS_SCHEMA)["features"]
+    records = F.when(F.col("source").isin(*SOCRATA_FEEDS), F.from_json(as_written(F.col("body")), SOCRATA_SCHEMA)) \
                .otherwise(F.transform(features, lambda f: arcgis_fields(f, F.col("source"))))
     return (pages.select("page_id", "source", "body").join(good, "page_id")
                  .select("source", "extract_date", F.explode(records).alias("fields")))

@@ -35,6 +35,19 @@ def test_socrata_pages(spark):
     assert rows[1].fields == {"incident_id": "2", "city": None}
 
 
+def test_numbers_stay_as_written(spark):
+    numbers = {"a": "1.50", "b": "1e3", "c": "-77.012345678901234567", "d": "12345678901234567890", "e": "-0.0E-5"}
+    texts = {"f": "unit 5, 6: 7", "g": 'said "8", 9', "h": "10 \\\\", "i": "", "11": "x", "j": "\u00e9 12"}
+    record = ", ".join([*(f'"{k}" : {v}' for k, v in numbers.items()), json.dumps(texts)[1:-1], '"k": true, "l": null'])
+    want = {**numbers, **texts, "k": "true", "l": None}
+    df = _pages(spark, [("moco", "incidents", None, 0, T, 200, f"[{{{record}}},{{{record}}}]"), ("moco", "incidents", None, 1, T, 200, "[]"),
+                        ("dc", "Crime Incidents in 2026", 41, 0, T, 200, f'{{"features": [{{"attributes": {{{record}}}}}]}}')])
+    assert [r.fields for r in pages.parse_socrata_pages(df).collect()] == [want, want]
+    assert [r.fields for r in pages.parse_arcgis_pages(df).collect()] == [want]
+    long = _pages(spark, [("moco", "incidents", None, 0, T, 200, json.dumps([{"n": 0.5, "t": "\\" * 2000}] * 3000))])
+    assert pages.parse_socrata_pages(long.limit(1)).where("fields['n'] = '0.5'").count() == 3000
+
+
 def test_arcgis_pages_flag_errors_and_apply_allow_list(spark):
     feat = {"attributes": {"IncidentNumber": "5", "VictimAge": 40, "OfficerID": "X1", "DateReported": 1798600000000},
             "geometry": {"x": -77.1, "y": 38.8}}
