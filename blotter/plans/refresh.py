@@ -64,19 +64,34 @@ def run_day(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFra
                                "cursor_at"))
 
 
+def _started_from(cursors: DataFrame, path: str) -> DataFrame:
+    """The cursors kept at ``path``, which are ``cursors`` if none are kept yet."""
+    spark = cursors.sparkSession
+    if not fs.exists(spark, f"{path}/_SUCCESS"):
+        cursors.select("source", "cursor_at").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema("source string, cursor_at string").parquet(path)
+
+
 def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
                   layer_catalog: DataFrame, offense_map: DataFrame, store: warehouse.SnapshotStore,
                   run_date: str, as_of, root: str, export: bool = True) -> DataFrame:
     """Run one day's refresh; returns (source, status, landed_rows, cursor_at) per jurisdiction.
 
     Cursors start from those the last run saved under ``root``;
-    ``extract_cursors`` serves the first run only.
+    ``extract_cursors`` serves the first run only. A day that is run again
+    starts from where it started first, so that it lands all of its records
+    again in place of the first ones, and never sets cursors back.
     """
     cursor_store = landing.CursorStore(spark, f"{root}/cursors")
     saved = cursor_store.read()
     if saved is not None:
         extract_cursors = landing.as_saved_cursors(saved)
-    result = run_day(pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, run_date, as_of, root)
+    started = _started_from(extract_cursors, f"{root}/started/run_date={run_date}")
+    result = run_day(pages, jurisdictions, started, layer_catalog, offense_map, store, run_date, as_of, root)
+    if saved is not None:
+        reached = saved.select("source", F.col("cursor_at").alias("reached"))
+        result = materialize(result.join(reached, "source", "left")
+                             .withColumn("cursor_at", F.greatest("cursor_at", "reached")).drop("reached"))
     cursor_store.write(result.where(F.col("cursor_at").isNotNull()))
     if export:
         export_site_data(spark, store.read().select(*normalize.FACT_COLUMNS), jurisdictions, as_of, f"{root}/export")

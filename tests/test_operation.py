@@ -3,8 +3,9 @@
 import datetime as dt
 import json
 
-from blotter.operators import drift, patterns
+from blotter.operators import drift, patterns, warehouse
 from blotter.plans import refresh
+from blotter.sources import landing
 from tests import factories as fx
 
 PAGES = ("page_id bigint, source string, endpoint string, layer_id bigint, page_no int, since_cursor string, "
@@ -36,6 +37,25 @@ def test_a_restart_changes_nothing(spark, scratch):
     assert _status(spark, pages, [[first], [first, second, third]], f"{scratch}/stopped") == want
 
 
+def test_running_a_day_again_changes_nothing(spark, scratch):
+    days = ["2026-12-28", "2026-12-29"]
+    early, late, last = [{"incident_id": i, "start_date": f"2026-12-{d}T12:00:00.000", "crimename2": "Robbery"}
+                         for i, d in (("a", 20), ("b", 27), ("c", 28))]
+    pages = spark.createDataFrame([_page(1, "moco", days[0], 200, early, late), _page(2, "moco", days[1], 200, last)], PAGES)
+    store, cursors = warehouse.SnapshotStore(spark, f"{scratch}/facts"), spark.createDataFrame([], "source string, cursor_at string")
+
+    def run(day):
+        refresh.daily_refresh(spark, pages, fx.jurisdictions(spark), cursors, spark.createDataFrame([], "layer_id bigint, layer_name string"),
+                              fx.offense_map(spark), store, day, fx.AS_OF, scratch, export=False)
+        saved = landing.CursorStore(spark, f"{scratch}/cursors").read()
+        return [sorted(map(str, rows.collect())) for rows in (landing.read_landed(spark, f"{scratch}/landing"), store.read(), saved)]
+
+    first = run(days[0])
+    assert len(first[0]) == 2 and run(days[0]) == first
+    both = run(days[1])
+    assert len(both[0]) == 3 and run(days[0]) == both and run(days[1]) == both
+
+
 def test_drift_tells_lost_and_reformatted_fields(spark):
     rows = [{"incident_id": "1", "start_date": "2026-12-01T10:00:00.000", "city": "Here", "latitude": "0", "victims": "1.6"},
             {"incident_id": "2", "start_date": "01.12.2026", "city": "  ", "latitude": "north", "victims": ""},
