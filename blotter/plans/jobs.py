@@ -22,7 +22,7 @@ from blotter.operators import (brief, detail, drift, geo, history, metrics, norm
                                warehouse)
 from blotter.session import materialize, work_dir
 from blotter.functions import parse as P
-from blotter.sources import landing, pages, raw
+from blotter.sources import backfill, landing, pages, raw
 
 AS_OF = "2026-12-31 12:00:00"
 
@@ -453,6 +453,14 @@ def advance_extract_cursors(spark: SparkSession, data_dir: str, as_of=AS_OF, sta
     return store.read()
 
 
+def backfill_sources(spark: SparkSession, data_dir: str, since="2016-07-01 00:00:00", as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Lay the raw rows out as published datasets, then land all that is newer than ``since`` from those that can hold it."""
+    root = root or work_dir(spark, "backfill")
+    sources = _jurisdictions(spark, data_dir)
+    backfill.publish(_feeds(spark, data_dir), sources, as_of, f"{root}/published")
+    return backfill.backfill(spark, sources, since, f"{root}/published", f"{root}/landing")
+
+
 # ---------------------------------------------------------------- export and daily refresh
 
 def _stored_incidents(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
