@@ -38,12 +38,12 @@ def run_day(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFra
     """
     todays = landing.fetched_on(pages, run_date)
     cursors = landing.saved_cursors(jurisdictions, extract_cursors, as_of)
-    judged = landing.judged_pages(todays)
-    runs = landing.page_runs(judged, layer_catalog, cursors, as_of)
+    wanted = landing.wanted_pages(todays, layer_catalog, cursors, as_of)
+    runs = landing.page_runs(landing.judged_pages(wanted))
     failed = landing.run_status(runs).select("source", "failed")
 
     landing_root, batch_name = f"{root}/landing", f"run-{run_date}"
-    landing.land(landing.new_records(todays, runs, cursors), landing_root, batch=batch_name)
+    landing.land(landing.new_records(wanted, runs, cursors), landing_root, batch=batch_name)
     landed = landing.read_landed_batch(store.spark, landing_root, batch_name)
 
     batch = None
@@ -53,7 +53,7 @@ def run_day(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFra
         batch = typed if batch is None else batch.unionByName(typed)
     warehouse.upsert(store, batch)
 
-    status = (judged.select("source").distinct().join(failed, "source", "left")
+    status = (todays.select("source").distinct().join(failed, "source", "left")
                     .select("source", F.when(F.col("failed") == 1, "failed").otherwise("ok").alias("status")))
     new_cursors = landing.advance_cursors(landed, jurisdictions, extract_cursors, as_of)
     return materialize(jurisdictions.select(F.col("jurisdiction").alias("source"))

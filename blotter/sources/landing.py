@@ -83,6 +83,18 @@ def fetched_on(pages: DataFrame, day: str) -> DataFrame:
     return pages.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.date_add(start, 1)))
 
 
+def wanted_pages(pages: DataFrame, layer_catalog: DataFrame, cursors: DataFrame, as_of) -> DataFrame:
+    """All pages but those of dc layers that hold no rows newer than dc's cursor minus overlap.
+
+    Only names and numbers decide this, so that bodies of other layers are never parsed.
+    """
+    dc_since = cursors.where(F.col("source") == "dc").select("since", F.lit(1).alias("_one"))
+    catalog = layer_catalog.withColumn("_one", F.lit(1)).join(dc_since, "_one")
+    dc_layers = select_dc_layers(catalog, F.col("since"), as_of).select("layer_id")
+    return (pages.where(F.col("source") != "dc")
+                 .unionByName(pages.where(F.col("source") == "dc").join(dc_layers, "layer_id", "left_semi")))
+
+
 def judged_pages(pages: DataFrame) -> DataFrame:
     """Per page its run, a digest of its body and whether it failed.
 
@@ -91,26 +103,18 @@ def judged_pages(pages: DataFrame) -> DataFrame:
     """
     failed = F.when(F.col("source").isin(*SOCRATA_FEEDS), ~socrata_ok(F.col("body"), F.col("http_status"))) \
               .otherwise(arcgis_bad(F.col("body"), F.col("http_status")))
-    return materialize(pages.select("page_id", "source", "endpoint", "layer_id", "page_no", "fetched_at",
+    return materialize(pages.select("page_id", "source", "endpoint", "page_no", "fetched_at",
                                     F.to_date("fetched_at").alias("extract_date"), F.sha2("body", 256).alias("digest"),
                                     failed.alias("page_failed")))
 
 
-def page_runs(judged: DataFrame, layer_catalog: DataFrame, cursors: DataFrame, as_of) -> DataFrame:
+def page_runs(judged: DataFrame) -> DataFrame:
     """Pages that count: page_id, source, extract_date and page_failed.
 
-    Pages equal in source, endpoint, page number, fetch time and body count
-    once. dc pages count only from the yearly layers that can hold rows newer
-    than dc's cursor minus overlap.
+    Pages equal in source, endpoint, page number, fetch time and body count once.
     """
-    dc_since = cursors.where(F.col("source") == "dc").select("since", F.lit(1).alias("_one"))
-    catalog = layer_catalog.withColumn("_one", F.lit(1)).join(dc_since, "_one")
-    dc_layers = select_dc_layers(catalog, F.col("since"), as_of).select("layer_id")
-    first = F.min(F.struct("page_id", "layer_id", "extract_date", "page_failed")).alias("p")
-    unique = judged.groupBy("source", "endpoint", "page_no", "fetched_at", "digest").agg(first).select("source", "p.*")
-    dc_pages = unique.where(F.col("source") == "dc").join(dc_layers, "layer_id", "left_semi")
-    return (unique.where(F.col("source") != "dc").unionByName(dc_pages)
-                  .select("page_id", "source", "extract_date", "page_failed"))
+    first = F.min(F.struct("page_id", "extract_date", "page_failed")).alias("p")
+    return judged.groupBy("source", "endpoint", "page_no", "fetched_at", "digest").agg(first).select("source", "p.*")
 
 
 def run_status(runs: DataFrame) -> DataFrame:
@@ -140,7 +144,8 @@ def records_to_land(pages: DataFrame, jurisdictions: DataFrame, extract_cursors:
                     layer_catalog: DataFrame, as_of) -> DataFrame:
     """The new records of all runs found in ``pages``."""
     cursors = saved_cursors(jurisdictions, extract_cursors, as_of)
-    return new_records(pages, page_runs(judged_pages(pages), layer_catalog, cursors, as_of), cursors)
+    wanted = wanted_pages(pages, layer_catalog, cursors, as_of)
+    return new_records(wanted, page_runs(judged_pages(wanted)), cursors)
 
 
 def land(records: DataFrame, landing_root: str, batch: str) -> None:
