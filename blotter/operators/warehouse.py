@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.normalize import FACT_COLUMNS, FACT_TYPES, typed_feed_rows
+from blotter.session import materialize
 from blotter.sources import fs
 
 # Dedupe order per feed: (rank on severity first?, timestamp column ranked next).
@@ -87,25 +88,42 @@ def build_incidents(feeds: dict[str, DataFrame], offense_map: DataFrame, as_of)
     return build_snapshot_rows(feeds, offense_map, as_of).select(*FACT_COLUMNS)
 
 
-def fold_batch(snapshot: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """Fold typed raw rows into snapshot rows; equal to a rebuild over both.
+YEAR = "occurred_year"
+"""The partition column of full versions, null without a time."""
 
-    Only keys present in the batch are re-ranked: the stored winner competes
-    with the batch's versions under the same order, so a later, milder version
-    never displaces a more severe one. Untouched keys pass through by an
-    anti-join; with a small batch Spark broadcasts its key set, so the stored
-    snapshot is scanned but not shuffled. Keys are never removed, and folding
-    the same batch twice changes nothing.
-    """
-    batch = batch_rows.select(*SNAPSHOT_COLUMNS)
-    keys = batch.select("incident_key").distinct()
-    untouched = snapshot.join(keys, "incident_key", "left_anti")
-    touched = snapshot.join(keys, "incident_key", "left_semi")
-    return untouched.select(*SNAPSHOT_COLUMNS).unionByName(collapse_versions(touched.unionByName(batch)))
+KEY_FILTERS = {
+    "parquet.bloom.filter.enabled#incident_key": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.fpp#incident_key": "0.000001",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
+"""Write options that give each row group of stored facts a Bloom filter on its keys.
 
+One key in a million is taken for present by mistake, so that a list of
+``KEYS_LISTED`` keys still skips 99 of 100 row groups that hold none of them.
+"""
+
+KEYS_LISTED = 10_000
+"""Most keys that a scan of stored facts is given as a list; beyond, it gets their range in each jurisdiction."""
 
-YEAR = "occurred_year"
-"""The partition column of full versions, null without a time."""
+
+def stored_rows_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose incident also occurs in ``batch`` (jurisdiction, incident_key).
+
+    The batch's keys become a filter of the scan, which then reads only row
+    groups whose Bloom filter may hold one of them. The keys of a larger batch
+    are joined, and only row groups between their least and greatest are read.
+    ``batch`` is read twice, so it should be stored.
+    """
+    keys = batch.select("incident_key").where("incident_key is not null").distinct()
+    some = [r.incident_key for r in keys.limit(KEYS_LISTED + 1).collect()]
+    if len(some) <= KEYS_LISTED:
+        return stored.where(F.col("incident_key").isin(some))
+    spans = batch.groupBy("jurisdiction").agg(F.min("incident_key").alias("low"), F.max("incident_key").alias("high")).collect()
+    near = F.lit(False)
+    for span in spans:
+        near = near | ((F.col("jurisdiction") == span.jurisdiction) & F.col("incident_key").between(span.low, span.high))
+    return stored.where(near).join(keys, "incident_key", "left_semi")
 
 
 class SnapshotStore:
@@ -159,6 +177,16 @@ class SnapshotStore:
             n += 1
         return n
 
+    def layers(self, version: int | None = None) -> list[tuple[int, str]]:
+        """What the state as of a version (the latest by default) is read from: a full version and the deltas after it."""
+        entries = [(v, k) for v, k in self._committed() if version is None or v <= version]
+        base = max((v for v, k in entries if k == "v"), default=0)
+        return [(v, k) for v, k in entries if v >= base]
+
+    def rows_written(self, version: int, kind: str) -> DataFrame:
+        """The rows that one version holds itself: all of a full one, a delta's touched incidents."""
+        return self.read(version) if kind == "v" else self._read_path(self.path(version, kind))
+
     def read(self, version: int | None = None, since: datetime | None = None) -> DataFrame | None:
         """Rows as of a committed version (the latest by default), or None if there is none.
 
@@ -167,11 +195,10 @@ class SnapshotStore:
         Each delta's key set is small next to the table, so Spark broadcasts it
         and the anti-join scans the stored rows without shuffling them.
         """
-        entries = [(v, k) for v, k in self._committed() if version is None or v <= version]
+        entries = self.layers(version)
         if not entries:
             return None
-        fulls = [v for v, k in entries if k == "v"]
-        base_v = fulls[-1] if fulls else None
+        base_v = next((v for v, k in entries if k == "v"), None)
         recent = F.lit(True) if since is None else F.col("occurred_at") >= F.lit(since).cast("timestamp_ntz")
         if base_v is None:
             rows = self.spark.createDataFrame([], snapshot_schema())
@@ -180,7 +207,7 @@ class SnapshotStore:
             years = F.lit(True) if since is None else F.col(YEAR) >= str(since.year)
             rows = stored.where(years & recent).select(*SNAPSHOT_COLUMNS)
         for v, k in entries:
-            if k == "d" and (base_v is None or v > base_v):
+            if k == "d":
                 delta = self._read_path(self.path(v, "d"))
                 rows = rows.join(delta.select("incident_key"), "incident_key", "left_anti").unionByName(delta.where(recent))
         return rows
@@ -200,13 +227,13 @@ class SnapshotStore:
         version = self._next()
         year = F.year("occurred_at").cast("string")
         (rows.select(*SNAPSHOT_COLUMNS, year.alias(YEAR)).sortWithinPartitions("jurisdiction", YEAR, "occurred_at")
-             .write.mode("errorifexists").partitionBy("jurisdiction", YEAR).parquet(self.path(version)))
+             .write.options(**KEY_FILTERS).mode("errorifexists").partitionBy("jurisdiction", YEAR).parquet(self.path(version)))
         return version
 
     def commit_delta(self, rows: DataFrame) -> int:
         """Write the re-ranked rows of touched keys as the next delta version."""
         version = self._next()
-        rows.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(self.path(version, "d"))
+        rows.select(*SNAPSHOT_COLUMNS).write.options(**KEY_FILTERS).mode("errorifexists").parquet(self.path(version, "d"))
         return version
 
     def superseded(self, n: int) -> list[str]:
@@ -237,11 +264,10 @@ def upsert(store: SnapshotStore, batch_rows: DataFrame) -> int:
     versions under the feed's order, so a milder later version never displaces
     a more severe one, and keys are never removed. Replaying a batch writes a
     delta identical to the current rows of its keys, which changes nothing.
+    Of the stored facts, only row groups that may hold a key of the batch are read.
     """
-    batch = batch_rows.select(*SNAPSHOT_COLUMNS)
-    keys = batch.select("incident_key").distinct()
-    current = store.read_or_empty()
-    stored = current.join(keys, "incident_key", "left_semi")
+    batch = materialize(batch_rows.select(*SNAPSHOT_COLUMNS))
+    stored = stored_rows_of(store.read_or_empty(), batch)
     version = store.commit_delta(collapse_versions(stored.unionByName(batch)))
     if store.pending_deltas() >= COMPACT_AFTER:
         version = store.compact()

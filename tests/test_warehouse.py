@@ -130,3 +130,34 @@ def test_superseded_versions_are_those_no_kept_one_reads(spark, scratch):
         write(rows)
     assert store.superseded(1) == store.superseded(3) == [store.path(1), store.path(2, "d")]
     assert store.superseded(4) == store.superseded(9) == []
+
+
+def _rows_scanned(df):
+    """Runs ``df``; returns its rows and how many rows each of its Parquet scans read."""
+    rows = df.collect()
+
+    def scans(node):
+        if node.nodeName().startswith("AdaptiveSparkPlan"):
+            return scans(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scans(node.plan())
+        if "Scan parquet" in node.nodeName():
+            return [node.metrics().apply("numOutputRows").value()]
+        return [n for i in range(node.children().size()) for n in scans(node.children().apply(i))]
+    return rows, scans(df._jdf.queryExecution().executedPlan())
+
+
+def test_an_upsert_reads_only_row_groups_that_may_hold_its_keys(spark, scratch, monkeypatch):
+    store = warehouse.SnapshotStore(spark, scratch)
+    rows = [{"incident_id": str(1000 + 7 * k % 600), "start_date": f"{2000 + k % 20}-05-01T10:00:00.000"} for k in range(600)]
+    store.commit(_typed(spark, "moco", rows).coalesce(1))
+    for touched in (rows[3:4], [rows[5], rows[26]], [{"incident_id": "new"}], []):
+        batch = _typed(spark, "moco", touched)
+        got, read = _rows_scanned(warehouse.stored_rows_of(store.read(), batch))
+        assert {r.source_incident_id for r in got} == {r["incident_id"] for r in touched} - {"new"}
+        assert sum(read) == 30 * len(got)  # one year's 30 incidents are a file
+    # Batches with more keys than are listed are joined instead, and find the same rows.
+    batch = _typed(spark, "moco", [*rows[:50], {"incident_id": "new"}])
+    listed = warehouse.stored_rows_of(store.read(), batch).collect()
+    monkeypatch.setattr(warehouse, "KEYS_LISTED", 5)
+    assert sorted(warehouse.stored_rows_of(store.read(), batch).collect()) == sorted(listed) and len(listed) == 50
