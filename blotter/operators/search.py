@@ -92,20 +92,26 @@ def text_terms(text: str | None) -> list[str]:
     return (text or "").strip().lower().split()
 
 
+def searchable_text() -> Column:
+    """What a text search looks at, in lower case: title, offense, place, case number and labels."""
+    fields = ["offense_title", "offense_raw", "block_address", "area_name", "city", "case_number",
+              "category_label", "jurisdiction_label"]
+    return F.lower(F.concat_ws(" ", *[F.coalesce(F.col(f), F.lit("")) for f in fields]))
+
+
 def text_search(recent_display: DataFrame, as_of, text: str | None, jurisdiction: str | None = None,
-                category: str | None = None, range_days: int = 90) -> DataFrame:
-    """Recent incidents whose searchable text contains every term, case-insensitively.
+                category: str | None = None, range_days: int | None = 90) -> DataFrame:
+    """Incidents of the last ``range_days``, or of any time, whose searchable text contains every term, case-insensitively.
 
     ``recent_display`` is the recent export with ``offense_title``,
     ``category_label`` and ``jurisdiction_label``. The method, which titles show,
     is not searched.
     """
-    fields = ["offense_title", "offense_raw", "block_address", "area_name", "city", "case_number",
-              "category_label", "jurisdiction_label"]
-    hay = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(f), F.lit("")) for f in fields]))
-    cond = _filters(jurisdiction, category, None) & _since(as_of, range_days)
+    cond = _filters(jurisdiction, category, None)
+    if range_days is not None:
+        cond = cond & _since(as_of, range_days)
     for term in text_terms(text):
-        cond = cond & hay.contains(term)
+        cond = cond & searchable_text().contains(term)
     return recent_display.where(cond)
 
 

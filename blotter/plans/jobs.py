@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import export, refresh
-from blotter.operators import (brief, detail, drift, geo, history, metrics, normalize, patterns, quality, search, trends,
-                               warehouse)
+from blotter.operators import (brief, detail, drift, geo, history, metrics, normalize, patterns, quality, search, text_index,
+                               trends, warehouse)
 from blotter.session import materialize, work_dir
 from blotter.functions import parse as P
 from blotter.sources import backfill, landing, pages, raw
@@ -185,8 +185,15 @@ def _recent(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     return detail.recent_export(incidents(spark, data_dir, as_of, detail.DETAIL_DAYS), as_of)
 
 
-def _recent_display(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return detail.recent_with_display(incidents(spark, data_dir, as_of, detail.DETAIL_DAYS), _jurisdictions(spark, data_dir), as_of)
+def _that_may_hold(spark: SparkSession, data_dir: str, as_of, terms: list[str], field: str) -> DataFrame:
+    """Recent facts to search for ``terms``: only those that may hold them if the stored facts have a text index."""
+    if folder := spark.conf.get(FACTS_SETTING, None):
+        store = warehouse.SnapshotStore(spark, folder)
+        if text_index.is_indexed(store):
+            since = datetime.fromisoformat(str(as_of)) - timedelta(days=detail.DETAIL_DAYS)
+            found = text_index.TextIndex(store, _jurisdictions(spark, data_dir)).find(terms, field, since)
+            return found.select(*normalize.FACT_COLUMNS)
+    return incidents(spark, data_dir, as_of, detail.DETAIL_DAYS)
 
 
 def incident_titles(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -213,7 +220,8 @@ def playback_frames(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdictio
 
 
 def case_lookup(spark: SparkSession, data_dir: str, as_of=AS_OF, query: str = CASE_QUERY) -> DataFrame:
-    return search.case_lookup(_recent(spark, data_dir, as_of), query)
+    facts = _that_may_hold(spark, data_dir, as_of, [search.normalize_case_query(query)], text_index.CASE)
+    return search.case_lookup(detail.recent_export(facts, as_of), query)
 
 
 def map_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=None, category=None,
@@ -226,22 +234,43 @@ def map_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, jurisdiction=No
     return search.map_summary(shown)
 
 
+def _search(spark: SparkSession, data_dir: str, as_of, text, jurisdiction, category, range_days: int) -> DataFrame:
+    facts = _that_may_hold(spark, data_dir, as_of, search.text_terms(text), text_index.TEXT)
+    display = detail.recent_with_display(facts, _jurisdictions(spark, data_dir), as_of)
+    return search.text_search(display, as_of, text, jurisdiction, category, range_days)
+
+
 def text_search(spark: SparkSession, data_dir: str, as_of=AS_OF, text: str = SEARCH_TEXT, jurisdiction=None,
                 category=None, range_days: int = 90) -> DataFrame:
-    rows = search.text_search(_recent_display(spark, data_dir, as_of), as_of, text, jurisdiction, category,
-                              range_days)
-    return rows.select(*detail.RECENT_COLUMNS)
+    return _search(spark, data_dir, as_of, text, jurisdiction, category, range_days).select(*detail.RECENT_COLUMNS)
 
 
 def sorted_page(spark: SparkSession, data_dir: str, as_of=AS_OF, text: str = SEARCH_TEXT, jurisdiction=None,
                 category=None, range_days: int = 90, sort: str = "severity", page: int = 0) -> DataFrame:
-    rows = search.text_search(_recent_display(spark, data_dir, as_of), as_of, text, jurisdiction, category,
-                              range_days)
+    facts = _that_may_hold(spark, data_dir, as_of, search.text_terms(text), text_index.TEXT)
+    display = detail.recent_with_display(facts, _jurisdictions(spark, data_dir), as_of)
+    rows = search.text_search(display, as_of, text, jurisdiction, category, range_days)
     return search.sorted_page(rows, sort, page)
 
 
 def case_suggestions(spark: SparkSession, data_dir: str, as_of=AS_OF, query: str = CASE_QUERY) -> DataFrame:
-    return search.case_suggestions(_recent_display(spark, data_dir, as_of), query)
+    facts = _that_may_hold(spark, data_dir, as_of, [search.normalize_case_query(query)], text_index.CASE)
+    return search.case_suggestions(detail.recent_with_display(facts, _jurisdictions(spark, data_dir), as_of), query)
+
+
+def search_history(spark: SparkSession, data_dir: str, as_of=AS_OF, text: str = SEARCH_TEXT,
+                   warehouse_dir: str | None = None) -> DataFrame:
+    """Every incident on record, of any age, whose text has all terms, found through the text index of the stored facts.
+
+    An empty store is first filled from all raw rows; an existing one is searched as it is.
+    """
+    store = warehouse.SnapshotStore(spark, warehouse_dir or work_dir(spark, "search"))
+    if store.latest() is None:
+        store.commit(warehouse.build_snapshot_rows(_feeds(spark, data_dir), _offense_map(spark, data_dir), as_of))
+    areas = _jurisdictions(spark, data_dir)
+    found = text_index.TextIndex(store, areas).find(search.text_terms(text))
+    shown = detail.export_shape(detail.with_display(found, areas), "offense_title", "category_label", "jurisdiction_label")
+    return search.text_search(shown, as_of, text, range_days=None).select(*detail.RECENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- hotspots
