@@ -19,6 +19,8 @@ WINDOW_WORDS = 10
 SHARD_WORDS = 1_000_000
 #: Characters of benchmark text that are searched for, and held in memory, at a time.
 BLOCK_CHARS = 32_000_000
+#: Possible matches that are looked at together.
+STEP = 1_000_000
 
 _KEY_WORDS, _CODE_BITS = 3, 21
 _LEVELS = -(-WINDOW_WORDS // _KEY_WORDS)
@@ -48,7 +50,7 @@ class Suffixes(NamedTuple):
 
     @classmethod
     def of(cls, rows: list) -> Suffixes:
-        found = [(str(r.item_id), hashes(alnum_words(r.text.encode()))) for r in rows if r.text is not None]
+        found = [(None if r.item_id is None else str(r.item_id), hashes(alnum_words(r.text.encode()))) for r in rows if r.text is not None]
         found = [(i, w) for i, w in found if len(w)]
         size = np.array([len(w) for _, w in found], np.int64)
         n = np.maximum(size - WINDOW_WORDS + 1, 1)
@@ -94,17 +96,26 @@ class SuffixArray:
             low, high = _bisect(keys, least, low, high), _bisect(keys, more, low, high)
             some = high > low
             suffix, low, high = suffix[some], low[some], high[some]
-        n = high - low
-        suffix = np.repeat(suffix, n)
-        at = self.order[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-        # Keys hold shortened hashes, so whole ones decide; a match that also goes on to the left is part of a longer one.
-        for k in range(WINDOW_WORDS):
-            same = (depth[suffix] <= k) | (self.words[at + k] == sought.words[sought.at[suffix] + k])
-            suffix, at = suffix[same], at[same]
+        # A word that repeats makes nearly every suffix fit everywhere, so places are listed a step at a time.
+        last = np.cumsum(high - low)
+        found = [(suffix[:0], self.order[:0], depth[:0])]
+        for first in range(0, last[-1] if len(last) else 0, STEP):
+            place = np.arange(first, min(first + STEP, last[-1]))
+            row = np.searchsorted(last, place, "right")
+            found.append(self._longest(sought, suffix[row], self.order[high[row] - last[row] + place]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _longest(self, sought: Suffixes, suffix: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the possible matches that hold and are no part of a longer one, with their lengths in words."""
         before = sought.words[sought.at[suffix] - 1]
         longest = (before == 0) | (self.words[at - 1] != before)
         suffix, at = suffix[longest], at[longest]
-        length = depth[suffix]
+        depth = np.minimum(sought.left[suffix], WINDOW_WORDS)
+        # Keys hold shortened hashes, so whole ones decide.
+        for k in range(WINDOW_WORDS):
+            same = (depth <= k) | (self.words[at + k] == sought.words[sought.at[suffix] + k])
+            suffix, at, depth = suffix[same], at[same], depth[same]
+        length = depth
         going = np.arange(len(suffix))
         while len(going := going[length[going] < sought.left[suffix[going]]]):
             going = going[self.words[at[going] + length[going]] == sought.words[sought.at[suffix[going]] + length[going]]]
@@ -169,13 +180,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``matches`` lists the longest verbatim matches of at least ten words with
     an item of ``benchmark`` (item_id, text): the item, the first matching
     word and the number of words. An item of fewer words must match whole, and
-    one without words matches nothing. ``n_hit`` counts the words inside any
-    match. Case of A-Z and punctuation do not count. A null text has no words;
-    rows that repeat are each judged; other columns are not read.
+    one without words matches nothing; one without an id is matched under a null.
+    ``n_hit`` counts the words inside any match. Case of A-Z and punctuation do
+    not count. A null text has no words; rows that repeat are each judged; other
+    columns are not read.
 
     Every task sorts the suffixes of its own documents, shard by shard, and
     looks up all benchmark suffixes by binary search: documents are never
-    shuffled. The benchmark is searched in blocks of bounded size.
+    shuffled. The benchmark is searched in blocks of bounded size; what one block
+    gave is stored before the next is loaded.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
@@ -185,6 +198,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.expr("cast(array() as array<struct<item_id: string, first_word: int, n_words: int>>)").alias("matches"))
     for k in range(n_blocks):
+        found = materialize(found) if k else found
         block = items.where(F.expr(f"pmod(xxhash64(item_id, text), {n_blocks}) = {k}")).collect()
         found = found.mapInArrow(_search(spark.sparkContext.broadcast(Suffixes.of(block))), _SCHEMA)
     return found.drop("text")

@@ -1,3 +1,8 @@
+import random
+import tracemalloc
+
+import numpy as np
+
 from blotter.llm import decontamination as dc
 from tests.llm.rows import frame, no_documents, odd_documents, prose
 
@@ -36,3 +41,40 @@ def test_documents_are_rejected_by_what_they_hold(spark):
     docs = frame(spark, [(None, item), (None, prose(1)), (4, item), (4, prose(2))])
     kept = dc.decontaminated(docs, benchmark(spark, [(1, item)]))
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, prose(1)), (4, prose(2))}
+
+
+def longest_matches(words, item):
+    """Every start and length of a match of ten words or more, or of the whole item, that cannot be extended."""
+    found = set()
+    for i in range(len(words)):
+        for j in range(len(item)):
+            if i and j and words[i - 1] == item[j - 1]:
+                continue
+            n = 0
+            while i + n < len(words) and j + n < len(item) and words[i + n] == item[j + n]:
+                n += 1
+            if n >= min(dc.WINDOW_WORDS, len(item)):
+                found.add((i, n))
+    return found
+
+
+def test_repeated_words_match_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(dc, "STEP", 7)
+    rng = random.Random(3)
+    for k in range(60):
+        words, item = (["ab"[rng.random() < k / 200] for _ in range(rng.randrange(1, size))] for size in (60, 40))
+        row = type("Item", (), {"item_id": None if k % 2 else k, "text": " ".join(item)})
+        sought = dc.Suffixes.of([row])
+        _, at, length = dc.SuffixArray(np.append(dc.hashes(dc.alnum_words(" ".join(words).encode())), np.uint64(0))).find(sought)
+        assert set(zip(at.tolist(), length.tolist())) == longest_matches(words, item)
+        assert sought.items.tolist() == [None if k % 2 else str(k)]
+
+
+def test_memory_stays_bounded_when_one_word_fills_a_shard():
+    item = type("Item", (), {"item_id": 1, "text": "a " * 200})
+    text = np.append(np.repeat(dc.hashes([b"a"]), dc.SHARD_WORDS), np.uint64(0))
+    tracemalloc.start()
+    _, at, length = dc.SuffixArray(text).find(dc.Suffixes.of([item]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(at) >= dc.SHARD_WORDS - 9 and length.max() == 200 and peak < 400_000_000
