@@ -64,7 +64,7 @@ class Model(NamedTuple):
         at = [symbol[gram >> s & 255] for s in (24, 16, 8, 0)]
 
         chance = np.full((1, k, len(languages)), 1 / k, np.float32)
-        node, lower, tables, nodes = np.zeros(1, np.int64), np.zeros(1, np.int64), [], 0
+        node, lower, bits, nodes = np.zeros(1, np.int64), np.zeros(1, np.int64), chance[:0], 0
         for order in range(ORDER + 1):
             context = np.zeros(len(gram), np.int64)
             for s in at[ORDER - order:ORDER]:
@@ -78,20 +78,25 @@ class Model(NamedTuple):
                 whole = (row < len(kept)) & (kept[np.minimum(row, len(kept) - 1)] == context) if len(kept) else row < 0
             else:
                 whole = np.ones(len(gram), bool)
-            count = np.bincount((row[whole] * k + at[ORDER][whole]) * len(languages) + lang[whole], weights=n[whole],
-                                minlength=len(kept) * k * len(languages)).reshape(len(kept), k, len(languages))
             shorter, parent = chance, lower[kept % k ** max(order - 1, 0)]
-            chance = np.empty(count.shape, np.float32)
+            bits, known = np.empty((nodes + len(kept), k, len(languages)), np.float32), bits
+            bits[:nodes] = known
+            chance = bits[nodes:]
+            # Counts are laid out for some contexts at a time, so that the model itself is all that memory has to hold.
+            cell, times = (row * k + at[ORDER])[whole] * len(languages) + lang[whole], n[whole]
+            order_of_cells = np.argsort(cell, kind="stable")
+            cell, times = cell[order_of_cells], times[order_of_cells]
             for start in range(0, len(kept), 4096):
-                block = slice(start, start + 4096)
-                chance[block] = _with_escapes(count[block], shorter[parent[block]])
-            tables.append(chance)
+                block = chance[start:start + 4096]
+                first = start * k * len(languages)
+                own = slice(*np.searchsorted(cell, (first, first + block.size)))
+                count = np.bincount(cell[own] - first, weights=times[own], minlength=block.size).reshape(block.shape)
+                block[:] = _with_escapes(count, shorter[parent[start:start + 4096]])
             node = np.tile(node, k) if order else node
             node[kept] = nodes + np.arange(len(kept))
             nodes += len(kept)
             lower = np.zeros(k ** order, np.int64)
             lower[kept] = np.arange(len(kept))
-        bits = np.concatenate(tables)
         np.negative(np.log2(bits, out=bits), out=bits)
         return cls(languages, symbol.astype(np.int32), node.astype(np.int32), bits.reshape(-1, len(languages)))
 
