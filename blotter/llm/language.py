@@ -86,12 +86,12 @@ class Model(NamedTuple):
             cell, times = (row * k + at[ORDER])[whole] * len(languages) + lang[whole], n[whole]
             order_of_cells = np.argsort(cell, kind="stable")
             cell, times = cell[order_of_cells], times[order_of_cells]
-            for start in range(0, len(kept), 4096):
-                block = chance[start:start + 4096]
+            for start in range(0, len(kept), 512):
+                block = chance[start:start + 512]
                 first = start * k * len(languages)
                 own = slice(*np.searchsorted(cell, (first, first + block.size)))
                 count = np.bincount(cell[own] - first, weights=times[own], minlength=block.size).reshape(block.shape)
-                block[:] = _with_escapes(count, shorter[parent[start:start + 4096]])
+                block[:] = _with_escapes(count, shorter[parent[start:start + 512]])
             node = np.tile(node, k) if order else node
             node[kept] = nodes + np.arange(len(kept))
             nodes += len(kept)
