@@ -161,3 +161,30 @@ def test_an_upsert_reads_only_row_groups_that_may_hold_its_keys(spark, scratch,
     listed = warehouse.stored_rows_of(store.read(), batch).collect()
     monkeypatch.setattr(warehouse, "KEYS_LISTED", 5)
     assert sorted(warehouse.stored_rows_of(store.read(), batch).collect()) == sorted(listed) and len(listed) == 50
+
+
+def test_stored_facts_meet_the_keys_of_a_larger_batch_where_they_are_read(spark, scratch, monkeypatch):
+    """Dealing them out by key first can leave most of them to one task."""
+    monkeypatch.setattr(warehouse, "KEYS_LISTED", 5)
+    store = warehouse.SnapshotStore(spark, scratch)
+    rows = [{"incident_id": str(i), "start_date": "2026-05-01T10:00:00.000"} for i in range(40)]
+    store.commit(_typed(spark, "moco", rows))
+    store.commit_delta(_typed(spark, "moco", rows[:20]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = warehouse.stored_rows_of(store.read(), _typed(spark, "moco", rows[10:30]))
+        assert found.count() == 20
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_batch_of_too_many_keys_becomes_a_full_version(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "KEYS_LISTED", 2)
+    monkeypatch.setattr(warehouse, "KEYS_SENT", 5)
+    rows = [{"incident_id": str(i % 12), "start_date": f"2026-11-{1 + i:02d}T08:00:00.000", "extract_date": f"2026-11-{1 + i:02d}"} for i in range(24)]
+    store = warehouse.SnapshotStore(spark, scratch)
+    warehouse.fold_batches(store, [_typed(spark, "moco", part) for part in (rows[:8], rows[8:12], rows[12:])])
+    assert [kind for _, kind in store.layers()] == ["v"]
+    assert_same_rows(rows_of_spark(store.read()), rows_of_spark(warehouse.collapse_versions(_typed(spark, "moco", rows))))
