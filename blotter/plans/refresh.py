@@ -1,9 +1,10 @@
 """The daily refresh: land, advance cursors, fold into the fact table, export.
 
-One call processes the pages fetched on ``run_date``. Each source's run is
-decided on its own: a failed run lands nothing and keeps its cursor and fact
-rows, while the other sources proceed. Cursors are saved only after their rows
-have landed and are in the fact table, which takes in the newly landed rows only.
+One call processes the pages fetched on ``run_date``, or on several days in
+date order. Each source's run is decided on its own: a failed run lands nothing
+and keeps its cursor and fact rows, while the other sources proceed. Cursors
+are saved only after their rows have landed and are in the fact table, which
+takes in the newly landed rows only.
 """
 
 from __future__ import annotations
@@ -26,25 +27,45 @@ def landed_as_raw(landed: DataFrame, feed: str) -> DataFrame:
                        F.date_format("extract_date", "yyyy-MM-dd").alias("extract_date"))
 
 
-def run_day(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame, layer_catalog: DataFrame,
-            offense_map: DataFrame, store: warehouse.SnapshotStore, run_date: str, as_of, root: str) -> DataFrame:
-    """Land one day's pages, measured from ``extract_cursors``, and fold them into the stored fact table.
+def run_days(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame, layer_catalog: DataFrame,
+             offense_map: DataFrame, store: warehouse.SnapshotStore, run_dates: list[str], as_of, root: str,
+             keep_starts: bool = False) -> DataFrame:
+    """Land the pages of one or more days in date order and fold them into the stored fact table.
 
-    Returns (source, status, landed_rows, cursor_at) per jurisdiction, stored;
-    status is NULL without pages. Saving the cursors is left to the caller, so
-    that a day which stopped half-way starts again from the old ones: it then
-    lands the same rows in place of the first ones and folds them in once more,
-    which changes nothing.
-    """
-    todays = landing.fetched_on(pages, run_date)
-    cursors = landing.saved_cursors(jurisdictions, extract_cursors, as_of)
-    wanted = landing.wanted_pages(todays, layer_catalog, cursors, as_of)
-    runs = landing.page_runs(landing.judged_pages(wanted))
-    failed = landing.run_status(runs).select("source", "failed")
+    The first day is measured from ``extract_cursors``, each later one from
+    where the days before leave the cursors. All days are read, landed and
+    folded in together, so that catching up on many takes no longer than their
+    pages do. Returns (run_date, source, status, landed_rows, cursor_at,
+    reached) per day and jurisdiction, stored; status is NULL without pages,
+    and ``reached`` is the cursor before the day.
 
-    landing_root, batch_name = f"{root}/landing", f"run-{run_date}"
-    landing.land(landing.new_records(wanted, runs, cursors), landing_root, batch=batch_name)
-    landed = landing.read_landed_batch(store.spark, landing_root, batch_name)
+    Saving the cursors is left to the caller, so that days which stopped
+    half-way start again from the old ones: they then land the same rows in
+    place of the first ones and fold them in once more, which changes nothing.
+    With ``keep_starts`` each day's start is kept under ``root``, and a day
+    that is run again starts from there.
+    """
+    spark, day = store.spark, ["source", "extract_date"]
+    kept = _starts(spark, root if keep_starts else None, run_dates)
+    todays = landing.fetched_on(pages, run_dates)
+    saved = landing.saved_cursors(jurisdictions, extract_cursors, as_of)
+    earliest = landing.saved_cursors(jurisdictions, _earliest(extract_cursors, kept, as_of), as_of) if keep_starts else saved
+    wanted = landing.wanted_pages(todays, layer_catalog, earliest, as_of)
+    newest = landing.newest_value(as_of).alias("newest")
+    judged = landing.judged_pages(wanted.join(earliest.select("source", "since", "cursor_field", "time_format"), "source"),
+                                  "layer_year", newest)
+    cursors = materialize(landing.cursors_by_day(landing.page_runs(judged, "layer_year", "newest"), saved, kept, run_dates, as_of))
+    started = landing.as_saved_cursors(cursors.withColumnRenamed("saved", "cursor_at"))
+    if keep_starts:
+        (started.join(kept, day, "left_anti").withColumnRenamed("extract_date", "day")
+                .coalesce(1).write.mode("append").parquet(f"{root}/started/run_date={run_dates[0]}"))
+
+    of_day = judged.join(cursors.select(*day, F.year("since").alias("from_year")), day)
+    runs = landing.page_runs(of_day.where(F.col("layer_year").isNull() | (F.col("layer_year") >= F.col("from_year"))))
+    failed = landing.run_status(runs)
+    landing_root = f"{root}/landing"
+    landing.land(landing.new_records(wanted, runs, cursors), landing_root, batch=F.concat(F.lit("run-"), F.col("extract_date").cast("string")))
+    landed = landing.read_landed_batch(spark, landing_root, *[f"run-{d}" for d in run_dates])
 
     batch = None
     for feed in FEEDS:
@@ -53,23 +74,51 @@ def run_day(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFra
         batch = typed if batch is None else batch.unionByName(typed)
     warehouse.upsert(store, batch)
 
-    status = (todays.select("source").distinct().join(failed, "source", "left")
-                    .select("source", F.when(F.col("failed") == 1, "failed").otherwise("ok").alias("status")))
-    new_cursors = landing.advance_cursors(landed, jurisdictions, extract_cursors, as_of)
-    return materialize(jurisdictions.select(F.col("jurisdiction").alias("source"))
-                       .join(status, "source", "left")
-                       .join(landing.landed_counts(landed), "source", "left")
-                       .join(new_cursors, "source", "left")
-                       .select("source", "status", F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
-                               "cursor_at"))
-
-
-def _started_from(cursors: DataFrame, path: str) -> DataFrame:
-    """The cursors kept at ``path``, which are ``cursors`` if none are kept yet."""
-    spark = cursors.sparkSession
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
-        cursors.select("source", "cursor_at").coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema("source string, cursor_at string").parquet(path)
+    status = (todays.select("source", F.to_date("fetched_at").alias("extract_date")).distinct().join(failed, day, "left")
+                    .select(*day, F.when(F.col("failed") == 1, "failed").otherwise("ok").alias("status")))
+    return materialize(landing.each_day(jurisdictions.select(F.col("jurisdiction").alias("source")), run_dates)
+                       .join(cursors.groupBy(*day).agg(F.max("reached").alias("reached")), day, "left")
+                       .join(status, day, "left")
+                       .join(landing.landed_counts(landed), day, "left")
+                       .join(landing.advance_cursors(landed, jurisdictions, started, as_of), day, "left")
+                       .select(F.col("extract_date").alias("run_date"), "source", "status",
+                               F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"), "cursor_at", "reached"))
+
+
+def _starts(spark: SparkSession, root: str | None, run_dates: list[str]) -> DataFrame:
+    """The cursors that the days started from when they were first run under ``root``, if they were."""
+    if root is None or not fs.exists(spark, f"{root}/started"):
+        return spark.createDataFrame([], "source string, extract_date date, cursor_at string")
+    rows = spark.read.schema("day date, source string, cursor_at string, run_date date").parquet(f"{root}/started")
+    return materialize(rows.select("source", F.coalesce("day", "run_date").alias("extract_date"), "cursor_at")
+                           .where(F.col("extract_date").cast("string").isin(run_dates)))
+
+
+def _earliest(extract_cursors: DataFrame, kept: DataFrame, as_of) -> DataFrame:
+    """The least cursor of each source that any of the days may start from; the default one is the least of all."""
+    usable = F.when(P.zoned_iso_timestamp("cursor_at") <= P.timestamp_literal(as_of), P.zoned_iso_timestamp("cursor_at"))
+    start = F.coalesce(usable, P.timestamp_literal(landing.DEFAULT_CURSOR)).alias("cursor_at")
+    both = extract_cursors.select("source", start).unionByName(kept.select("source", start))
+    return landing.as_saved_cursors(both.groupBy("source").agg(F.min("cursor_at").alias("cursor_at")))
+
+
+def _refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
+             layer_catalog: DataFrame, offense_map: DataFrame, store: warehouse.SnapshotStore,
+             run_dates: list[str], as_of, root: str, export: bool = True) -> DataFrame:
+    """The refresh of one or more days in date order; returns (run_date, source, status, landed_rows, cursor_at)."""
+    cursor_store = landing.CursorStore(spark, f"{root}/cursors")
+    saved = cursor_store.read()
+    if saved is not None:
+        extract_cursors = landing.as_saved_cursors(saved)
+    result = run_days(pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, run_dates, as_of, root, keep_starts=True)
+    if saved is not None:
+        before = saved.select("source", F.col("cursor_at").alias("before"))
+        result = result.join(before, "source", "left").withColumn("reached", F.greatest("reached", "before")).drop("before")
+    result = materialize(result.withColumn("cursor_at", F.greatest("cursor_at", "reached")).drop("reached"))
+    cursor_store.write(result.where(F.col("cursor_at").isNotNull()).groupBy("source").agg(F.max("cursor_at").alias("cursor_at")))
+    if export:
+        export_site_data(spark, store.read().select(*normalize.FACT_COLUMNS), jurisdictions, as_of, f"{root}/export")
+    return result.withColumn("status", F.coalesce("status", F.lit("ok")))
 
 
 def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
@@ -82,20 +131,8 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, jurisdictions: DataFram
     starts from where it started first, so that it lands all of its records
     again in place of the first ones, and never sets cursors back.
     """
-    cursor_store = landing.CursorStore(spark, f"{root}/cursors")
-    saved = cursor_store.read()
-    if saved is not None:
-        extract_cursors = landing.as_saved_cursors(saved)
-    started = _started_from(extract_cursors, f"{root}/started/run_date={run_date}")
-    result = run_day(pages, jurisdictions, started, layer_catalog, offense_map, store, run_date, as_of, root)
-    if saved is not None:
-        reached = saved.select("source", F.col("cursor_at").alias("reached"))
-        result = materialize(result.join(reached, "source", "left")
-                             .withColumn("cursor_at", F.greatest("cursor_at", "reached")).drop("reached"))
-    cursor_store.write(result.where(F.col("cursor_at").isNotNull()))
-    if export:
-        export_site_data(spark, store.read().select(*normalize.FACT_COLUMNS), jurisdictions, as_of, f"{root}/export")
-    return result.withColumn("status", F.coalesce("status", F.lit("ok")))
+    return _refresh(spark, pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, [run_date], as_of, root,
+                    export).drop("run_date")
 
 
 RUN_LOG = "run_date date, source string, status string, landed_rows long, cursor_at timestamp_ntz"
@@ -105,24 +142,25 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     """What every finished run under ``root`` did, per day and source."""
     if not fs.exists(spark, f"{root}/runs"):
         return spark.createDataFrame([], RUN_LOG)
-    return spark.read.schema(RUN_LOG).parquet(f"{root}/runs").select("run_date", "source", "status", "landed_rows", "cursor_at")
+    return (spark.read.schema(f"day date, {RUN_LOG}").parquet(f"{root}/runs")
+                 .select(F.coalesce("day", "run_date").alias("run_date"), "source", "status", "landed_rows", "cursor_at"))
 
 
 def resume(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, layer_catalog: DataFrame,
            offense_map: DataFrame, run_dates: list[str], as_of, root: str) -> None:
-    """Run the days in order on nothing but what ``root`` holds, which may be nothing yet.
+    """Run the days in date order on nothing but what ``root`` holds, which may be nothing yet.
 
-    A day's log entry, written last, carries its cursors: one write both ends
-    the day and moves the cursors. Days with an entry are not run again.
+    The log of the days, a single file written last, carries their cursors: one
+    write both ends the days and moves the cursors. Days in the log are not run again.
     """
     store = warehouse.SnapshotStore(spark, f"{root}/facts")
-    done = {str(r.run_date) for r in run_log(spark, root).select("run_date").distinct().collect()}
-    for day in run_dates:
-        if day not in done:
-            cursors = run_log(spark, root).groupBy("source").agg(F.max("cursor_at").alias("cursor_at"))
-            (run_day(pages, jurisdictions, landing.as_saved_cursors(cursors), layer_catalog, offense_map, store, day,
-                     as_of, root)
-             .coalesce(1).write.mode("overwrite").parquet(f"{root}/runs/run_date={day}"))
+    log = run_log(spark, root)
+    done = {str(r.run_date) for r in log.select("run_date").distinct().collect()}
+    if days := sorted(set(run_dates) - done):
+        cursors = log.groupBy("source").agg(F.max("cursor_at").alias("cursor_at"))
+        (run_days(pages, jurisdictions, landing.as_saved_cursors(cursors), layer_catalog, offense_map, store, days, as_of, root)
+         .drop("reached").withColumnRenamed("run_date", "day")
+         .coalesce(1).write.mode("overwrite").parquet(f"{root}/runs/run_date={days[-1]}"))
 
 
 def store_status(spark: SparkSession, jurisdictions: DataFrame, as_of, root: str) -> DataFrame:
@@ -146,13 +184,13 @@ def store_status(spark: SparkSession, jurisdictions: DataFrame, as_of, root: str
 def refresh_history(spark: SparkSession, pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
                     layer_catalog: DataFrame, offense_map: DataFrame, store: warehouse.SnapshotStore,
                     run_dates: list[str], as_of, root: str) -> DataFrame:
-    """Run the daily refresh for each date in order, each starting from the previous run's cursors.
+    """Run the daily refresh for each date in order, each starting from the cursors that the one before leaves.
 
-    Every day's result rows are stored as it ends, and the site is exported once, after the last day.
+    The days are caught up on together; their result rows are stored, and the site is exported once, after the last day.
     Returns (run_date, source, status, landed_rows, cursor_at) for every run.
     """
-    for run_date in run_dates:
-        (daily_refresh(spark, pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, run_date,
-                       as_of, root, export=run_date == run_dates[-1])
-         .coalesce(1).write.mode("overwrite").parquet(f"{root}/runs/run_date={run_date}"))
+    if run_dates:
+        (_refresh(spark, pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, sorted(run_dates), as_of, root)
+         .repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_date").parquet(f"{root}/runs"))
     return run_log(spark, root).where(F.col("run_date").cast("string").isin(run_dates))

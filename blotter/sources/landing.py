@@ -15,6 +15,8 @@ it covers have landed.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,26 +79,28 @@ def cursor_value(fields: Column, cursor_field: Column, time_format: Column) -> C
     return F.when(time_format == "epoch_ms", P.epoch_timestamp(text)).otherwise(P.zoned_iso_timestamp(text))
 
 
-def fetched_on(pages: DataFrame, day: str) -> DataFrame:
-    """The pages fetched on one UTC date; a range on ``fetched_at`` lets the scan skip other days."""
-    start = F.lit(day).cast("date")
-    return pages.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.date_add(start, 1)))
+def fetched_on(pages: DataFrame, days: list[str]) -> DataFrame:
+    """The pages fetched on the given UTC dates; a range on ``fetched_at`` lets the scan skip other days."""
+    first, last = F.lit(min(days)).cast("date"), F.lit(max(days)).cast("date")
+    near = pages.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < F.date_add(last, 1)))
+    return near if len(days) == 1 else near.where(F.to_date("fetched_at").cast("string").isin(days))
 
 
 def wanted_pages(pages: DataFrame, layer_catalog: DataFrame, cursors: DataFrame, as_of) -> DataFrame:
     """All pages but those of dc layers that hold no rows newer than dc's cursor minus overlap.
 
     Only names and numbers decide this, so that bodies of other layers are never parsed.
+    Pages of dc get their layer's year as ``layer_year``.
     """
     dc_since = cursors.where(F.col("source") == "dc").select("since", F.lit(1).alias("_one"))
     catalog = layer_catalog.withColumn("_one", F.lit(1)).join(dc_since, "_one")
-    dc_layers = select_dc_layers(catalog, F.col("since"), as_of).select("layer_id")
-    return (pages.where(F.col("source") != "dc")
-                 .unionByName(pages.where(F.col("source") == "dc").join(dc_layers, "layer_id", "left_semi")))
+    dc_layers = select_dc_layers(catalog, F.col("since"), as_of).groupBy("layer_id").agg(F.max("year").alias("layer_year"))
+    return (pages.where(F.col("source") != "dc").withColumn("layer_year", F.lit(None).cast("int"))
+                 .unionByName(pages.where(F.col("source") == "dc").join(dc_layers, "layer_id")))
 
 
-def judged_pages(pages: DataFrame) -> DataFrame:
-    """Per page its run, a digest of its body and whether it failed.
+def judged_pages(pages: DataFrame, *also: Column | str) -> DataFrame:
+    """Per page its run, a digest of its body and whether it failed, and ``also`` other columns.
 
     Bodies are read once for this. The result, which holds none, is stored, so
     that deciding which runs land does not read them again.
@@ -105,15 +109,15 @@ def judged_pages(pages: DataFrame) -> DataFrame:
               .otherwise(arcgis_bad(F.col("body"), F.col("http_status")))
     return materialize(pages.select("page_id", "source", "endpoint", "page_no", "fetched_at",
                                     F.to_date("fetched_at").alias("extract_date"), F.sha2("body", 256).alias("digest"),
-                                    failed.alias("page_failed")))
+                                    failed.alias("page_failed"), *also))
 
 
-def page_runs(judged: DataFrame) -> DataFrame:
-    """Pages that count: page_id, source, extract_date and page_failed.
+def page_runs(judged: DataFrame, *also: str) -> DataFrame:
+    """Pages that count: page_id, source, extract_date and page_failed, and ``also`` other columns.
 
     Pages equal in source, endpoint, page number, fetch time and body count once.
     """
-    first = F.min(F.struct("page_id", "extract_date", "page_failed")).alias("p")
+    first = F.min(F.struct("page_id", "extract_date", "page_failed", *also)).alias("p")
     return judged.groupBy("source", "endpoint", "page_no", "fetched_at", "digest").agg(first).select("source", "p.*")
 
 
@@ -122,20 +126,80 @@ def run_status(runs: DataFrame) -> DataFrame:
     return runs.groupBy("source", "extract_date").agg(F.max(F.col("page_failed").cast("int")).alias("failed"))
 
 
+def _records() -> Column:
+    """The records of a page, from its ``body`` and ``source``."""
+    features = F.from_json(as_written(F.col("body")), ARCGIS_SCHEMA)["features"]
+    return F.when(F.col("source").isin(*SOCRATA_FEEDS), F.from_json(as_written(F.col("body")), SOCRATA_SCHEMA)) \
+            .otherwise(F.transform(features, lambda f: arcgis_fields(f, F.col("source"))))
+
+
+def newest_value(as_of) -> Column:
+    """The greatest cursor value of a page that is newer than ``since`` and not after ``as_of``."""
+    values = F.transform(_records(), lambda r: cursor_value(r, F.col("cursor_field"), F.col("time_format")))
+    return F.array_max(F.filter(values, lambda v: (v > F.col("since")) & (v <= P.timestamp_literal(as_of))))
+
+
+def each_day(sources: DataFrame, days: list[str]) -> DataFrame:
+    """Every row of ``sources`` once for each day, as ``extract_date``."""
+    return sources.select("*", F.explode(F.split(F.lit(",".join(days)), ",").cast("array<date>")).alias("extract_date"))
+
+
+def cursors_by_day(runs: DataFrame, cursors: DataFrame, kept: DataFrame, days: list[str], as_of) -> DataFrame:
+    """The cursor that each source starts from on each of several days, as earlier ones leave it.
+
+    ``runs`` are the days' counted pages with ``layer_year`` and ``newest_value``. A day
+    with an entry in ``kept`` (source, extract_date, cursor_at) starts from that one.
+    Returns source, extract_date, ``saved`` and ``since`` as ``saved_cursors`` gives
+    them, ``reached``, the cursor after all earlier days, and how the source keeps time.
+
+    Each day needs the cursor of the day before, which also decides dc's layers. So
+    days are gone through in order, with no more than one entry for a day and layer.
+    """
+    latest, default = datetime.fromisoformat(str(as_of)), datetime.fromisoformat(DEFAULT_CURSOR)
+
+    @F.udf("array<struct<extract_date: date, saved: timestamp_ntz, since: timestamp_ntz, reached: timestamp_ntz>>")
+    def in_order(cursor, overlap_hours, days):
+        out = []
+        for day in sorted(days, key=lambda d: d.extract_date):
+            saved = day.kept_at if day.is_kept else cursor
+            saved = saved if saved and saved <= latest else None
+            since = (saved or default) - timedelta(hours=overlap_hours)
+            out.append((day.extract_date, saved, since, cursor))
+            layers = [p for p in day.layers if p.layer_year is None or p.layer_year >= since.year]
+            if max((p.failed for p in layers if p.failed is not None), default=None) == 0:
+                newer = [p.newest for p in layers if p.newest and p.newest > since]
+                cursor = max([t for t in (cursor, saved, *newer) if t], default=None)
+        return out
+
+    layers = (runs.groupBy("source", "extract_date", "layer_year")
+                  .agg(F.max(F.col("page_failed").cast("int")).alias("failed"), F.max("newest").alias("newest"))
+                  .groupBy("source", "extract_date").agg(F.collect_list(F.struct("layer_year", "failed", "newest")).alias("layers")))
+    starts = kept.select("source", "extract_date", P.zoned_iso_timestamp("cursor_at").alias("kept_at"), F.lit(True).alias("is_kept"))
+    every_day = each_day(cursors.select("source").distinct(), days)
+    per_source = (every_day.join(layers, ["source", "extract_date"], "left").join(starts, ["source", "extract_date"], "left")
+                           .groupBy("source").agg(F.collect_list(F.struct(
+                               "extract_date", "kept_at", F.coalesce("is_kept", F.lit(False)).alias("is_kept"),
+                               F.coalesce("layers", F.array().cast(layers.schema["layers"].dataType)).alias("layers"))).alias("days")))
+    return (cursors.join(per_source, "source")
+                   .select("source", "cursor_field", "time_format", F.inline(in_order("saved", "overlap_hours", "days"))))
+
+
 def page_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Records of the counted pages of runs that did not fail: source, extract_date, fields."""
     ok_runs = run_status(runs).where(F.col("failed") == 0).select("source", "extract_date")
     good = runs.join(ok_runs, ["source", "extract_date"], "left_semi").select("page_id", "extract_date")
-    features = F.from_json(as_written(F.col("body")), ARCGIS_SCHEMA)["features"]
-    records = F.when(F.col("source").isin(*SOCRATA_FEEDS), F.from_json(as_written(F.col("body")), SOCRATA_SCHEMA)) \
-               .otherwise(F.transform(features, lambda f: arcgis_fields(f, F.col("source"))))
-    return (pages.select("page_id", "source", "body").join(good, "page_id")
-                 .select("source", "extract_date", F.explode(records).alias("fields")))
+    return (pages.select("page_id", F.to_date("fetched_at").alias("extract_date"), "source", "body")
+                 .join(good, ["page_id", "extract_date"])
+                 .select("source", "extract_date", F.explode(_records()).alias("fields")))
 
 
 def new_records(pages: DataFrame, runs: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Records newer than their source's cursor minus overlap, from runs that did not fail."""
-    recs = page_records(pages, runs).join(cursors.select("source", "since", "cursor_field", "time_format"), "source")
+    """Records newer than their source's cursor minus overlap, from runs that did not fail.
+
+    ``cursors`` has one row per source, or one per source and ``extract_date``.
+    """
+    keys = [c for c in ("source", "extract_date") if c in cursors.columns]
+    recs = page_records(pages, runs).join(cursors.select(*keys, "since", "cursor_field", "time_format"), keys)
     value = cursor_value(F.col("fields"), F.col("cursor_field"), F.col("time_format"))
     return recs.where(value > F.col("since")).select("source", "extract_date", "fields")
 
@@ -148,9 +212,13 @@ def records_to_land(pages: DataFrame, jurisdictions: DataFrame, extract_cursors:
     return new_records(wanted, page_runs(judged_pages(wanted)), cursors)
 
 
-def land(records: DataFrame, landing_root: str, batch: str) -> None:
-    """Append records under ``source=/extract_date=/batch=``; replaying a batch replaces it."""
-    (records.withColumn("batch", F.lit(batch))
+def land(records: DataFrame, landing_root: str, batch: Column | str) -> None:
+    """Append records under ``source=/extract_date=/batch=``; replaying a batch replaces it.
+
+    Records of one source and date are brought together, so that many dates do not make many small files each.
+    """
+    (records.hint("rebalance", "source", "extract_date")
+            .withColumn("batch", F.lit(batch))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("source", "extract_date", "batch")
             .parquet(landing_root))
@@ -163,12 +231,12 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     return spark.read.schema(_STORED_SCHEMA).parquet(landing_root).select("source", "extract_date", "fields")
 
 
-def read_landed_batch(spark: SparkSession, landing_root: str, batch: str) -> DataFrame:
-    """The records one batch landed (partition pruning on ``batch``)."""
+def read_landed_batch(spark: SparkSession, landing_root: str, *batches: str) -> DataFrame:
+    """The records that one or more batches landed (partition pruning on ``batch``)."""
     if not fs.exists(spark, landing_root):
         return spark.createDataFrame([], LANDED_SCHEMA)
     return (spark.read.schema(_STORED_SCHEMA).parquet(landing_root)
-                 .where(F.col("batch") == batch)
+                 .where(F.col("batch").isin(*batches))
                  .select("source", "extract_date", "fields"))
 
 
@@ -176,17 +244,18 @@ def advance_cursors(landed: DataFrame, jurisdictions: DataFrame, extract_cursors
     """New cursor per source: the greatest of the saved cursor and the landed cursor values.
 
     Values that do not parse or lie after ``as_of`` are ignored, and so is a
-    saved cursor after ``as_of``; the cursor never moves backwards.
+    saved cursor after ``as_of``; the cursor never moves backwards. Saved
+    cursors per source and ``extract_date`` give new ones per source and date.
     """
     t = P.timestamp_literal(as_of)
+    keys = [c for c in ("source", "extract_date") if c in extract_cursors.columns]
     spec = jurisdictions.select(F.col("jurisdiction").alias("source"), "cursor_field", "time_format")
     values = (landed.join(spec, "source")
-                    .select("source", cursor_value(F.col("fields"), F.col("cursor_field"),
-                                                   F.col("time_format")).alias("v"))
+                    .select(*keys, cursor_value(F.col("fields"), F.col("cursor_field"), F.col("time_format")).alias("v"))
                     .where(F.col("v") <= t))
-    saved = (extract_cursors.select("source", P.zoned_iso_timestamp("cursor_at").alias("v"))
+    saved = (extract_cursors.select(*keys, P.zoned_iso_timestamp("cursor_at").alias("v"))
                             .where(F.col("v") <= t))
-    return values.unionByName(saved).groupBy("source").agg(F.max("v").alias("cursor_at"))
+    return values.unionByName(saved).groupBy(*keys).agg(F.max("v").alias("cursor_at"))
 
 
 class CursorStore:
@@ -216,9 +285,10 @@ class CursorStore:
 
 def as_saved_cursors(cursors: DataFrame) -> DataFrame:
     """Cursor state in the ``extract_cursors`` shape (ISO text with +00:00)."""
-    return cursors.select("source", F.concat(F.replace(F.col("cursor_at").cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T")),
+    keys = [c for c in ("source", "extract_date") if c in cursors.columns]
+    return cursors.select(*keys, F.concat(F.replace(F.col("cursor_at").cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T")),
                                              F.lit("+00:00")).alias("cursor_at"))
 
 
 def landed_counts(landed: DataFrame) -> DataFrame:
-    return landed.groupBy("source").agg(F.count(F.lit(1)).alias("landed_rows"))
+    return landed.groupBy("source", "extract_date").agg(F.count(F.lit(1)).alias("landed_rows"))

@@ -56,6 +56,36 @@ def test_running_a_day_again_changes_nothing(spark, scratch):
     assert len(both[0]) == 3 and run(days[0]) == both and run(days[1]) == both
 
 
+def test_days_caught_up_on_together_land_what_they_land_one_by_one(spark, scratch):
+    """Days with failed pages, late records and a new year, with which an old dc layer is no longer read."""
+    def dc(page_id, day, layer, status, *times):
+        features = [{"attributes": {"CCN": f"{page_id}-{k}", "OFFENSE": "ROBBERY", "REPORT_DAT": str(int(dt.datetime.fromisoformat(f"{t}+00:00").timestamp() * 1000))}}
+                    for k, t in enumerate(times)]
+        return (page_id, "dc", f"layer-{layer}", layer, 0, "x", dt.datetime.fromisoformat(f"{day}T06:00:00"), status, json.dumps({"features": features}))
+
+    def moco(page_id, day, status, *times):
+        return _page(page_id, "moco", day, status, *[{"incident_id": f"{page_id}-{k}", "start_date": t, "crimename2": "Robbery"} for k, t in enumerate(times)])
+
+    days = ["2025-12-30", "2026-01-03", "2026-01-04", "2026-01-05", "2026-01-06"]
+    pages = spark.createDataFrame([
+        moco(1, days[0], 200, "2025-12-29T10:00:00", "2010-01-01T00:00:00"), moco(2, days[1], 503, "2026-01-02T10:00:00"),
+        moco(3, days[2], 200, "2026-01-02T10:00:00", "2099-01-01T00:00:00", "2025-12-20T10:00:00"), moco(4, days[4], 200, "2026-01-01T09:00:00", "2026-01-02T09:00:00"),
+        dc(5, days[0], 25, 200, "2025-12-29T10:00:00"), dc(6, days[1], 26, 200, "2026-01-02T23:00:00"), dc(7, days[1], 25, 200, "2025-12-31T10:00:00"),
+        dc(8, days[2], 25, 503, "2025-12-31T10:00:00"), dc(9, days[2], 26, 200, "2026-01-03T23:00:00"), dc(10, days[3], 7, 503)], PAGES)
+    catalog = spark.createDataFrame([(25, "Crime Incidents in 2025"), (26, "Crime Incidents in 2026"), (7, "Police Stations")], "layer_id bigint, layer_name string")
+
+    def outcome(parts, root):
+        for part in parts:
+            refresh.resume(spark, pages, fx.jurisdictions(spark), catalog, fx.offense_map(spark), part, fx.AS_OF, root)
+        return [sorted(map(str, rows.collect())) for rows in (refresh.run_log(spark, root), landing.read_landed(spark, f"{root}/landing"),
+                                                              warehouse.SnapshotStore(spark, f"{root}/facts").read())]
+
+    together = outcome([days], f"{scratch}/together")
+    assert together == outcome([[day] for day in days], f"{scratch}/one-by-one")
+    assert len(warehouse.SnapshotStore(spark, f"{scratch}/together/facts").committed_versions()) == 1
+    assert len(together[0]) == 25 and len(together[1]) == 8
+
+
 def test_drift_tells_lost_and_reformatted_fields(spark):
     rows = [{"incident_id": "1", "start_date": "2026-12-01T10:00:00.000", "city": "Here", "latitude": "0", "victims": "1.6"},
             {"incident_id": "2", "start_date": "01.12.2026", "city": "  ", "latitude": "north", "victims": ""},
