@@ -104,3 +104,22 @@ def test_refresh_history_lists_every_day(spark, scratch):
     got = [(str(r.run_date), r.status, r.landed_rows, r.cursor_at.day)
            for r in out.where("source = 'moco'").orderBy("run_date").collect()]
     assert got == [(days[0], "ok", 1, 26), (days[1], "failed", 0, 26), (days[2], "ok", 1, 28)]
+
+
+def test_refresh_history_catches_up_in_one_run_and_again_changes_nothing(spark, scratch):
+    cursors = spark.createDataFrame([("moco", "2026-12-20T00:00:00+00:00")], "source string, cursor_at string")
+    catalog = spark.createDataFrame([], "layer_id bigint, layer_name string")
+    store = warehouse.SnapshotStore(spark, f"{scratch}/facts")
+    days = [f"2026-12-{d}" for d in range(22, 30)]
+    pages = _pages(spark, [(day, f"2026-12-{20 + k}T12:00:00", 200) for k, day in enumerate(days)])
+
+    def run():
+        rows = refresh.refresh_history(spark, pages, fx.jurisdictions(spark), cursors, catalog, fx.offense_map(spark), store,
+                                       days, fx.AS_OF, scratch).where("source = 'moco'").orderBy("run_date").collect()
+        return [(str(r.run_date), r.landed_rows, r.cursor_at.day) for r in rows], sorted(r.incident_key for r in store.read().collect())
+
+    log, keys = run()
+    assert log == [(day, 1, 20 + k) for k, day in enumerate(days)] and len(keys) == 8
+    assert len(store.committed_versions()) == 1
+    again, same_keys = run()
+    assert [r[:2] for r in again] == [r[:2] for r in log] and {r[2] for r in again} == {27} and same_keys == keys
