@@ -60,3 +60,13 @@ def test_site_searches_are_the_same_with_and_without_the_index(spark, sf0001, sc
             assert_same_rows(rows_of_spark(find()), rows)
     finally:
         spark.conf.unset(jobs.FACTS_SETTING)
+
+
+def test_the_store_and_its_index_take_little_room(spark, tmp_path):
+    """Incidents of one day share the entries of their common words, and filters on keys are as small as the keys allow."""
+    store = warehouse.SnapshotStore(spark, str(tmp_path))
+    store.commit(_stored(spark, [{"incident_key": f"moco-{i}", "case_number": f"P{i}", "block_address": "100 MAIN STREET", "offense_raw": "THEFT",
+                                  "occurred_at": "2026-05-01 10:00:00"} for i in range(200)]).coalesce(1))
+    parts = text_index.TextIndex(store, spark.createDataFrame([("moco", "Montgomery")], AREAS)).update()
+    assert 400 <= spark.read.parquet(*parts).count() < 420  # each case number as written and as looked up, and the common words
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 100_000
