@@ -185,12 +185,12 @@ def cursors_by_day(runs: DataFrame, cursors: DataFrame, kept: DataFrame, days: l
 
 
 def page_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Records of the counted pages of runs that did not fail: source, extract_date, fields."""
+    """Records of the counted pages of runs that did not fail: source, extract_date, page_no, fields."""
     ok_runs = run_status(runs).where(F.col("failed") == 0).select("source", "extract_date")
     good = runs.join(ok_runs, ["source", "extract_date"], "left_semi").select("page_id", "extract_date")
-    return (pages.select("page_id", F.to_date("fetched_at").alias("extract_date"), "source", "body")
+    return (pages.select("page_id", F.to_date("fetched_at").alias("extract_date"), "source", "page_no", "body")
                  .join(good, ["page_id", "extract_date"])
-                 .select("source", "extract_date", F.explode(_records()).alias("fields")))
+                 .select("source", "extract_date", "page_no", F.explode(_records()).alias("fields")))
 
 
 def new_records(pages: DataFrame, runs: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def new_records(pages: DataFrame, runs: DataFrame, cursors: DataFrame) -> DataFr
     keys = [c for c in ("source", "extract_date") if c in cursors.columns]
     recs = page_records(pages, runs).join(cursors.select(*keys, "since", "cursor_field", "time_format"), keys)
     value = cursor_value(F.col("fields"), F.col("cursor_field"), F.col("time_format"))
-    return recs.where(value > F.col("since")).select("source", "extract_date", "fields")
+    return recs.where(value > F.col("since")).select("source", "extract_date", "page_no", "fields")
 
 
 def records_to_land(pages: DataFrame, jurisdictions: DataFrame, extract_cursors: DataFrame,
@@ -212,13 +212,20 @@ def records_to_land(pages: DataFrame, jurisdictions: DataFrame, extract_cursors:
     return new_records(wanted, page_runs(judged_pages(wanted)), cursors)
 
 
+PAGES_TOGETHER = 50
+"""So many successive pages of a source and date are landed as one file, a quarter of a million records at most."""
+
+
 def land(records: DataFrame, landing_root: str, batch: Column | str) -> None:
     """Append records under ``source=/extract_date=/batch=``; replaying a batch replaces it.
 
-    Records of one source and date are brought together, so that many dates do not make many small files each.
+    Records of one source and date are brought together by their ``page_no``, so that many dates do not make
+    many small files each, and a long history is not written by one task. Most of the time goes into
+    making folders, however small, so the dates are dealt out to all tasks.
     """
-    (records.hint("rebalance", "source", "extract_date")
-            .withColumn("batch", F.lit(batch))
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (records.repartition(tasks, "source", "extract_date", F.floor(F.col("page_no") / PAGES_TOGETHER))
+            .select("source", "extract_date", "fields", F.lit(batch).alias("batch"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("source", "extract_date", "batch")
             .parquet(landing_root))

@@ -29,11 +29,13 @@ PAGES_SCHEMA = T.StructType([
 ])
 
 
-def stage_pages_by_run(pages: DataFrame, root: str) -> None:
-    """Append pages as one folder per run (source and fetch date), as a fetcher would save them."""
-    (pages.withColumn("run_date", F.to_date("fetched_at").cast("string"))
-          .repartition("source", "run_date")
-          .write.mode("append").partitionBy("source", "run_date").parquet(root))
+def stage_pages_by_run(pages: DataFrame, root: str, files: int = 1) -> None:
+    """Append pages as up to ``files`` files, each of whole runs (all pages of one source and fetch date).
+
+    A file for every run would make a stream over many days spend its time on opening files.
+    """
+    (pages.select(*[f.name for f in PAGES_SCHEMA.fields]).repartition(files, "source", F.to_date("fetched_at"))
+          .write.mode("append").parquet(root))
 
 
 def land_page_batch(batch: DataFrame, batch_id: int, landing_root: str, cursor_root: str,

@@ -100,6 +100,16 @@ def test_page_stream_lands_each_record_once_across_restarts(spark, scratch):
     assert cur.cursor_at == dt.datetime(2026, 12, 29, 11)
 
 
+def test_pages_of_many_days_are_staged_as_few_files_of_whole_runs(spark, scratch):
+    pages = spark.createDataFrame([(2 * k + n, "moco", "incidents", None, n, "x", dt.datetime(2026, 11, 1 + k, 6 + n), 200, "[]")
+                                   for k in range(30) for n in range(2)], page_stream.PAGES_SCHEMA)  # made up
+    page_stream.stage_pages_by_run(pages, f"{scratch}/pages", 3)
+    staged = spark.read.schema(page_stream.PAGES_SCHEMA).parquet(f"{scratch}/pages")
+    assert_same_rows(rows_of_spark(staged), rows_of_spark(pages))
+    files = staged.groupBy(F.to_date("fetched_at").alias("day")).agg(F.collect_set("_metadata.file_path").alias("files")).collect()
+    assert all(len(r.files) == 1 for r in files) and len({r.files[0] for r in files}) <= 3
+
+
 def test_many_micro_batches_compact_and_equal_a_full_build(spark, scratch):
     om = fx.offense_map(spark)
     state = ingest.FeedState(spark, f"{scratch}/state", "moco")
