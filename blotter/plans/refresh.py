@@ -187,10 +187,12 @@ def refresh_history(spark: SparkSession, pages: DataFrame, jurisdictions: DataFr
     """Run the daily refresh for each date in order, each starting from the cursors that the one before leaves.
 
     The days are caught up on together; their result rows are stored, and the site is exported once, after the last day.
-    Returns (run_date, source, status, landed_rows, cursor_at) for every run.
+    Returns (run_date, source, status, landed_rows, cursor_at) for every run, without opening the log of each day again.
     """
-    if run_dates:
-        (_refresh(spark, pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, sorted(run_dates), as_of, root)
-         .repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(f"{root}/runs"))
-    return run_log(spark, root).where(F.col("run_date").cast("string").isin(run_dates))
+    if not run_dates:
+        return spark.createDataFrame([], RUN_LOG)
+    log = _refresh(spark, pages, jurisdictions, extract_cursors, layer_catalog, offense_map, store, sorted(run_dates), as_of, root)
+    tasks = min(len(run_dates), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (log.repartition(tasks, "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date").parquet(f"{root}/runs"))
+    return log

@@ -104,6 +104,8 @@ def test_refresh_history_lists_every_day(spark, scratch):
     got = [(str(r.run_date), r.status, r.landed_rows, r.cursor_at.day)
            for r in out.where("source = 'moco'").orderBy("run_date").collect()]
     assert got == [(days[0], "ok", 1, 26), (days[1], "failed", 0, 26), (days[2], "ok", 1, 28)]
+    assert not out.inputFiles()  # the log has a file for each day, which takes long to read after many
+    assert sorted(map(str, refresh.run_log(spark, scratch).collect())) == sorted(map(str, out.collect()))
 
 
 def test_refresh_history_catches_up_in_one_run_and_again_changes_nothing(spark, scratch):
